@@ -75,10 +75,12 @@ def silver_products(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     )
 
 
-def silver_sales(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def silver_sales(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+                 carry: list[str] | None = None) -> DataFrame:
     """Parse integer dates, repair amounts and unit prices, trim product numbers.
 
     A narrow projection: no shuffle, and both repairs read the raw values.
+    ``carry`` names extra input columns passed through unchanged at the end.
     """
     return raw.select(
         "sls_ord_num",
@@ -91,6 +93,7 @@ def silver_sales(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> Dat
         "sls_quantity",
         cl.repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         _stamp(load_ts),
+        *(carry or []),
     )
 
 
