@@ -366,12 +366,11 @@ def top_customers(f: DataFrame, c: DataFrame, n: int = 10) -> DataFrame:
 def least_active_customers(f: DataFrame, c: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders, among those who ordered.
 
-    Distinct (customer key, order) pairs are taken first, so each order line
-    is shuffled once as a small pair and repeated lines collapse map-side.
+    Distinct (customer key, order) pairs are taken first (orphans keep their
+    NULL key), so repeated lines of an order collapse map-side before any join.
     """
-    pairs = f.where(F.col("order_number").isNotNull()).select("customer_key", "order_number").distinct()
-    orders_all = f.select("customer_key").distinct()
-    keyed = orders_all.join(pairs, "customer_key", "left").join(
+    pairs = f.select("customer_key", "order_number").distinct()
+    keyed = pairs.join(
         sized_broadcast(c.select("customer_key", "customer_id", "first_name", "last_name")), "customer_key", "left"
     )
     return (
