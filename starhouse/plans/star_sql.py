@@ -9,6 +9,21 @@ these statements in DuckDB over the same Parquet tables and compare the
 results with the Spark plans.  As-of date and load time are 2025-01-01.
 """
 
+#: Select list cleaning raw sales columns by the clean-layer rules (also used for landed feed rows).
+SALES_CLEANING_COLUMNS = """sls_ord_num, trim(sls_prd_key, ' ') AS sls_prd_key, sls_cust_id,
+    CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+      THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
+    CASE WHEN sls_ship_dt BETWEEN 10000000 AND 99999999
+      THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
+    CASE WHEN sls_due_dt BETWEEN 10000000 AND 99999999
+      THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
+    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+           OR (sls_quantity IS NOT NULL AND sls_price IS NOT NULL AND sls_sales <> sls_quantity * abs(sls_price))
+         THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
+    sls_quantity,
+    CASE WHEN sls_price > 0 THEN sls_price ELSE sls_sales // NULLIF(sls_quantity, 0) END AS sls_price,
+    TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date"""
+
 STAR_SCHEMA_SQL = """
 WITH
 cust_ranked AS (
@@ -44,19 +59,7 @@ silver_products AS (
   FROM crm_prd_info
 ),
 silver_sales AS (
-  SELECT sls_ord_num, trim(sls_prd_key, ' ') AS sls_prd_key, sls_cust_id,
-    CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
-      THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-    CASE WHEN sls_ship_dt BETWEEN 10000000 AND 99999999
-      THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-    CASE WHEN sls_due_dt BETWEEN 10000000 AND 99999999
-      THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-           OR (sls_quantity IS NOT NULL AND sls_price IS NOT NULL AND sls_sales <> sls_quantity * abs(sls_price))
-         THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-    sls_quantity,
-    CASE WHEN sls_price > 0 THEN sls_price ELSE sls_sales // NULLIF(sls_quantity, 0) END AS sls_price,
-    TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+  SELECT {sales_cleaning}
   FROM crm_sales_details
 ),
 silver_demographics AS (
@@ -116,7 +119,7 @@ fact_sales AS (
   LEFT JOIN dim_product p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(sd.sls_prd_key, ' '))
   LEFT JOIN dim_customers c ON c.customer_id = sd.sls_cust_id
 )
-"""
+""".replace("{sales_cleaning}", SALES_CLEANING_COLUMNS)
 
 SILVER_CUSTOMERS_SQL = "SELECT * FROM silver_customers"
 SILVER_PRODUCTS_SQL = "SELECT * FROM silver_products"
