@@ -66,12 +66,19 @@ def non_negative_or_zero(c: Column | str) -> Column:
 
 
 def int_date(c: Column | str) -> Column:
-    """A ``yyyymmdd`` integer as a date; NULL unless it is 8 digits and a real calendar day."""
+    """A ``yyyymmdd`` integer as a date; NULL unless it is 8 digits and a real calendar day.
+
+    Decoded arithmetically (year, month and day by integer division), which
+    avoids formatting and parsing a string per value; a day past the end of
+    its month (``20210231``) rolls into the next month and is rejected.
+    """
     c = _col(c)
-    return F.when(
-        c.between(10000000, 99999999),
-        F.try_to_date(c.cast("string"), "yyyyMMdd"),
-    )
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(c, F.lit(100)).cast("int")
+    candidate = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    plausible = c.between(10000000, 99999999) & month.between(1, 12) & day.between(1, 31)
+    return F.when(plausible, F.when(F.month(candidate) == month, candidate))
 
 
 def repaired_sales(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:

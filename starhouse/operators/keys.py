@@ -11,13 +11,13 @@ same 1..N numbering in parallel:
    (``monotonically_increasing_id`` keeps the partition's sorted order);
 3. checkpoint, because range bounds come from a sample and two evaluations
    could disagree;
-4. count rows per partition -- one row per partition, so broadcasting the
-   running offsets is bounded by the partition count -- and add the offset.
+4. count rows per partition -- one number per partition, bounded by the
+   partition count -- and add each partition's running offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.session import ensure_checkpoint_dir
@@ -52,17 +52,20 @@ def dense_surrogate_key(
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    # Rows per partition: one small number per partition, so the running
+    # offsets travel to the executors as a literal array, not as a join.
+    sizes = dict(staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for pid in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
     # Position inside the partition: the id's low 33 bits count rows in order.
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    sizes = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        _PID,
-        (F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    keyed = staged.join(F.broadcast(offsets), _PID)
-    return keyed.select(
-        (F.col("_off") + local + 1).cast("bigint").alias(name),
-        *[c for c in df.columns],
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                          F.col(_PID) + 1)
+    return staged.select(
+        (offset + local + 1).cast("bigint").alias(name),
+        *[F.col(c) for c in df.columns],
     )
 
 

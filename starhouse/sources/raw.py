@@ -20,8 +20,7 @@ def extract_path(source_dir: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw extract with its declared schema."""
-    schema = RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(extract_path(source_dir, name))
+    return spark.read.schema(RAW_TABLES[name]).parquet(extract_path(source_dir, name))
 
 
 def read_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
