@@ -53,10 +53,12 @@ def load_bronze(spark: SparkSession, source_dir: str, catalog: LayeredCatalog, r
             catalog.point("bronze", name, path)
         else:
             if source_format == "csv":
-                df = ingest_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
+                def build(name=name, schema=schema):
+                    return ingest_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
             else:
-                df = read_extract(spark, source_dir, name)
-            count = catalog.publish(df, "bronze", name, run_id).row_count
+                def build(name=name):
+                    return read_extract(spark, source_dir, name)
+            count = catalog.publish(build, "bronze", name, run_id).row_count
         rows.append(("bronze", name, count, "ok"))
     return _result(spark, rows)
 

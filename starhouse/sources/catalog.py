@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -126,11 +127,15 @@ class LayeredCatalog:
                 return
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
-    def publish(self, df: DataFrame, layer: str, name: str, run_id: str) -> WriteResult:
-        """Write a new version, audit it and point the table at it; on error audit and raise."""
+    def publish(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, run_id: str) -> WriteResult:
+        """Write a new version, audit it and point the table at it; on error audit and raise.
+
+        ``df`` may be a function building the DataFrame, so that a failure
+        while planning it (such as a missing input) is audited too.
+        """
         started = time.monotonic()
         try:
-            result = self.write_version(df, layer, name, run_id)
+            result = self.write_version(df() if callable(df) else df, layer, name, run_id)
             self.point(layer, name, result.path)
         except Exception as exc:
             self.record(run_id, layer, name, "table", None, None, round(time.monotonic() - started, 3),
