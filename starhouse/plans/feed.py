@@ -128,6 +128,7 @@ def apply_sales_feed(spark: SparkSession, catalog, feed: DataFrame, load_ts: _dt
     st = catalog.write_version(state, "silver", state_name, run_id)
     catalog.point("silver", "crm_sales_details", table.path)
     catalog.point("silver", state_name, st.path)
-    catalog.record(run_id, "silver", "crm_sales_details", "table", table.path, table.row_count, table.seconds, "ok")
+    catalog.record(run_id, "silver", "crm_sales_details", "table", table.path, table.row_count, table.seconds, "ok",
+                   flush=False)
     catalog.record(run_id, "silver", state_name, "table", st.path, st.row_count, st.seconds, "ok")
     return catalog.table("silver", "crm_sales_details")

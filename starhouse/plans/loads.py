@@ -60,6 +60,7 @@ def load_bronze(spark: SparkSession, source_dir: str, catalog: LayeredCatalog, r
                     return read_extract(spark, source_dir, name)
             count = catalog.publish(build, "bronze", name, run_id).row_count
         rows.append(("bronze", name, count, "ok"))
+    catalog.flush()
     return _result(spark, rows)
 
 
@@ -91,6 +92,7 @@ def load_silver(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date =
         else:
             count = catalog.publish(df, "silver", name, run_id).row_count
         rows.append(("silver", name, count, "ok"))
+    catalog.flush()
     return _result(spark, rows)
 
 
@@ -127,12 +129,13 @@ def publish_gold(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date =
     rows = []
     for name in GOLD_TABLES:
         w = written[name]
-        catalog.record(run_id, "gold", name, "table", w.path, w.row_count, w.seconds, "ok")
+        catalog.record(run_id, "gold", name, "table", w.path, w.row_count, w.seconds, "ok", flush=False)
         rows.append(("gold", name, "table", w.row_count))
     for name in GOLD_VIEWS:
         count = spark.table(f"gold.{name}").count()
-        catalog.record(run_id, "gold", name, "view", None, count, None, "ok")
+        catalog.record(run_id, "gold", name, "view", None, count, None, "ok", flush=False)
         rows.append(("gold", name, "view", count))
+    catalog.flush()
     return _result(spark, rows, GOLD_RESULT_SCHEMA)
 
 

@@ -60,6 +60,7 @@ class LayeredCatalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: list[tuple] = []
 
     @classmethod
     def default(cls, spark: SparkSession) -> "LayeredCatalog":
@@ -78,11 +79,23 @@ class LayeredCatalog:
         return f"{self.root}/_audit/load_audit"
 
     def record(self, run_id: str, layer: str, table_name: str, object_type: str, path: str | None,
-               row_count: int | None, seconds: float | None, status: str, error: str | None = None) -> None:
-        """Append one audit row."""
-        row = (run_id, layer, table_name, object_type, path, row_count, seconds, status,
-               (error or None) and error[:2000], _dt.datetime.now().replace(microsecond=0))
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+               row_count: int | None, seconds: float | None, status: str, error: str | None = None,
+               flush: bool = True) -> None:
+        """Add one audit row; with ``flush`` (the default) write it and any held rows now.
+
+        Jobs that write several tables hold their rows and flush once per
+        layer (and always on failure), so the audit costs one small write per layer.
+        """
+        self._pending.append((run_id, layer, table_name, object_type, path, row_count, seconds, status,
+                              (error or None) and error[:2000], _dt.datetime.now().replace(microsecond=0)))
+        if flush:
+            self.flush()
+
+    def flush(self) -> None:
+        """Write the held audit rows."""
+        if self._pending:
+            rows, self._pending = self._pending, []
+            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def audit(self) -> DataFrame:
         """All audit rows written so far (empty when nothing was written)."""
@@ -118,14 +131,10 @@ class LayeredCatalog:
         """Make ``layer.name`` read the folder ``path`` (a metadata-only switch)."""
         qualified = f"{layer}.{name}"
         if self.spark.catalog.tableExists(qualified):
-            kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Type'").collect()
-            if kind and kind[0].data_type.upper() == "VIEW":
-                self.spark.sql(f"DROP VIEW {qualified}")
-            else:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {qualified}")
-                return
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
     def publish(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, run_id: str) -> WriteResult:
         """Write a new version, audit it and point the table at it; on error audit and raise.
@@ -141,7 +150,8 @@ class LayeredCatalog:
             self.record(run_id, layer, name, "table", None, None, round(time.monotonic() - started, 3),
                         "failed", f"{type(exc).__name__}: {exc}")
             raise
-        self.record(run_id, layer, name, "table", result.path, result.row_count, result.seconds, "ok")
+        self.record(run_id, layer, name, "table", result.path, result.row_count, result.seconds, "ok",
+                    flush=False)
         return result
 
     def attach(self) -> None:
