@@ -25,7 +25,7 @@ from starhouse.functions.core import (
     share_decimal,
     years_between_dates,
 )
-from starhouse.operators.keys import BROADCAST_ROW_LIMIT, sized_broadcast
+from starhouse.operators.keys import sized_broadcast
 
 #: English three-letter month names, January first.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -36,7 +36,7 @@ def _dated(f: DataFrame) -> DataFrame:
 
 
 def per_key(f: DataFrame, key: str, dim: DataFrame, dim_cols: list[str], aggs: list[Column],
-            broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+            broadcast_limit: int | None = None) -> DataFrame:
     """Aggregate ``f`` by surrogate ``key``, then attach ``dim_cols`` of ``dim`` by a left join.
 
     Orphan facts (NULL key) stay one group with NULL attributes.

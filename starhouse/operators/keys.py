@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from starhouse.session import ensure_checkpoint_dir
 
 #: Dimension sides up to this many rows are broadcast to the fact side;
-#: larger ones are shuffle-joined (with adaptive skew handling).
+#: larger ones are shuffle-joined (with adaptive skew handling).  A session
+#: can change the bound with the ``starhouse.broadcast.maxRows`` setting.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT_CONF = "starhouse.broadcast.maxRows"
 
 _PID = "_sk_part"
 _POS = "_sk_pos"
@@ -74,10 +76,18 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def sized_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_row_limit(spark, default: int | None = None) -> int:
+    """The session's broadcast bound (``starhouse.broadcast.maxRows``), else ``default``."""
+    configured = spark.conf.get(BROADCAST_ROW_LIMIT_CONF, None)
+    return int(configured) if configured else (default if default is not None else BROADCAST_ROW_LIMIT)
+
+
+def sized_broadcast(small: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark ``small`` for broadcast only when its row count is proven to be within ``limit``.
 
-    Above the limit the side is returned as is and Spark plans a shuffle join,
-    which adaptive execution may still turn into a broadcast from runtime sizes.
+    ``limit`` defaults to the session's bound.  Above it the side is returned
+    as is and Spark plans a shuffle join, which adaptive execution may still
+    turn into a broadcast from runtime sizes.
     """
-    return F.broadcast(small) if row_count_at_most(small, limit) else small
+    bound = limit if limit is not None else broadcast_row_limit(small.sparkSession)
+    return F.broadcast(small) if row_count_at_most(small, bound) else small

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.core import full_name, idiv, months_between_dates, years_between_dates
 from starhouse.operators.exploration import spend_segment
-from starhouse.operators.keys import BROADCAST_ROW_LIMIT, sized_broadcast
+from starhouse.operators.keys import sized_broadcast
 
 REPORT_CUSTOMER_COLUMNS = [
     "customer_key", "customer_number", "customer_name", "age", "age_group", "customer_segment",
@@ -40,7 +40,7 @@ def age_group(age):
 
 
 def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool = False,
-                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    broadcast_limit: int | None = None) -> DataFrame:
     """One row per customer with dated sales: orders, age band, segment, totals, recency, averages.
 
     ``avg_monthly_spend`` divides history by sales, as the original report
@@ -84,7 +84,7 @@ def product_segment(sales):
 
 
 def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date,
-                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    broadcast_limit: int | None = None) -> DataFrame:
     """One row per product with dated sales: recency, segment, customers, orders, averages.
 
     ``avg_selling_price`` is the mean of per-line ``sales / quantity``, snapped

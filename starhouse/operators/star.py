@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.core import match_key
-from starhouse.operators.keys import BROADCAST_ROW_LIMIT, dense_surrogate_key, sized_broadcast
+from starhouse.operators.keys import dense_surrogate_key, sized_broadcast
 
 DIM_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -63,7 +63,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 
 def product_rows(products: DataFrame, categories: DataFrame,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 broadcast_limit: int | None = None) -> DataFrame:
     """Current product versions with category attributes (before numbering)."""
     pn = products.where(F.col("prd_end_dt").isNull()).withColumn("_k", match_key("prd_cat"))
     pc = categories.select(match_key("id").alias("_k"), "cat", "subcat", "maintenance").where(
@@ -92,7 +92,7 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               broadcast_limit: int | None = None) -> DataFrame:
     """Sales lines with natural keys swapped for surrogate keys; orphans keep NULL keys.
 
     Only the two columns each lookup needs are joined, and each lookup is
@@ -122,7 +122,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
 
 
 def fact_sales_as_of_version(sales: DataFrame, product_versions: DataFrame, customers: DataFrame,
-                             broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                             broadcast_limit: int | None = None) -> DataFrame:
     """Sales linked to the product version valid on the order date.
 
     A version matches when its number matches and ``start <= order_date`` and

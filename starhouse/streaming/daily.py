@@ -15,10 +15,12 @@ the batch in a commit log so a replayed batch is applied once.
 from __future__ import annotations
 
 import json
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,10 @@ from starhouse.session import scratch_path
 from starhouse.sources.feed import classify_lines, typed_rows
 from starhouse.streaming.ingest import feed_landing_path, landed_lines
 
+# The per-order state function runs in Python workers; ship it by value so that
+# workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "order_day int, d_sales bigint, d_sales_n bigint, d_lines bigint, d_orders bigint"
 STATE_SCHEMA = "landed string, file_name string, contribution string"
 DAILY_SCHEMA = "order_date date, sales bigint, sales_n bigint, sales_lines bigint, orders bigint"
