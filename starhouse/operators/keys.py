@@ -17,8 +17,9 @@ same 1..N numbering in parallel:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starhouse.session import ensure_checkpoint_dir
 
@@ -91,3 +92,62 @@ def sized_broadcast(small: DataFrame, limit: int | None = None) -> DataFrame:
     """
     bound = limit if limit is not None else broadcast_row_limit(small.sparkSession)
     return F.broadcast(small) if row_count_at_most(small, bound) else small
+
+
+def next_in_group(
+    df: DataFrame,
+    group: str,
+    order_by: list[Column],
+    value: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = ``value`` of the next row of the same ``group`` in ``order_by`` order.
+
+    The same result as ``lead(value).over(Window.partitionBy(group).orderBy(*order_by))``
+    (NULL groups form one group; the last row of a group gets NULL), but a
+    group holding a large share of all rows is split across tasks: rows are
+    range-partitioned on (group, order), the next row is taken inside each
+    balanced partition, and the last row of a partition looks at the first
+    row of the next non-empty partition (one small row per partition).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [F.col(group).asc_nulls_first(), *order_by]
+    staged = (
+        df.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    # First row of every partition: one row per partition.
+    firsts = {
+        r[_PID]: (r["f"][group], r["f"][value])
+        for r in staged.groupBy(_PID).agg(F.min(F.struct(_POS, group, value)).alias("f")).collect()
+    }
+    following: dict[int, tuple] = {}
+    upcoming = None
+    for pid in range(max(firsts, default=-1), -1, -1):
+        following[pid] = upcoming
+        if pid in firsts:
+            upcoming = firsts[pid]
+    within = Window.partitionBy(_PID).orderBy(_POS)
+    with_lead = staged.select(
+        "*",
+        F.lead(group).over(within).alias("_ng"),
+        F.lead(value).over(within).alias("_nv"),
+        F.lead(F.lit(True)).over(within).alias("_has_next"),
+    )
+    schema = StructType([
+        StructField(_PID, IntegerType(), False),
+        StructField("_bg", df.schema[group].dataType, True),
+        StructField("_bv", df.schema[value].dataType, True),
+    ])
+    bounds = spark.createDataFrame([(p, nxt[0], nxt[1]) for p, nxt in following.items() if nxt is not None], schema)
+    joined = with_lead.join(F.broadcast(bounds.withColumn("_has_bound", F.lit(True))), _PID, "left")
+    same_next = F.when(
+        F.col("_has_next").isNotNull(), F.when(F.col("_ng").eqNullSafe(F.col(group)), F.col("_nv"))
+    ).otherwise(F.when(F.col("_has_bound").isNotNull() & F.col("_bg").eqNullSafe(F.col(group)), F.col("_bv")))
+    return joined.select(*[F.col(c) for c in df.columns], same_next.alias(name))

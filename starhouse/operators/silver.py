@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.core import capitalize_first
 from starhouse.operators import cleanse as cl
+from starhouse.operators.keys import next_in_group
 
 #: Default as-of date and load timestamp of the registered queries.
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -60,9 +61,12 @@ def silver_products(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
 
     A version's end is the start date of the next version of the same raw key,
     ordered by start then id; the ranges are half-open and the last is open.
+    The next version is found by ``next_in_group``, which splits a key with
+    very many versions across tasks.
     """
-    nxt = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
-    return raw.select(
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    versions = next_in_group(raw, "prd_key", order, "prd_start_dt", "_next_start")
+    return versions.select(
         "prd_id",
         cl.product_category("prd_key").alias("prd_cat"),
         cl.product_number("prd_key").alias("prd_key"),
@@ -70,7 +74,7 @@ def silver_products(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
         cl.non_negative_or_zero("prd_cost").alias("prd_cost"),
         cl.decode_trimmed("prd_line", cl.PRODUCT_LINE_LABELS).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        F.to_date(F.lead("prd_start_dt").over(nxt)).alias("prd_end_dt"),
+        F.to_date("_next_start").alias("prd_end_dt"),
         _stamp(load_ts),
     )
 

@@ -43,7 +43,7 @@ class Warehouse:
     def silver_customers(self) -> DataFrame:
         return sv.silver_customers(self.raw("crm_cust_info"), self.load_ts)
 
-    @property
+    @cached_property
     def silver_products(self) -> DataFrame:
         return sv.silver_products(self.raw("crm_prd_info"), self.load_ts)
 

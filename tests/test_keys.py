@@ -81,3 +81,19 @@ def test_fact_joins_shuffle_when_dimensions_exceed_the_bound(spark, data_dir):
                     "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
     assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_next_in_group_matches_lead(spark, parts):
+    from starhouse.operators.keys import next_in_group
+
+    # a hot group with a third of the rows, a NULL group, ties and NULL order values
+    rows = [("hot", i % 50, i) for i in range(200)] + [(f"k{i % 37}", i, i) for i in range(300)]
+    rows += [(None, 1, 1000), (None, 2, 1001), ("k1", None, 1002), ("solo", 5, 1003)]
+    df = spark.createDataFrame(rows, "g string, s bigint, id bigint")
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = next_in_group(df, "g", order, "s", "nxt", num_partitions=parts)
+    want = df.withColumn("nxt", F.lead("s").over(Window.partitionBy("g").orderBy(*order)))
+    key = lambda r: (r.g or "", r.id)
+    assert sorted(map(tuple, got.collect()), key=lambda t: (t[0] or "", t[2])) == sorted(
+        map(tuple, want.collect()), key=lambda t: (t[0] or "", t[2]))
