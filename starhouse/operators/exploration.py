@@ -533,7 +533,10 @@ def price_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
         F.percentile(F.col("price"), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q")
     ).select(F.col("category").alias("_cat"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    joined = lines.join(sized_broadcast(bounds), lines["category"].eqNullSafe(F.col("_cat")), "inner")
+    # One bounds row per category: at most the dimension's distinct categories plus the NULL group.
+    categories = p.select("category").distinct().count() + 1
+    joined = lines.join(sized_broadcast(bounds, upper_bound=categories),
+                        lines["category"].eqNullSafe(F.col("_cat")), "inner")
     return joined.where(
         (F.col("price") < F.col("q1") - 1.5 * iqr) | (F.col("price") > F.col("q3") + 1.5 * iqr)
     ).select("order_number", "product_key", "category", "price", "q1", "q3")
@@ -595,3 +598,43 @@ def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> Da
     return pairs.groupBy(F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender")).agg(
         F.count_distinct("cst_id").alias("customers")
     )
+
+
+# --- added analyses ----------------------------------------------------------
+
+def customer_cohort_retention(f: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order, followed month by month.
+
+    One row per (cohort_month, months_since_first): active customers, orders
+    and sales in that month, and the cohort's size.  The first order month per
+    customer is an aggregate (map-side combined), joined back by key.
+    """
+    from starhouse.functions.core import months_between_dates
+
+    dated = _dated(f).where(F.col("customer_key").isNotNull())
+    first = dated.groupBy("customer_key").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
+    # One row per customer: a shuffle join that adaptive execution may turn into a broadcast.
+    lines = dated.join(first, "customer_key")
+    grouped = lines.groupBy(
+        "cohort_month", months_between_dates("cohort_month", "order_date").alias("months_since_first")
+    ).agg(
+        F.count_distinct("customer_key").alias("active_customers"),
+        F.count_distinct("order_number").alias("orders"),
+        F.sum("sales_amount").alias("total_sales"),
+    )
+    size = Window.partitionBy("cohort_month")
+    return grouped.withColumn(
+        "cohort_customers", F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(size)
+    ).orderBy("cohort_month", "months_since_first")
+
+
+def product_version_margin(fa: DataFrame) -> DataFrame:
+    """Yearly sales, cost and margin per product version, costed with the version valid on the order date."""
+    # A matched version always has a cost (clean costs are never NULL); unmatched sales have none.
+    dated = fa.where(F.col("order_date").isNotNull() & F.col("product_cost").isNotNull())
+    return dated.groupBy(
+        F.year("order_date").cast("int").alias("order_year"), "product_version_id"
+    ).agg(
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum(F.col("quantity") * F.col("product_cost")).alias("total_cost"),
+    ).withColumn("margin", F.col("total_sales") - F.col("total_cost"))

@@ -83,14 +83,19 @@ def broadcast_row_limit(spark, default: int | None = None) -> int:
     return int(configured) if configured else (default if default is not None else BROADCAST_ROW_LIMIT)
 
 
-def sized_broadcast(small: DataFrame, limit: int | None = None) -> DataFrame:
+def sized_broadcast(small: DataFrame, limit: int | None = None, upper_bound: int | None = None) -> DataFrame:
     """Mark ``small`` for broadcast only when its row count is proven to be within ``limit``.
 
-    ``limit`` defaults to the session's bound.  Above it the side is returned
-    as is and Spark plans a shuffle join, which adaptive execution may still
-    turn into a broadcast from runtime sizes.
+    ``limit`` defaults to the session's bound.  The proof is ``upper_bound``
+    when the caller knows one (such as the number of categories for a
+    per-category table), otherwise a count that stops past the limit, which
+    is cheap for materialised dimensions.  Above the limit the side is
+    returned as is and Spark plans a shuffle join, which adaptive execution
+    may still turn into a broadcast from runtime sizes.
     """
     bound = limit if limit is not None else broadcast_row_limit(small.sparkSession)
+    if upper_bound is not None:
+        return F.broadcast(small) if upper_bound <= bound else small
     return F.broadcast(small) if row_count_at_most(small, bound) else small
 
 

@@ -249,3 +249,16 @@ def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM/ERP gender disagreements."""
     w = _w(spark, source_dir)
     return ex.gender_source_conflicts(w.silver_customers, w.silver_demographics)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly activity of customers grouped by their first order month."""
+    return ex.customer_cohort_retention(_w(spark, source_dir).fact_sales)
+
+
+def product_version_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly margin per product version, at the cost valid on each order date."""
+    from starhouse.operators import star
+
+    w = _w(spark, source_dir)
+    return ex.product_version_margin(star.fact_sales_as_of_version(w.silver_sales, w.silver_products, w.dim_customers))

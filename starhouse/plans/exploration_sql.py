@@ -319,3 +319,40 @@ FROM silver_customers ci JOIN silver_demographics ca ON upper(rtrim(ca.cid, ' ')
 WHERE ci.cst_gndr <> 'N/A' AND ca.gen <> 'N/A' AND ci.cst_gndr <> ca.gen
 GROUP BY 1, 2
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+, dated AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+firsts AS (SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+           FROM dated GROUP BY customer_key),
+grouped AS (
+  SELECT fi.cohort_month,
+    CAST(12 * (year(d.order_date) - year(fi.cohort_month)) + month(d.order_date) - month(fi.cohort_month) AS INTEGER)
+      AS months_since_first,
+    count(DISTINCT d.customer_key) AS active_customers, count(DISTINCT d.order_number) AS orders,
+    sum(d.sales_amount) AS total_sales
+  FROM dated d JOIN firsts fi ON d.customer_key = fi.customer_key
+  GROUP BY 1, 2
+)
+SELECT cohort_month, months_since_first, CAST(active_customers AS BIGINT) AS active_customers,
+  CAST(orders AS BIGINT) AS orders, CAST(total_sales AS BIGINT) AS total_sales,
+  CAST(max(CASE WHEN months_since_first = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS BIGINT)
+    AS cohort_customers
+FROM grouped
+"""
+
+PRODUCT_VERSION_MARGIN_SQL = """
+, versioned AS (
+  SELECT sd.sls_order_dt AS order_date, sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity,
+    v.prd_id AS product_version_id, v.prd_cost AS product_cost
+  FROM silver_sales sd
+  JOIN silver_products v
+    ON upper(rtrim(v.prd_key, ' ')) = upper(rtrim(sd.sls_prd_key, ' '))
+   AND v.prd_start_dt <= sd.sls_order_dt AND (v.prd_end_dt IS NULL OR sd.sls_order_dt < v.prd_end_dt)
+  LEFT JOIN dim_customers c ON c.customer_id = sd.sls_cust_id
+)
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_version_id,
+  CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity * product_cost) AS BIGINT) AS total_cost,
+  CAST(sum(sales_amount) - sum(quantity * product_cost) AS BIGINT) AS margin
+FROM versioned WHERE order_date IS NOT NULL
+GROUP BY 1, 2
+"""
