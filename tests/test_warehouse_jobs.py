@@ -106,3 +106,46 @@ def test_inventories(spark, source, catalog):
     assert [r.column_name for r in cols][-1] == "dwh_create_date" and len(cols) == 10
     assert [r.data_type for r in cols][3] == "date"
     assert column_inventory(spark, "silver.no_such_table").count() == 0
+
+
+def test_csv_extracts_keep_padding_and_read_empty_fields_as_null(spark, source):
+    folder = tempfile.mkdtemp(prefix="starhouse-csv-")
+    header = {
+        "crm_cust_info": "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+        "crm_prd_info": "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+        "crm_sales_details": "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,"
+                             "sls_quantity,sls_price",
+        "erp_cust_az12": "cid,bdate,gen",
+        "erp_loc_a101": "cid,cntry",
+        "erp_px_cat_g1v2": "id,cat,subcat,maintenance",
+    }
+    # made-up extract lines for the test: padding, empty fields, CRLF line ends
+    body = {
+        "crm_cust_info": ["1, CU1 ,Ann,Lee, M,,2020-01-01", "2,CU2,,Kim,S,F,"],
+        "crm_prd_info": ["10,CO-RF-P1,Frame ,5,R ,2020-01-01 00:00:00,"],
+        "crm_sales_details": ["SO1,P1,1,20200101,20200102,20200110,10,1,10", "SO2, P1 ,,0,,,,,"],
+        "erp_cust_az12": ["NASCU1,1980-05-05,Male"],
+        "erp_loc_a101": ["CU-1, usa"],
+        "erp_px_cat_g1v2": ["CO_RF,Components,Frames,Yes"],
+    }
+    for name in header:
+        with open(os.path.join(folder, f"{name}.csv"), "w", newline="") as fh:
+            fh.write("\r\n".join([header[name]] + body[name]) + "\r\n")
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-csvcat-"))
+    counts = {r.table_name: r.row_count for r in loads.load_bronze(spark, folder, catalog, source_format="csv").collect()}
+    assert counts["crm_cust_info"] == 2 and counts["crm_sales_details"] == 2
+    cust = {r.cst_id: r for r in catalog.table("bronze", "crm_cust_info").collect()}
+    assert cust[1].cst_key == " CU1 " and cust[1].cst_marital_status == " M" and cust[1].cst_gndr is None
+    assert cust[2].cst_firstname is None and cust[2].cst_create_date is None
+    sales = {r.sls_ord_num: r for r in catalog.table("bronze", "crm_sales_details").collect()}
+    assert sales["SO2"].sls_prd_key == " P1 " and sales["SO2"].sls_cust_id is None and sales["SO2"].sls_order_dt == 0
+
+
+def test_attach_restores_current_versions(spark, source):
+    root = tempfile.mkdtemp(prefix="starhouse-attach-")
+    catalog = LayeredCatalog(spark, root)
+    loads.load_bronze(spark, source, catalog).collect()
+    before = catalog.table("bronze", "erp_loc_a101").count()
+    spark.sql("DROP TABLE bronze.erp_loc_a101")  # metadata only: the data folder stays
+    LayeredCatalog(spark, root).attach()
+    assert spark.table("bronze.erp_loc_a101").count() == before
