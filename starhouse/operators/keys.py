@@ -99,6 +99,18 @@ def sized_broadcast(small: DataFrame, limit: int | None = None, upper_bound: int
     return F.broadcast(small) if row_count_at_most(small, bound) else small
 
 
+#: Groups up to this many rows are windowed in one task; a larger (hot) group
+#: is split across tasks.  A session can change it with ``starhouse.window.maxGroupRows``.
+WINDOW_GROUP_ROW_LIMIT = 1_000_000
+WINDOW_GROUP_ROW_LIMIT_CONF = "starhouse.window.maxGroupRows"
+
+
+def largest_group_at_most(df: DataFrame, group: str, limit: int) -> bool:
+    """True when no value of ``group`` has more than ``limit`` rows (one combined aggregate)."""
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > limit).limit(1).count() == 0
+
+
 def next_in_group(
     df: DataFrame,
     group: str,
@@ -106,17 +118,24 @@ def next_in_group(
     value: str,
     name: str,
     num_partitions: int | None = None,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``value`` of the next row of the same ``group`` in ``order_by`` order.
 
-    The same result as ``lead(value).over(Window.partitionBy(group).orderBy(*order_by))``
-    (NULL groups form one group; the last row of a group gets NULL), but a
-    group holding a large share of all rows is split across tasks: rows are
-    range-partitioned on (group, order), the next row is taken inside each
-    balanced partition, and the last row of a partition looks at the first
-    row of the next non-empty partition (one small row per partition).
+    The result of ``lead(value).over(Window.partitionBy(group).orderBy(*order_by))``
+    (NULL groups form one group; the last row of a group gets NULL).  When
+    every group is within ``max_group_rows`` (default: the session setting)
+    that window is used as is.  Otherwise a hot group would sit in one task,
+    so the rows are range-partitioned on (group, order), the next row is taken
+    inside each balanced partition, and the last row of a partition looks at
+    the first row of the next non-empty partition (one small row per partition).
     """
     spark = df.sparkSession
+    if max_group_rows is None:
+        configured = spark.conf.get(WINDOW_GROUP_ROW_LIMIT_CONF, None)
+        max_group_rows = int(configured) if configured else WINDOW_GROUP_ROW_LIMIT
+    if largest_group_at_most(df, group, max_group_rows):
+        return df.withColumn(name, F.lead(value).over(Window.partitionBy(group).orderBy(*order_by)))
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = [F.col(group).asc_nulls_first(), *order_by]

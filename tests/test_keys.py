@@ -83,8 +83,8 @@ def test_fact_joins_shuffle_when_dimensions_exceed_the_bound(spark, data_dir):
     assert got == want
 
 
-@pytest.mark.parametrize("parts", [1, 4, 9])
-def test_next_in_group_matches_lead(spark, parts):
+@pytest.mark.parametrize("parts,max_rows", [(1, 10), (4, 10), (9, 10), (8, None)])
+def test_next_in_group_matches_lead(spark, parts, max_rows):
     from starhouse.operators.keys import next_in_group
 
     # a hot group with a third of the rows, a NULL group, ties and NULL order values
@@ -92,7 +92,7 @@ def test_next_in_group_matches_lead(spark, parts):
     rows += [(None, 1, 1000), (None, 2, 1001), ("k1", None, 1002), ("solo", 5, 1003)]
     df = spark.createDataFrame(rows, "g string, s bigint, id bigint")
     order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
-    got = next_in_group(df, "g", order, "s", "nxt", num_partitions=parts)
+    got = next_in_group(df, "g", order, "s", "nxt", num_partitions=parts, max_group_rows=max_rows)
     want = df.withColumn("nxt", F.lead("s").over(Window.partitionBy("g").orderBy(*order)))
     key = lambda r: (r.g or "", r.id)
     assert sorted(map(tuple, got.collect()), key=lambda t: (t[0] or "", t[2])) == sorted(
