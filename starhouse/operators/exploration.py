@@ -223,9 +223,9 @@ def _monthly(f: DataFrame) -> DataFrame:
 def monthly_running_totals(f: DataFrame, reset: str | None = "month") -> DataFrame:
     """Monthly sales with a running total and moving average price.
 
-    ``reset='month'`` restarts both windows every month, as the original
-    report does, so they repeat the month's own values; ``'year'`` restarts
-    every year and ``None`` never restarts.
+    ``reset='month'`` (the published monthly report's definition) restarts
+    both windows every month, so they repeat the month's own values;
+    ``'year'`` restarts every year and ``None`` never restarts.
     """
     m = _monthly(f).withColumn("avg_price", idiv("_price_sum", "_price_n"))
     if reset == "month":

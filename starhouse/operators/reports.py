@@ -29,7 +29,7 @@ REPORT_PRODUCTS_COLUMNS = [
 
 
 def age_group(age):
-    """Age band; unknown ages fall in the last band, as in the original report."""
+    """Age band; unknown ages fall in the last band, together with ages of 50 and more."""
     return (
         F.when(age < 20, "Under 20")
         .when(age.between(20, 29), "20-29")
@@ -43,8 +43,8 @@ def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool
                     broadcast_limit: int | None = None) -> DataFrame:
     """One row per customer with dated sales: orders, age band, segment, totals, recency, averages.
 
-    ``avg_monthly_spend`` divides history by sales, as the original report
-    does; ``corrected=True`` divides sales by history instead.
+    ``avg_monthly_spend`` divides history by sales, as the published report
+    defines it; ``corrected=True`` divides sales by history instead.
     """
     per_customer = f.where(F.col("order_date").isNotNull()).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),

@@ -125,7 +125,7 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly sales with windows that restart every month, as the original report has them."""
+    """Monthly sales with running windows that restart every month (they repeat the month's values)."""
     return ex.monthly_running_totals(_w(spark, source_dir).fact_sales, reset="month")
 
 
