@@ -8,6 +8,7 @@ from starhouse.functions.core import (
     match_key,
     money_text,
     months_between_dates,
+    ntz_literal,
     percent_hundredths,
     percent_text,
     share_decimal,
@@ -22,6 +23,7 @@ __all__ = [
     "match_key",
     "money_text",
     "months_between_dates",
+    "ntz_literal",
     "percent_hundredths",
     "percent_text",
     "share_decimal",

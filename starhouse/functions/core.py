@@ -106,6 +106,11 @@ def match_key(c: Column | str) -> Column:
     return F.upper(F.rtrim(_col(c)))
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp without time zone from a Python datetime, independent of any time-zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First name, a space and last name; NULL when either part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.core import capitalize_first
+from starhouse.functions.core import capitalize_first, ntz_literal
 from starhouse.operators import cleanse as cl
 from starhouse.operators.keys import next_in_group
 
@@ -21,7 +21,7 @@ DEFAULT_LOAD_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def _stamp(load_ts: _dt.datetime):
-    return F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date")
+    return ntz_literal(load_ts).alias("dwh_create_date")
 
 
 def silver_customers(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.core import ntz_literal
 from starhouse.operators import sales_feed as sf
 from starhouse.operators import silver as sv
 from starhouse.plans.model import Warehouse
+from starhouse.session import ensure_checkpoint_dir
 from starhouse.sources.feed import classify_lines, per_file_counts, quarantined_lines, typed_rows
 
 
@@ -39,6 +41,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, output_root: str | None =
         return typed_rows(classified)
     root = output_root.rstrip("/")
     batch = uuid.uuid4().hex
+    ensure_checkpoint_dir(spark)
     staged = classified.checkpoint(eager=True)
     counts = per_file_counts(staged)
     bad = counts.agg(F.sum("invalid_lines")).collect()[0][0] or 0
@@ -111,7 +114,7 @@ def apply_sales_feed(spark: SparkSession, catalog, feed: DataFrame, load_ts: _dt
         F.col("_cur").isNull() | (F.col("_new") > F.col("_cur"))).select("sls_ord_num", "_new")
     new_lines = fresh.join(winners, "sls_ord_num").where(sf.delivery() == F.col("_new")).drop("_new")
     base = catalog.table("silver", "crm_sales_details")
-    stamp = F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date")
+    stamp = ntz_literal(load_ts).alias("dwh_create_date")
     merged = (
         base.join(winners.select("sls_ord_num"), "sls_ord_num", "left_anti").select(*sf.SALES_COLUMNS, stamp)
         .unionByName(new_lines.select(*sf.SALES_COLUMNS, stamp))

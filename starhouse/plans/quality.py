@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.core import ntz_literal
 from starhouse.operators import quality as dq
 from starhouse.plans.model import Warehouse
 
@@ -146,7 +147,7 @@ def run_check_suite(spark: SparkSession, checks: list[tuple[str, DataFrame, str
     summary = dq.check_summary(checks)
     if history_root:
         root = history_root.rstrip("/")
-        stamp = F.lit(loaded_at).cast("timestamp_ntz")
+        stamp = ntz_literal(loaded_at)
         rows = summary.collect()
         spark.createDataFrame(rows, summary.schema).select(
             F.lit(suite).alias("suite"), "check_name", "failures", "passed", stamp.alias("loaded_at")
