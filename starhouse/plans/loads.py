@@ -12,7 +12,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starhouse.operators import silver as sv
 from starhouse.operators import star
