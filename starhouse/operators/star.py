@@ -36,12 +36,15 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """CRM customers enriched with ERP birth date, gender and country (before numbering).
 
     Both lookups are left joins on the customer number; a repeated ERP number
-    multiplies rows, a missing one leaves NULLs.
+    multiplies rows, a missing one leaves NULLs.  Each lookup is broadcast when
+    its row count is proven small, which also keeps a heavily repeated ERP
+    number out of a single sort-merge task (adaptive execution splits skew
+    only on the preserved side of a left join).
     """
     ci = customers.withColumn("_k", match_key("cst_key"))
     ca = demographics.select(match_key("cid").alias("_k"), "bdate", "gen").where(F.col("_k").isNotNull())
     la = locations.select(match_key("cid").alias("_k"), "cntry").where(F.col("_k").isNotNull())
-    joined = ci.join(ca, "_k", "left").join(la, "_k", "left")
+    joined = ci.join(sized_broadcast(ca), "_k", "left").join(sized_broadcast(la), "_k", "left")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
