@@ -518,28 +518,47 @@ def customer_segments(f: DataFrame, months: int = 12, threshold: int = 5000) ->
 
 # --- outliers and approximate statistics -----------------------------------
 
-def price_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
-    """Sales lines whose price lies beyond 1.5 IQR of their category's exact quartiles.
+def iqr_outliers(lines: DataFrame, group: str, value: str, max_groups: int) -> DataFrame:
+    """Rows of ``lines`` whose ``value`` lies beyond 1.5 IQR of their ``group``'s exact quartiles.
 
-    Quartiles use linear interpolation over (price, frequency) counts, so the
-    percentile state per category is bounded by its distinct prices, not its
-    lines.  The per-category bounds (one row per category) are joined back.
+    Quartiles use linear interpolation over (value, frequency) counts, so the
+    percentile state per group is bounded by its distinct values, not its
+    rows.  The per-group bounds (at most ``max_groups`` rows) are joined back
+    with a null-safe key, so the NULL group has bounds too.  Adds ``q1``, ``q3``.
     """
+    freq = lines.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = freq.groupBy(group).agg(
+        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q")
+    ).select(F.col(group).alias("_grp"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    joined = lines.join(sized_broadcast(bounds, upper_bound=max_groups), lines[group].eqNullSafe(F.col("_grp")))
+    return joined.where(
+        (F.col(value) < F.col("q1") - 1.5 * iqr) | (F.col(value) > F.col("q3") + 1.5 * iqr)
+    ).drop("_grp")
+
+
+def price_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Sales lines whose price lies beyond 1.5 IQR of their category's exact quartiles."""
     lines = f.select("order_number", "product_key", "price").join(
         sized_broadcast(p.select("product_key", "category")), "product_key", "left"
     )
-    freq = lines.where(F.col("price").isNotNull()).groupBy("category", "price").agg(F.count(F.lit(1)).alias("_n"))
-    bounds = freq.groupBy("category").agg(
-        F.percentile(F.col("price"), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q")
-    ).select(F.col("category").alias("_cat"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
     # One bounds row per category: at most the dimension's distinct categories plus the NULL group.
     categories = p.select("category").distinct().count() + 1
-    joined = lines.join(sized_broadcast(bounds, upper_bound=categories),
-                        lines["category"].eqNullSafe(F.col("_cat")), "inner")
-    return joined.where(
-        (F.col("price") < F.col("q1") - 1.5 * iqr) | (F.col("price") > F.col("q3") + 1.5 * iqr)
-    ).select("order_number", "product_key", "category", "price", "q1", "q3")
+    return iqr_outliers(lines, "category", "price", categories).select(
+        "order_number", "product_key", "category", "price", "q1", "q3")
+
+
+def fulfilment_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Sales lines whose days from order to shipment lie beyond 1.5 IQR of their product line's quartiles.
+
+    Only lines with both dates count; orphan products form the NULL product line group.
+    """
+    lines = f.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
+        "order_number", "product_key", F.datediff("ship_date", "order_date").alias("ship_days")
+    ).join(sized_broadcast(p.select("product_key", "product_line")), "product_key", "left")
+    product_lines = p.select("product_line").distinct().count() + 1
+    return iqr_outliers(lines, "product_line", "ship_days", product_lines).select(
+        "order_number", "product_key", "product_line", "ship_days", "q1", "q3")
 
 
 def approx_price_quartiles(f: DataFrame, p: DataFrame, accuracy: int = 10000) -> DataFrame:

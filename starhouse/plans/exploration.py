@@ -262,3 +262,9 @@ def product_version_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
     w = _w(spark, source_dir)
     return ex.product_version_margin(star.fact_sales_as_of_version(w.silver_sales, w.silver_products, w.dim_customers))
+
+
+def fulfilment_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines shipped unusually early or late for their product line."""
+    w = _w(spark, source_dir)
+    return ex.fulfilment_outliers(w.fact_sales, w.dim_product)

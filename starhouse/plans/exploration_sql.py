@@ -356,3 +356,19 @@ SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_version_id,
 FROM versioned WHERE order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+FULFILMENT_OUTLIERS_SQL = """
+, lines AS (
+  SELECT f.order_number, f.product_key, p.product_line, CAST(date_diff('day', f.order_date, f.ship_date) AS INTEGER)
+    AS ship_days
+  FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL AND f.ship_date IS NOT NULL
+), bounds AS (
+  SELECT product_line, quantile_cont(ship_days, 0.25) AS q1, quantile_cont(ship_days, 0.75) AS q3
+  FROM lines GROUP BY product_line
+)
+SELECT l.order_number, l.product_key, l.product_line, l.ship_days, CAST(b.q1 AS DOUBLE) AS q1,
+  CAST(b.q3 AS DOUBLE) AS q3
+FROM lines l JOIN bounds b ON l.product_line IS NOT DISTINCT FROM b.product_line
+WHERE l.ship_days < b.q1 - 1.5 * (b.q3 - b.q1) OR l.ship_days > b.q3 + 1.5 * (b.q3 - b.q1)
+"""
