@@ -88,3 +88,17 @@ def test_applying_a_feed_twice_changes_nothing(spark, data_dir):
     assert once == twice
     want = Counter(map(tuple, feed_plans.sales_feed_upsert(spark, source).collect()))
     assert once == want
+
+
+def test_an_older_delivery_applied_later_does_not_win(spark, data_dir):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-late-"))
+    source = f"{data_dir}/sf0.001"
+    loads.load_bronze(spark, source, catalog).collect()
+    loads.load_silver(spark, catalog).collect()
+    # made-up order number that is not in the extract
+    newer = _feed(spark, [("new.csv", T2, ["SOX1,NEW,1,20240101,,,9,1,9"])])
+    older = _feed(spark, [("old.csv", T1, ["SOX1,OLD,1,20240101,,,1,1,1", "SOX1,OLD2,1,20240101,,,2,1,2"])])
+    feed_plans.apply_sales_feed(spark, catalog, newer).collect()
+    table = feed_plans.apply_sales_feed(spark, catalog, older)
+    lines = [r.sls_prd_key for r in table.where("sls_ord_num = 'SOX1'").collect()]
+    assert lines == ["NEW"]
