@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starhouse.operators import sales_feed as sf
-from starhouse.sources.feed import parse_sales_feed
+from starhouse.sources.feed import classify_lines, parse_sales_feed, quarantined_lines
 from starhouse.streaming.daily import run_daily_sales
 from starhouse.streaming.ingest import IngestPaths, run_sales_ingest
 
@@ -39,6 +39,9 @@ def test_ingest_resumes_exactly_once_and_keeps_late_files(spark, data_dir):
     want = parse_sales_feed(feed)
     cols = want.columns
     assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.collect()))
+    bad_want = quarantined_lines(classify_lines(feed))
+    bad_got = spark.read.parquet(paths.quarantine).select(*bad_want.columns)
+    assert Counter(map(tuple, bad_got.collect())) == Counter(map(tuple, bad_want.collect()))
 
 
 def test_daily_totals_after_restart_equal_batch_result(spark, data_dir):
