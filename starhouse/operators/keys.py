@@ -1,4 +1,4 @@
-"""Dense surrogate keys and size-checked dimension joins.
+"""Dense surrogate keys, size-checked broadcasts and a skew-proof next-row step.
 
 ``row_number()`` over a window without ``partitionBy`` runs in a single task,
 which does not survive a large dimension.  ``dense_surrogate_key`` gives the
@@ -13,6 +13,9 @@ same 1..N numbering in parallel:
    could disagree;
 4. count rows per partition -- one number per partition, bounded by the
    partition count -- and add each partition's running offset.
+
+``next_in_group`` uses the same range partitioning to take the next row of a
+group when one group is too large for a single task.
 """
 
 from __future__ import annotations
