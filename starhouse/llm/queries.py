@@ -8,8 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.licence_scan import scan_licences
+from starhouse.llm.mixing import mix
 from starhouse.llm.packing import pack_documents
 from starhouse.llm.page_text import extract_main_text
+from starhouse.llm.quality_rules import score_quality
+from starhouse.llm.simhash import near_duplicates
 from starhouse.llm.subwords import tokenizer_path
 from starhouse.llm.token_counts import count_tokens
 
@@ -38,3 +42,30 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed_pieces(spark, read(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts, distances from the language's references and the verdict for every document."""
+    return score_quality(read(spark, folder, "documents")).select(
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance",
+    )
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    return near_duplicates(read(spark, folder, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return scan_licences(read(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents sampled to flattened shares of source, language and topic, with their probabilities."""
+    return mix(read(spark, folder, "documents")).select(
+        "document.doc_id", "source", "language", "topic", "tokens", "weight", "probability"
+    )

@@ -8,6 +8,7 @@ others a cache in each worker that asks the tokenizer once per pre-token.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +23,7 @@ FREQUENT_PRE_TOKENS = 32_768
 
 #: Documents whose words decide which lengths are broadcast.  They decide nothing
 #: else: a pre-token that is not in the table is encoded where it occurs.
-TABLE_DOCUMENTS = 2_000
+TABLE_DOCUMENTS = 1_000
 
 
 def _length_of(path: str):
@@ -31,19 +32,12 @@ def _length_of(path: str):
 
 
 def frequent_lengths(documents: DataFrame, path: str, text_column: str = "text") -> dict[bytes, int]:
-    """Token counts of the pre-tokens that are frequent in the first documents."""
-    words = (
-        documents.select(F.col(text_column).alias("text"))
-        .limit(TABLE_DOCUMENTS)
-        .select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-        .where((F.col("word") != "") & (F.octet_length("word") <= MAX_CHUNK_LENGTH))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(FREQUENT_PRE_TOKENS)
-    )
+    """Token counts of the pre-tokens that are frequent in the first documents read."""
+    seen = Counter()
+    for (text,) in documents.select(text_column).head(TABLE_DOCUMENTS):
+        seen.update(word for word in pre_tokens(text or "") if len(word) <= MAX_CHUNK_LENGTH)
     length = _length_of(path)
-    return {word: length(word) for word in (row.word.encode("utf-8") for row in words.collect())}
+    return {word: length(word) for word, _ in seen.most_common(FREQUENT_PRE_TOKENS)}
 
 
 #: One table per tokenizer file, kept by the Python worker from task to task.
