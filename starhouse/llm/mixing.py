@@ -21,7 +21,7 @@ from starhouse.session import ensure_checkpoint_dir
 FLATTENING = 0.8
 
 #: Rounds of raking over all three marginals.
-ROUNDS = 8
+ROUNDS = 5
 
 #: Share of all tokens that the sample should hold.
 KEPT_TOKENS = 0.7
@@ -88,12 +88,10 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], r
     raked = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(rounds):
         for name, target in wanted.items():
-            factors = (
-                raked.groupBy(name).agg(F.sum("weight").alias("now")).join(target, name)
-                .select(name, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("factor"))
-            )
-            raked = raked.join(factors, name).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        raked = raked.checkpoint()
+            sums = raked.groupBy(name).agg(F.sum("weight").alias("now")).join(target, name)
+            factors = sums.select(name, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("factor"))
+            # Each step reads the weights twice, so its result is written before the next one.
+            raked = raked.join(factors, name).select(*cells.columns, (F.col("weight") * F.col("factor")).alias("weight")).checkpoint()
     return raked
 
 

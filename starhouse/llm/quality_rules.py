@@ -33,11 +33,11 @@ CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{M}]+", r"\s+", r"\p{Lu}+", r"""[.,;:!?'"(
 MIN_CHARS = 200
 
 #: Words from which on the distance of common words counts.
-MIN_WORDS = 80
+MIN_WORDS = 100
 
 #: Largest Jensen-Shannon distances (0 to 1) of a text that is kept.
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+MAX_WORD_DISTANCE = 0.29
 
 #: Words in a window of the repetition count.
 WINDOW = 5

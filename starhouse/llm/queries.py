@@ -5,7 +5,7 @@ Each function takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.licence_scan import scan_licences
@@ -15,7 +15,9 @@ from starhouse.llm.page_text import extract_main_text
 from starhouse.llm.quality_rules import score_quality
 from starhouse.llm.simhash import near_duplicates
 from starhouse.llm.subwords import tokenizer_path
+from starhouse.llm.text_fingerprints import fingerprint_edits
 from starhouse.llm.token_counts import count_tokens
+from starhouse.llm.toxicity import fit_toxicity, score_column
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +71,26 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix(read(spark, folder, "documents")).select(
         "document.doc_id", "source", "language", "topic", "tokens", "weight", "probability"
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how near both and the next document are."""
+    return fingerprint_edits(read(spark, folder, "documents"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels to learn from; a fifth of the documents, by a checksum of their ids, stays out for testing."""
+    return read(spark, folder, "labels").where(~held_out(5, 0))
+
+
+def held_out(parts: int, part: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from labelled documents."""
+    documents = read(spark, folder, "documents")
+    model = fit_toxicity(documents, training_labels(spark, folder))
+    return documents.select("doc_id", held_out(5, 0).alias("held_out"), score_column(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
