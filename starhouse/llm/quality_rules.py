@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import ensure_checkpoint_dir
+
 #: The most common words of each language.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on".split(),
@@ -105,12 +107,11 @@ def word_shares(words: Column, language: Column) -> Column:
     """Shares of the language's common words and of all others, in the order of ``COMMON_WORDS``."""
     common = F.array().cast("array<string>")
     for name, own in COMMON_WORDS.items():
-        common = F.when(language == name, F.array(*(F.lit(f" {word} ") for word in own))).otherwise(common)
-    spaced = F.concat(F.lit(" "), F.lower(F.array_join(words, "  ")), F.lit(" "))
-    shares = let(spaced, lambda s: F.transform(common, lambda word: (
-        (F.char_length(s) - F.char_length(F.replace(s, word, F.lit("")))) / F.char_length(word)
-        / F.greatest(F.size(words), F.lit(1))
-    )))
+        common = F.when(language == name, F.array(*map(F.lit, own))).otherwise(common)
+    some = F.filter(words, lambda word: word.isin(sorted(set().union(*COMMON_WORDS.values()))))
+    shares = let(some, lambda found: F.transform(
+        common, lambda word: F.size(F.filter(found, lambda other: other == word)) / F.greatest(F.size(words), F.lit(1))
+    ))
     return let(shares, lambda s: F.concat(s, F.array(F.aggregate(s, F.lit(1.0), lambda left, share: left - share))))
 
 
@@ -124,42 +125,51 @@ def distance(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda sum_, x: sum_ + x), F.lit(0.0)))
 
 
-def described(documents: DataFrame, text_column: str, language_column: str) -> DataFrame:
+def with_histograms(documents: DataFrame, text_column: str, language_column: str) -> DataFrame:
     """The documents as column ``document``, with their words, language and histograms."""
     text = F.coalesce(F.col(f"document.{text_column}"), F.lit(""))
     language = F.col(f"document.{language_column}")
     return (
         documents.select(F.struct("*").alias("document"))
-        .select("document", words_of(text).alias("words"),
+        .select("document", text.alias("whole"), words_of(text).alias("words"),
                 F.when(language.isin(*COMMON_WORDS), language).otherwise(F.lit(OTHER)).alias("language"))
-        .select("*", F.size("words").cast("long").alias("n_words"), class_shares(text).alias("classes"),
-                word_shares(F.col("words"), F.col("language")).alias("common"))
+        .select("*", F.size("words").cast("long").alias("n_words"), F.char_length("whole").alias("n_chars"),
+                class_shares(F.col("whole")).alias("classes"), word_shares(F.col("words"), F.col("language")).alias("common"))
     )
 
 
-def language_references(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict:
-    """Average histograms per language over all texts that are long enough."""
-    long_enough = described(documents, text_column, language_column).where(
-        (F.col("n_words") >= MIN_WORDS) & (F.char_length(f"document.{text_column}") >= MIN_CHARS)
+def with_repetitions(described: DataFrame) -> DataFrame:
+    """Adds the counts that need no reference, and drops the words."""
+    text = F.col("whole")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return described.select(
+        "document", "language", "n_words", "n_chars", "classes", "common",
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.col("n_chars") - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).alias("n_repeat_words"),
     )
+
+
+def references_of(described: DataFrame) -> dict:
+    """Average histograms per language over all texts that are long enough.
+
+    ``described`` has the columns of ``with_histograms``.
+    """
+    long_enough = described.where((F.col("n_words") >= MIN_WORDS) & (F.col("n_chars") >= MIN_CHARS))
     classes = [F.avg(F.get("classes", F.lit(i))) for i in range(len(CHARACTER_CLASSES) + 1)]
     common = [F.avg(F.get("common", F.lit(i))) for i in range(1 + max(map(len, COMMON_WORDS.values())))]
     rows = long_enough.groupBy("language").agg(F.array(*classes).alias("classes"), F.array(*common).alias("common"))
     return {row.language: (row.classes, [x for x in row.common if x is not None]) for row in rows.collect()}
 
 
-def score_quality(
-    documents: DataFrame, references: dict | None = None, text_column: str = "text", language_column: str = "lang"
-) -> DataFrame:
-    """The documents as column ``document``, with repetition counts, distances and a verdict.
+def judge(described: DataFrame, references: dict) -> DataFrame:
+    """Adds the distances from the references of ``references_of`` and the verdict.
 
-    ``references`` are those of ``language_references``, by default taken from the documents.
-    A language without a reference has distance 0.  A null text counts as empty; texts under
-    ten words, and texts with over a fifth of their words in repeated windows, fail
-    (``base_failed``).  ``kept`` is true for the others unless a distance is too large.
+    Texts under ten words, and texts with over a fifth of their words in repeated windows, fail
+    (``base_failed``).  ``kept`` is true for the others unless a distance is too large.  A language
+    without a reference has distance 0.
     """
-    references = language_references(documents, text_column, language_column) if references is None else references
-    text = F.coalesce(F.col(f"document.{text_column}"), F.lit(""))
 
     def far(shares: str, which: int) -> Column:
         found = F.lit(0.0)
@@ -168,19 +178,9 @@ def score_quality(
             found = F.when(F.col("language") == language, distance(F.col(shares), reference)).otherwise(found)
         return found
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
-        described(documents, text_column, language_column)
-        .select(
-            "document",
-            "n_words",
-            F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            repeated_words(F.col("words")).alias("n_repeat_words"),
-            F.when(F.char_length(text) >= MIN_CHARS, far("classes", 0)).otherwise(F.lit(0.0)).alias("class_distance"),
-            F.when(F.col("n_words") >= MIN_WORDS, far("common", 1)).otherwise(F.lit(0.0)).alias("word_distance"),
-        )
+        described.withColumn("class_distance", F.when(F.col("n_chars") >= MIN_CHARS, far("classes", 0)).otherwise(F.lit(0.0)))
+        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, far("common", 1)).otherwise(F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn(
             "kept",
@@ -191,6 +191,22 @@ def score_quality(
     )
 
 
-def keep_good(documents: DataFrame) -> DataFrame:
+def score_quality(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang"
+) -> DataFrame:
+    """Repetition counts, distances and the verdict for every document.
+
+    A null text counts as empty.  Repeated rows are scored each.  The texts are read once: what is
+    measured, some numbers per document, is written before the references are taken from it.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    measured = with_repetitions(with_histograms(documents, text_column, language_column))
+    measured = measured.withColumn("document", F.col(f"document.{id_column}")).checkpoint()
+    judged = judge(measured, references_of(measured))
+    return judged.drop("language", "n_chars", "classes", "common").withColumnRenamed("document", id_column)
+
+
+def keep_good(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
-    return score_quality(documents).where("kept").select("document.*")
+    described = with_histograms(documents, text_column, language_column)
+    return judge(with_repetitions(described), references_of(described)).where("kept").select("document.*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.language_model import score_texts
 from starhouse.llm.licence_scan import scan_licences
 from starhouse.llm.mixing import mix
 from starhouse.llm.packing import pack_documents
@@ -48,10 +49,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, distances from the language's references and the verdict for every document."""
-    return score_quality(read(spark, folder, "documents")).select(
-        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "class_distance", "word_distance",
-    )
+    return score_quality(read(spark, folder, "documents"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +92,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", held_out(5, 0).alias("held_out"), score_column(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a word model and an attention model.
+
+    Both learn from six sevenths of the documents, chosen by a checksum of their ids.
+    """
+    return score_texts(
+        read(spark, folder, "documents"), held_out(7, 2),
+        tokenizer_path("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.tiktoken"),
+    )
