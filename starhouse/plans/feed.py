@@ -7,56 +7,63 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starhouse.functions.core import ntz_literal
 from starhouse.operators import sales_feed as sf
 from starhouse.operators import silver as sv
 from starhouse.plans.model import Warehouse
 from starhouse.session import ensure_checkpoint_dir
-from starhouse.sources.feed import classify_lines, per_file_counts, quarantined_lines, typed_rows
+from starhouse.sources.catalog import LayeredCatalog, feed_root, read_if_written
+from starhouse.sources.feed import FEED_KEYS, classify_lines, per_file_counts, quarantined_lines, typed_rows
+from starhouse.sources.raw import read_sales_feed
+from starhouse.sources.schemas import CRM_SALES_FEED, RAW_TABLES
 
 
 class TooManyInvalidLines(RuntimeError):
     """Raised when a feed has more malformed lines than allowed."""
 
 
-def ingest_feed(spark: SparkSession, feed: DataFrame, output_root: str | None = None,
-                max_errors: int | None = None) -> DataFrame:
+INGESTED_SCHEMA = StructType([*RAW_TABLES["crm_sales_details"], *(CRM_SALES_FEED[name] for name in FEED_KEYS)])
+FILE_COUNTS_SCHEMA = "file_name string, landed_at timestamp_ntz, valid_lines bigint, invalid_lines bigint, batch_id string"
+
+
+def ingest_feed(spark: SparkSession, feed: DataFrame, output_root: str, max_errors: int | None = None) -> DataFrame:
     """Parse landed lines into typed raw sales rows, setting malformed lines aside.
 
-    With ``output_root``: valid rows are appended to ``<root>/crm_sales_details``,
-    invalid lines (with file, line number, text and reason) to
-    ``<root>/quarantine`` and per-file valid/invalid counts to
-    ``<root>/file_counts``; the classified lines are computed once and reused
-    for the three writes.  Raises ``TooManyInvalidLines`` when invalid lines
-    exceed ``max_errors``; with ``max_errors`` unset there is no limit.
-    Returns the typed valid rows.
+    Valid rows are appended to ``<root>/crm_sales_details``, invalid lines (with file, line
+    number, text and reason) to ``<root>/quarantine`` and, last, per-file valid and invalid
+    counts to ``<root>/file_counts``.  Files counted there are not ingested again, and rows of
+    a batch without counts, which was stopped, are not read; so a repeated call changes
+    nothing.  Raises ``TooManyInvalidLines``, after the quarantine is written, when new invalid
+    lines exceed ``max_errors`` (unset: no limit).  Returns all rows ingested so far.
     """
-    classified = classify_lines(feed)
-    if output_root is None:
-        if max_errors is not None:
-            bad = classified.where(F.col("_kind") == "invalid").count()
-            if bad > max_errors:
-                raise TooManyInvalidLines(f"{bad} invalid lines, more than {max_errors}")
-        return typed_rows(classified)
     root = output_root.rstrip("/")
     batch = uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
-    staged = classified.checkpoint(eager=True)
-    counts = per_file_counts(staged)
-    bad = counts.agg(F.sum("invalid_lines")).collect()[0][0] or 0
-    quarantined_lines(staged).withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(f"{root}/quarantine")
-    counts.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(f"{root}/file_counts")
-    if max_errors is not None and bad > max_errors:
-        raise TooManyInvalidLines(f"{bad} invalid lines, more than {max_errors}; see {root}/quarantine")
-    rows = typed_rows(staged)
-    rows.write.mode("append").parquet(f"{root}/crm_sales_details")
-    return rows
+    known = read_if_written(spark, f"{root}/file_counts", FILE_COUNTS_SCHEMA).select("file_name", "landed_at").distinct()
+    staged = classify_lines(feed.join(known, ["file_name", "landed_at"], "left_anti").select(*feed.columns)).checkpoint()
+    counts = per_file_counts(staged).withColumn("batch_id", F.lit(batch)).checkpoint()
+    files, bad = counts.agg(F.count("*"), F.coalesce(F.sum("invalid_lines"), F.lit(0))).first()
+    if files:
+        quarantined_lines(staged).write.parquet(f"{root}/quarantine/batch_id={batch}")
+        if max_errors is not None and bad > max_errors:
+            raise TooManyInvalidLines(f"{bad} invalid lines, more than {max_errors}; see {root}/quarantine")
+        typed_rows(staged).write.parquet(f"{root}/crm_sales_details/batch_id={batch}")
+        counts.write.mode("append").parquet(f"{root}/file_counts")
+    return ingested(spark, root, "crm_sales_details", INGESTED_SCHEMA)
+
+
+def ingested(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Rows of the batches that were ingested completely."""
+    done = read_if_written(spark, f"{root}/file_counts", FILE_COUNTS_SCHEMA).select("batch_id").distinct()
+    rows = read_if_written(spark, f"{root}/{name}", StructType([*schema, StructField("batch_id", StringType())]))
+    return rows.join(done, "batch_id", "left_semi").drop("batch_id")
 
 
 def ingest_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed raw sales rows of the valid landed lines."""
-    return ingest_feed(spark, Warehouse(spark, source_dir).sales_feed())
+    """Ingest the valid landed lines of a source folder as typed raw sales rows; a second call adds nothing."""
+    return ingest_feed(spark, read_sales_feed(spark, source_dir), feed_root(spark, source_dir, "batches"))
 
 
 def merged_sales(w: Warehouse, load_ts: _dt.datetime) -> DataFrame:
@@ -66,9 +73,16 @@ def merged_sales(w: Warehouse, load_ts: _dt.datetime) -> DataFrame:
 
 
 def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean sales after merging the feed: latest delivery per order replaces earlier lines."""
-    w = Warehouse(spark, source_dir)
-    return merged_sales(w, w.load_ts)
+    """Load clean sales into the default catalog and merge the landed feed into them.
+
+    The latest delivery of an order replaces its earlier lines.
+    """
+    from starhouse.plans.loads import new_run_id
+
+    w, catalog, run_id = Warehouse(spark, source_dir), LayeredCatalog.default(spark), new_run_id()
+    catalog.ensure_layers()
+    catalog.publish(lambda: w.silver_sales, "silver", "crm_sales_details", run_id)
+    return apply_sales_feed(spark, catalog, w.sales_feed(), w.load_ts, run_id)
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,55 +97,58 @@ def late_sales_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return sf.late_arrivals(parsed, 7)
 
 
-def apply_sales_feed(spark: SparkSession, catalog, feed: DataFrame, load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS,
-                     run_id: str | None = None) -> DataFrame:
-    """Merge a landed feed into ``silver.crm_sales_details`` of a ``LayeredCatalog``.
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp_ntz, line string, reason string"
 
-    Deliveries already applied are skipped (recorded in
-    ``silver._sales_feed_deliveries`` together with the delivery in effect for
-    each order), so applying the same feed again changes nothing.  The merged
-    table is written as a new version and switched in only after the write
-    succeeded; invalid lines go to ``<root>/_feed/quarantine``.
+
+def apply_sales_feed(spark: SparkSession, catalog: LayeredCatalog, feed: DataFrame,
+                     load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS, run_id: str | None = None) -> DataFrame:
+    """Merge a landed feed into ``silver.crm_sales_details`` of a catalog.
+
+    The merged table is a new version.  Its folder also records which files it contains
+    (``_files``), the delivery in effect for each order (``_orders``) and the invalid lines
+    (``_quarantine``); readers of the table do not see these.  One switch thus puts all of it
+    in effect or, after a failure, none.  Files already contained are skipped, so applying a
+    feed again changes nothing, and after a reload of the clean table it applies anew.
     """
     from starhouse.plans.loads import new_run_id
 
     run_id = run_id or new_run_id()
-    classified = classify_lines(feed)
-    quarantined_lines(classified).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-        f"{catalog.root}/_feed/quarantine")
-    clean = sf.clean_feed_rows(typed_rows(classified), load_ts)
-    state_name = "_sales_feed_orders"
-    has_state = spark.catalog.tableExists(f"silver.{state_name}")
-    in_effect = catalog.table("silver", state_name) if has_state else spark.createDataFrame(
-        [], "sls_ord_num string, landed_at timestamp_ntz, file_name string")
-    applied = in_effect.select("landed_at", "file_name").distinct()
-    fresh = clean.join(applied, ["landed_at", "file_name"], "left_anti")
+    base_path = catalog.location("silver", "crm_sales_details")
+    files = read_if_written(spark, f"{base_path}/_files", "landed_at timestamp_ntz, file_name string")
+    in_effect = read_if_written(
+        spark, f"{base_path}/_orders", "sls_ord_num string, landed_at timestamp_ntz, file_name string")
+    ensure_checkpoint_dir(spark)
+    classified = classify_lines(feed.join(files, ["landed_at", "file_name"], "left_anti").select(*feed.columns)).checkpoint()
+    new_files = classified.select("landed_at", "file_name").distinct().checkpoint()
+    if new_files.isEmpty():
+        return catalog.table("silver", "crm_sales_details")
+    fresh = sf.clean_feed_rows(typed_rows(classified), load_ts)
     # An order's fresh delivery wins only if it is newer than the one in effect.
     fresh_latest = fresh.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
         F.max(sf.delivery()).alias("_new"))
     current = in_effect.select("sls_ord_num", sf.delivery().alias("_cur"))
     winners = fresh_latest.join(current, "sls_ord_num", "left").where(
-        F.col("_cur").isNull() | (F.col("_new") > F.col("_cur"))).select("sls_ord_num", "_new")
+        F.col("_cur").isNull() | (F.col("_new") > F.col("_cur"))).select("sls_ord_num", "_new").checkpoint()
     new_lines = fresh.join(winners, "sls_ord_num").where(sf.delivery() == F.col("_new")).drop("_new")
-    base = catalog.table("silver", "crm_sales_details")
+    base = spark.read.parquet(base_path)
     stamp = ntz_literal(load_ts).alias("dwh_create_date")
     merged = (
         base.join(winners.select("sls_ord_num"), "sls_ord_num", "left_anti").select(*sf.SALES_COLUMNS, stamp)
         .unionByName(new_lines.select(*sf.SALES_COLUMNS, stamp))
         .unionByName(fresh.where(F.col("sls_ord_num").isNull()).select(*sf.SALES_COLUMNS, stamp))
     )
-    state = (
-        in_effect.join(winners.select("sls_ord_num"), "sls_ord_num", "left_anti")
-        .unionByName(winners.select("sls_ord_num", F.col("_new.landed_at").alias("landed_at"),
-                                    F.col("_new.file_name").alias("file_name")))
-        .unionByName(fresh.where(F.col("sls_ord_num").isNull())
-                     .select("sls_ord_num", "landed_at", "file_name").distinct())
-    )
+    orders = in_effect.join(winners, "sls_ord_num", "left_anti").unionByName(
+        winners.select("sls_ord_num", "_new.landed_at", "_new.file_name"))
+    invalid = read_if_written(spark, f"{base_path}/_quarantine", QUARANTINE_SCHEMA).unionByName(quarantined_lines(classified))
     table = catalog.write_version(merged, "silver", "crm_sales_details", run_id)
-    st = catalog.write_version(state, "silver", state_name, run_id)
+    files.unionByName(new_files).write.parquet(f"{table.path}/_files")
+    orders.write.parquet(f"{table.path}/_orders")
+    invalid.write.parquet(f"{table.path}/_quarantine")
     catalog.point("silver", "crm_sales_details", table.path)
-    catalog.point("silver", state_name, st.path)
-    catalog.record(run_id, "silver", "crm_sales_details", "table", table.path, table.row_count, table.seconds, "ok",
-                   flush=False)
-    catalog.record(run_id, "silver", state_name, "table", st.path, st.row_count, st.seconds, "ok")
+    catalog.record(run_id, "silver", "crm_sales_details", "table", table.path, table.row_count, table.seconds, "ok")
     return catalog.table("silver", "crm_sales_details")
+
+
+def quarantined_feed_lines(spark: SparkSession, catalog: LayeredCatalog) -> DataFrame:
+    """Invalid lines of the files merged into the catalog's clean sales."""
+    return read_if_written(spark, f"{catalog.location('silver', 'crm_sales_details')}/_quarantine", QUARANTINE_SCHEMA)

@@ -12,12 +12,14 @@ current versions and lets a stopped run resume.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -60,7 +62,6 @@ class LayeredCatalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pending: list[tuple] = []
 
     @classmethod
     def default(cls, spark: SparkSession) -> "LayeredCatalog":
@@ -79,32 +80,14 @@ class LayeredCatalog:
         return f"{self.root}/_audit/load_audit"
 
     def record(self, run_id: str, layer: str, table_name: str, object_type: str, path: str | None,
-               row_count: int | None, seconds: float | None, status: str, error: str | None = None,
-               flush: bool = True) -> None:
-        """Add one audit row; with ``flush`` (the default) write it and any held rows now.
-
-        Jobs that write several tables hold their rows and flush once per
-        layer (and always on failure), so the audit costs one small write per layer.
-        """
-        self._pending.append((run_id, layer, table_name, object_type, path, row_count, seconds, status,
-                              (error or None) and error[:2000], _dt.datetime.now().replace(microsecond=0)))
-        if flush:
-            self.flush()
-
-    def flush(self) -> None:
-        """Write the held audit rows."""
-        if self._pending:
-            rows, self._pending = self._pending, []
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+               row_count: int | None, seconds: float | None, status: str, error: str | None = None) -> None:
+        """Write one audit row now, so that a run that is stopped keeps the rows of its finished tables."""
+        row = (run_id, layer, table_name, object_type, path, row_count, seconds, status, error, _dt.datetime.now())
+        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def audit(self) -> DataFrame:
         """All audit rows written so far (empty when nothing was written)."""
-        try:
-            return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
-        except Exception as exc:  # no audit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], AUDIT_SCHEMA)
-            raise
+        return read_if_written(self.spark, self.audit_path, AUDIT_SCHEMA)
 
     def completed(self, run_id: str) -> dict[tuple[str, str], tuple[str, int, str]]:
         """(layer, table) -> (path, rows, type) of the writes of ``run_id`` that succeeded."""
@@ -150,8 +133,7 @@ class LayeredCatalog:
             self.record(run_id, layer, name, "table", None, None, round(time.monotonic() - started, 3),
                         "failed", f"{type(exc).__name__}: {exc}")
             raise
-        self.record(run_id, layer, name, "table", result.path, result.row_count, result.seconds, "ok",
-                    flush=False)
+        self.record(run_id, layer, name, "table", result.path, result.row_count, result.seconds, "ok")
         return result
 
     def attach(self) -> None:
@@ -164,6 +146,11 @@ class LayeredCatalog:
         for r in latest:
             self.point(r.layer, r.table_name, r.path)
 
+    def location(self, layer: str, name: str) -> str:
+        """The folder that a table reads now."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}")
+        return described.where(F.col("col_name") == "Location").first().data_type
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
 
@@ -182,6 +169,22 @@ class LayeredCatalog:
         return sorted(out)
 
 
+def feed_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """Where the default catalog keeps what was ingested from one source folder."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{LayeredCatalog.default(spark).root}/_feed/{purpose}/source={source}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_inventory(catalog: LayeredCatalog) -> DataFrame:
     """Tables and views of the three layers with their types and current row counts.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starhouse.operators.sales_feed import clean_feed_rows
-from starhouse.session import scratch_path
+from starhouse.sources.catalog import feed_root
 from starhouse.sources.feed import classify_lines, typed_rows
 from starhouse.streaming.ingest import feed_landing_path, landed_lines
 
@@ -50,18 +50,29 @@ def _contribution(lines: pd.DataFrame) -> list[list[int]]:
 
 
 def track_order_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: if a newer delivery arrived, retract the old contribution and add the new one."""
+    """Per order: retract the old contribution and add that of the delivery now in effect.
+
+    A newer delivery replaces the one in effect; further lines of that one, which
+    arrive when it spans several batches, are added to it.
+    """
     batch = pd.concat(list(batches), ignore_index=True)
     ranked = batch.sort_values(["landed", "file_name"])
     best = (ranked["landed"].iloc[-1], ranked["file_name"].iloc[-1])
     old: list[list[int]] = []
+    continued = False
     if state.exists:
         landed, file_name, contribution = state.get
-        if best <= (landed, file_name):
+        if best < (landed, file_name):
             return
         old = json.loads(contribution)
+        continued = best == (landed, file_name)
     lines = batch[(batch["landed"] == best[0]) & (batch["file_name"] == best[1])]
     new = _contribution(lines)
+    if continued:
+        days = {day: counts for day, *counts in old}
+        for day, *counts in new:
+            days[day] = [a + b for a, b in zip(counts, days.get(day, [0, 0, 0]))]
+        new = [[day, *counts] for day, counts in sorted(days.items())]
     state.update((best[0], best[1], json.dumps(new)))
     rows = [[d, -s, -n, -c, -1] for d, s, n, c in old] + [[d, s, n, c, 1] for d, s, n, c in new]
     if rows:
@@ -175,5 +186,8 @@ def run_daily_sales(spark: SparkSession, landing_path: str, root: str,
 
 
 def streaming_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily sales totals of the landed sales lines of a source folder, computed as a stream."""
-    return run_daily_sales(spark, feed_landing_path(source_dir), scratch_path(spark, "daily-sales"))
+    """Daily sales totals of the landed sales lines of a source folder, kept current by a stream.
+
+    Totals and progress stay in the catalog's folder, so calling it again processes only new files.
+    """
+    return run_daily_sales(spark, feed_landing_path(source_dir), feed_root(spark, source_dir, "daily_sales"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.session import scratch_path
+from starhouse.sources.catalog import feed_root
 from starhouse.sources.feed import classify_lines, quarantined_lines, typed_rows
 from starhouse.sources.raw import extract_path
 from starhouse.sources.schemas import CRM_SALES_FEED
@@ -86,6 +86,9 @@ def feed_landing_path(source_dir: str) -> str:
 
 
 def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Continuously ingest the landed sales lines of a source folder into a fresh output folder."""
-    paths = IngestPaths(scratch_path(spark, "sales-ingest"))
+    """Ingest the landed sales lines of a source folder as a stream; calling it again resumes.
+
+    Rows, quarantine and progress stay in the catalog's folder.
+    """
+    paths = IngestPaths(feed_root(spark, source_dir, "streamed"))
     return run_sales_ingest(spark, feed_landing_path(source_dir), paths)

@@ -50,15 +50,25 @@ def test_parser_keeps_padding_and_sets_aside_malformed_lines(spark):
 
 def test_ingest_raises_above_max_errors(spark):
     df = _feed(spark, [("f1.csv", T1, ["junk", "SO1,P1,1,1,1,1,1,1,1"])])
-    assert feed_plans.ingest_feed(spark, df, max_errors=1).count() == 1
-    with pytest.raises(feed_plans.TooManyInvalidLines):
-        feed_plans.ingest_feed(spark, df, max_errors=0)
+    root = tempfile.mkdtemp(prefix="starhouse-ingest-")
+    assert feed_plans.ingest_feed(spark, df, root, max_errors=1).count() == 1
     root = tempfile.mkdtemp(prefix="starhouse-ingest-")
     with pytest.raises(feed_plans.TooManyInvalidLines):
         feed_plans.ingest_feed(spark, df, output_root=root, max_errors=0)
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
+def test_ingesting_twice_adds_only_new_files(spark):
+    root = tempfile.mkdtemp(prefix="starhouse-ingest-")
+    first = _feed(spark, [("f1.csv", T1, ["junk", "SO1,P1,1,1,1,1,1,1,1", "SO1,P1,1,1,1,1,1,1,1"])])
+    both = first.unionByName(_feed(spark, [("f2.csv", T2, ["SO2,P1,1,1,1,1,1,1,1\r\r", "SO3,P1,1,1,1,1,1,1,1\r"])]))
+    for feed, orders in ((first, ["SO1", "SO1"]), (first, ["SO1", "SO1"]), (both, ["SO1", "SO1", "SO3"]), (both, ["SO1", "SO1", "SO3"])):
+        assert sorted(r.sls_ord_num for r in feed_plans.ingest_feed(spark, feed, root).collect()) == orders
+    assert spark.read.parquet(f"{root}/quarantine").count() == 2
+    counts = spark.read.parquet(f"{root}/file_counts").orderBy("file_name").collect()
+    assert [(r.file_name, r.valid_lines, r.invalid_lines) for r in counts] == [("f1.csv", 2, 1), ("f2.csv", 1, 1)]
+
+
 def test_latest_delivery_replaces_order_and_older_ones_lose(spark):
     base = spark.createDataFrame(
         [("SO1", "A", 1, dt.date(2024, 1, 1), None, None, 5, 1, 5, T1),
@@ -86,6 +96,12 @@ def test_applying_a_feed_twice_changes_nothing(spark, data_dir):
     once = Counter(map(tuple, feed_plans.apply_sales_feed(spark, catalog, feed).collect()))
     twice = Counter(map(tuple, feed_plans.apply_sales_feed(spark, catalog, feed).collect()))
     assert once == twice
+    invalid = feed_plans.quarantined_feed_lines(spark, catalog).count()
+    assert invalid == quarantined_lines(classify_lines(feed)).count()
+    # After a reload of the clean table the feed applies anew.
+    loads.load_silver(spark, catalog).collect()
+    assert Counter(map(tuple, feed_plans.apply_sales_feed(spark, catalog, feed).collect())) == once
+    assert feed_plans.quarantined_feed_lines(spark, catalog).count() == invalid
     want = Counter(map(tuple, feed_plans.sales_feed_upsert(spark, source).collect()))
     assert once == want
 

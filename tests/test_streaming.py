@@ -59,3 +59,18 @@ def test_daily_totals_after_restart_equal_batch_result(spark, data_dir):
         F.sum("sls_sales").alias("total_sales"), F.count(F.lit(1)).alias("sales_lines"),
         F.count_distinct("sls_ord_num").alias("orders"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_a_delivery_that_spans_two_batches_counts_whole(spark):
+    """Made-up order whose lines land in two files of one delivery."""
+    import datetime as dt
+
+    from starhouse.sources.schemas import CRM_SALES_FEED
+
+    landing = tempfile.mkdtemp(prefix="starhouse-landing-")
+    at = dt.datetime(2025, 1, 2)
+    for number, line in ((2, "SO1,P1,1,20250101,20250102,20250103,10,1,10"), (3, "SO1,P2,1,20250101,20250102,20250103,7,1,7")):
+        rows = spark.createDataFrame([("f.csv", at, number, line)], CRM_SALES_FEED)
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"part-{number}"))
+    totals = run_daily_sales(spark, os.path.join(landing, "*"), tempfile.mkdtemp(prefix="starhouse-daily-"), max_files_per_trigger=1)
+    assert [tuple(row) for row in totals.collect()] == [(dt.date(2025, 1, 1), 17, 2, 1)]
