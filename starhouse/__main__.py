@@ -1,10 +1,11 @@
 """Command line: run the warehouse refresh or any query.
 
     python -m starhouse refresh --source DIR --root WAREHOUSE_ROOT [--run-id ID] [--as-of 2025-01-01]
-    python -m starhouse query NAME --source DIR [--show 20] [--out PATH]
+    python -m starhouse query NAME (--source DIR | --root WAREHOUSE_ROOT) [--as-of 2025-01-01] [--show 20] [--out PATH]
 
-``query`` runs one of the plans (``report_customer``, ``kpi_summary``, ...)
-over a folder of extracts and shows its rows or writes them as Parquet.
+``query`` runs one of the plans (``report_customer``, ``kpi_summary``, ...) over a
+folder of extracts, or over the tables that ``refresh`` loaded, and shows its
+rows or writes them as Parquet.  ``--as-of`` is for the reports.
 """
 
 from __future__ import annotations
@@ -44,9 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--as-of", default="2025-01-01")
     refresh.add_argument("--load-ts")
     refresh.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    query = sub.add_parser("query", help="run one query over a folder of extracts")
+    query = sub.add_parser("query", help="run one query over a folder of extracts or a loaded warehouse")
     query.add_argument("name")
-    query.add_argument("--source", required=True)
+    data = query.add_mutually_exclusive_group(required=True)
+    data.add_argument("--source")
+    data.add_argument("--root")
+    query.add_argument("--as-of", type=dt.date.fromisoformat)
     query.add_argument("--show", type=int, default=20)
     query.add_argument("--out")
     args = parser.parse_args(argv)
@@ -65,7 +69,13 @@ def main(argv: list[str] | None = None) -> None:
         )
         result.show(50, truncate=False)
     else:
-        df = find_plan(args.name)(spark, args.source)
+        source = args.source
+        if args.root:
+            from starhouse.sources.catalog import LayeredCatalog
+
+            source = LayeredCatalog(spark, args.root)
+            source.attach()
+        df = find_plan(args.name)(spark, source, **({"as_of": args.as_of} if args.as_of else {}))
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

@@ -25,7 +25,6 @@ from starhouse.functions.core import (
     share_decimal,
     years_between_dates,
 )
-from starhouse.operators.keys import sized_broadcast
 
 #: English three-letter month names, January first.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -35,15 +34,14 @@ def _dated(f: DataFrame) -> DataFrame:
     return f.where(F.col("order_date").isNotNull())
 
 
-def per_key(f: DataFrame, key: str, dim: DataFrame, dim_cols: list[str], aggs: list[Column],
-            broadcast_limit: int | None = None) -> DataFrame:
+def per_key(f: DataFrame, key: str, dim: DataFrame, dim_cols: list[str], aggs: list[Column]) -> DataFrame:
     """Aggregate ``f`` by surrogate ``key``, then attach ``dim_cols`` of ``dim`` by a left join.
 
     Orphan facts (NULL key) stay one group with NULL attributes.
     """
     agg = f.groupBy(key).agg(*aggs)
     d = dim.select(key, *dim_cols)
-    return agg.join(sized_broadcast(d, broadcast_limit), key, "left")
+    return agg.join(d, key, "left")
 
 
 # --- distinct values ---------------------------------------------------------
@@ -197,7 +195,7 @@ def product_price_changes(f: DataFrame, p: DataFrame) -> DataFrame:
     lines = _dated(f).select(F.year("order_date").cast("int").alias("order_year"), "product_key", "sales_amount")
     per_product_year = lines.groupBy("order_year", "product_key").agg(
         F.sum("sales_amount").alias("_s"), F.count("sales_amount").alias("_c")
-    ).join(sized_broadcast(p.select("product_key", "product_name")), "product_key", "left")
+    ).join(p.select("product_key", "product_name"), "product_key", "left")
     yearly = per_product_year.groupBy("order_year", "product_name").agg(
         idiv(F.sum("_s"), F.sum("_c")).alias("avg_price")
     )
@@ -267,7 +265,7 @@ def product_yearly_performance(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year with sales."""
     lines = _dated(f).select(F.year("order_date").cast("int").alias("order_year"), "product_key", "sales_amount")
     per_product_year = lines.groupBy("order_year", "product_key").agg(F.sum("sales_amount").alias("_s")).join(
-        sized_broadcast(p.select("product_key", "product_name")), "product_key", "left"
+        p.select("product_key", "product_name"), "product_key", "left"
     )
     yearly = per_product_year.groupBy("order_year", "product_name").agg(F.sum("_s").alias("current_sales"))
     by_name = Window.partitionBy("product_name")
@@ -326,7 +324,7 @@ def category_yearly_share(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each category's share of each year's dated sales."""
     lines = _dated(f).select(F.year("order_date").cast("int").alias("order_year"), "product_key", "sales_amount")
     per_product_year = lines.groupBy("order_year", "product_key").agg(F.sum("sales_amount").alias("_s")).join(
-        sized_broadcast(p.select("product_key", "category")), "product_key", "left"
+        p.select("product_key", "category"), "product_key", "left"
     )
     grouped = per_product_year.groupBy("order_year", "category").agg(F.sum("_s").alias("total_sales"))
     year = Window.partitionBy("order_year")
@@ -371,7 +369,7 @@ def least_active_customers(f: DataFrame, c: DataFrame, n: int = 3) -> DataFrame:
     """
     pairs = f.select("customer_key", "order_number").distinct()
     keyed = pairs.join(
-        sized_broadcast(c.select("customer_key", "customer_id", "first_name", "last_name")), "customer_key", "left"
+        c.select("customer_key", "customer_id", "first_name", "last_name"), "customer_key", "left"
     )
     return (
         keyed.groupBy("customer_id", "first_name", "last_name")
@@ -413,7 +411,7 @@ def sales_by_product_line(f: DataFrame, p: DataFrame) -> DataFrame:
 def kpi_summary(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
     """Seven headline measures as (measure_name, measure_value) rows.
 
-    One aggregate per table (the fact is scanned once), unioned.
+    One aggregate per table, unioned; the sales are scanned once.
     """
     fact = f.agg(
         F.sum("sales_amount").alias("Total_Sales"),
@@ -432,10 +430,9 @@ def kpi_summary(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
         ])))
 
     return (
-        rows(fact, ["Total_Sales", "Total_Quantity", "Average_Price", "Total_no_of_Orders"])
+        rows(fact, ["Total_Sales", "Total_Quantity", "Average_Price", "Total_no_of_Orders", "Customers_Placed_orders"])
         .unionByName(rows(products, ["Total_no_of_Products"]))
         .unionByName(rows(customers, ["Total_no_of_Customers"]))
-        .unionByName(rows(fact.select("Customers_Placed_orders"), ["Customers_Placed_orders"]))
     )
 
 
@@ -518,33 +515,35 @@ def customer_segments(f: DataFrame, months: int = 12, threshold: int = 5000) ->
 
 # --- outliers and approximate statistics -----------------------------------
 
-def iqr_outliers(lines: DataFrame, group: str, value: str, max_groups: int) -> DataFrame:
-    """Rows of ``lines`` whose ``value`` lies beyond 1.5 IQR of their ``group``'s exact quartiles.
+def iqr_outliers(lines: DataFrame, products: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows of ``lines`` whose ``value`` lies beyond 1.5 IQR of their product ``group``'s exact quartiles.
 
-    Quartiles use linear interpolation over (value, frequency) counts, so the
-    percentile state per group is bounded by its distinct values, not its
-    rows.  The per-group bounds (at most ``max_groups`` rows) are joined back
-    with a null-safe key, so the NULL group has bounds too.  Adds ``q1``, ``q3``.
+    Lines are counted per product and value before products are attached, and
+    quartiles use linear interpolation over those counts, so the percentile
+    state per group is bounded by its distinct values, not its rows.  The
+    bounds are put beside each product, so lines get group and bounds in one
+    join; lines without a product form the NULL group.  Adds ``q1``, ``q3``.
     """
-    freq = lines.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    groups = products.select("product_key", group)
+    per_product = lines.where(F.col(value).isNotNull()).groupBy("product_key", value).agg(F.count(F.lit(1)).alias("_c"))
+    freq = per_product.join(groups, "product_key", "left").groupBy(group, value).agg(F.sum("_c").alias("_n"))
     bounds = freq.groupBy(group).agg(
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q")
     ).select(F.col(group).alias("_grp"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    joined = lines.join(sized_broadcast(bounds, upper_bound=max_groups), lines[group].eqNullSafe(F.col("_grp")))
-    return joined.where(
+    no_product = products.sparkSession.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in groups.dtypes))
+    known = groups.unionByName(no_product)
+    limits = known.join(bounds, known[group].eqNullSafe(bounds["_grp"])).select(
+        F.col("product_key").alias("_product"), group, "q1", "q3"
+    )
+    return lines.join(limits, lines["product_key"].eqNullSafe(limits["_product"])).where(
         (F.col(value) < F.col("q1") - 1.5 * iqr) | (F.col(value) > F.col("q3") + 1.5 * iqr)
-    ).drop("_grp")
+    ).drop("_product")
 
 
 def price_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
     """Sales lines whose price lies beyond 1.5 IQR of their category's exact quartiles."""
-    lines = f.select("order_number", "product_key", "price").join(
-        sized_broadcast(p.select("product_key", "category")), "product_key", "left"
-    )
-    # One bounds row per category: at most the dimension's distinct categories plus the NULL group.
-    categories = p.select("category").distinct().count() + 1
-    return iqr_outliers(lines, "category", "price", categories).select(
+    return iqr_outliers(f.select("order_number", "product_key", "price"), p, "category", "price").select(
         "order_number", "product_key", "category", "price", "q1", "q3")
 
 
@@ -555,16 +554,15 @@ def fulfilment_outliers(f: DataFrame, p: DataFrame) -> DataFrame:
     """
     lines = f.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
         "order_number", "product_key", F.datediff("ship_date", "order_date").alias("ship_days")
-    ).join(sized_broadcast(p.select("product_key", "product_line")), "product_key", "left")
-    product_lines = p.select("product_line").distinct().count() + 1
-    return iqr_outliers(lines, "product_line", "ship_days", product_lines).select(
+    )
+    return iqr_outliers(lines, p, "product_line", "ship_days").select(
         "order_number", "product_key", "product_line", "ship_days", "q1", "q3")
 
 
 def approx_price_quartiles(f: DataFrame, p: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of unit price per category (rank error about 1/accuracy)."""
     lines = f.select("product_key", "price").join(
-        sized_broadcast(p.select("product_key", "category")), "product_key", "left"
+        p.select("product_key", "category"), "product_key", "left"
     )
     return lines.groupBy("category").agg(
         F.count("price").alias("lines"),
@@ -648,12 +646,18 @@ def customer_cohort_retention(f: DataFrame) -> DataFrame:
 
 
 def product_version_margin(fa: DataFrame) -> DataFrame:
-    """Yearly sales, cost and margin per product version, costed with the version valid on the order date."""
+    """Yearly sales, cost and margin per product version, costed with the version valid on the order date.
+
+    Sales, cost and margin cover the lines with a known amount and quantity;
+    ``incomplete_lines`` counts the others.
+    """
     # A matched version always has a cost (clean costs are never NULL); unmatched sales have none.
     dated = fa.where(F.col("order_date").isNotNull() & F.col("product_cost").isNotNull())
+    known = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
     return dated.groupBy(
         F.year("order_date").cast("int").alias("order_year"), "product_version_id"
     ).agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum(F.col("quantity") * F.col("product_cost")).alias("total_cost"),
+        F.sum(F.when(known, F.col("sales_amount"))).alias("total_sales"),
+        F.sum(F.when(known, F.col("quantity") * F.col("product_cost"))).alias("total_cost"),
+        F.count_if(~known).alias("incomplete_lines"),
     ).withColumn("margin", F.col("total_sales") - F.col("total_cost"))

@@ -1,4 +1,4 @@
-"""Dense surrogate keys, size-checked broadcasts and a skew-proof next-row step.
+"""Dense surrogate keys and a skew-proof next-row step.
 
 ``row_number()`` over a window without ``partitionBy`` runs in a single task,
 which does not survive a large dimension.  ``dense_surrogate_key`` gives the
@@ -26,12 +26,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starhouse.session import ensure_checkpoint_dir
 
-#: Dimension sides up to this many rows are broadcast to the fact side;
-#: larger ones are shuffle-joined (with adaptive skew handling).  A session
-#: can change the bound with the ``starhouse.broadcast.maxRows`` setting.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_ROW_LIMIT_CONF = "starhouse.broadcast.maxRows"
-
 _PID = "_sk_part"
 _POS = "_sk_pos"
 
@@ -75,33 +69,6 @@ def dense_surrogate_key(
     )
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops reading past the limit."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_row_limit(spark, default: int | None = None) -> int:
-    """The session's broadcast bound (``starhouse.broadcast.maxRows``), else ``default``."""
-    configured = spark.conf.get(BROADCAST_ROW_LIMIT_CONF, None)
-    return int(configured) if configured else (default if default is not None else BROADCAST_ROW_LIMIT)
-
-
-def sized_broadcast(small: DataFrame, limit: int | None = None, upper_bound: int | None = None) -> DataFrame:
-    """Mark ``small`` for broadcast only when its row count is proven to be within ``limit``.
-
-    ``limit`` defaults to the session's bound.  The proof is ``upper_bound``
-    when the caller knows one (such as the number of categories for a
-    per-category table), otherwise a count that stops past the limit, which
-    is cheap for materialised dimensions.  Above the limit the side is
-    returned as is and Spark plans a shuffle join, which adaptive execution
-    may still turn into a broadcast from runtime sizes.
-    """
-    bound = limit if limit is not None else broadcast_row_limit(small.sparkSession)
-    if upper_bound is not None:
-        return F.broadcast(small) if upper_bound <= bound else small
-    return F.broadcast(small) if row_count_at_most(small, bound) else small
-
-
 #: Groups up to this many rows are windowed in one task; a larger (hot) group
 #: is split across tasks.  A session can change it with ``starhouse.window.maxGroupRows``.
 WINDOW_GROUP_ROW_LIMIT = 1_000_000

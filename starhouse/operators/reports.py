@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.core import full_name, idiv, months_between_dates, years_between_dates
 from starhouse.operators.exploration import spend_segment
-from starhouse.operators.keys import sized_broadcast
 
 REPORT_CUSTOMER_COLUMNS = [
     "customer_key", "customer_number", "customer_name", "age", "age_group", "customer_segment",
@@ -39,8 +38,7 @@ def age_group(age):
     )
 
 
-def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool = False,
-                    broadcast_limit: int | None = None) -> DataFrame:
+def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool = False) -> DataFrame:
     """One row per customer with dated sales: orders, age band, segment, totals, recency, averages.
 
     ``avg_monthly_spend`` divides history by sales, as the published report
@@ -55,7 +53,7 @@ def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool
         F.max("order_date").alias("_last"),
     )
     attrs = c.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
-    r = per_customer.join(sized_broadcast(attrs, broadcast_limit), "customer_key", "left")
+    r = per_customer.join(attrs, "customer_key", "left")
     age = years_between_dates("birthdate", F.lit(as_of))
     history = months_between_dates("_first", "_last")
     sales = F.col("total_sales")
@@ -83,8 +81,7 @@ def product_segment(sales):
     return F.when(sales > 50000, "High-performer").when(sales >= 10000, "Mid-Range").otherwise("Low-performer")
 
 
-def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date,
-                    broadcast_limit: int | None = None) -> DataFrame:
+def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date) -> DataFrame:
     """One row per product with dated sales: recency, segment, customers, orders, averages.
 
     ``avg_selling_price`` is the mean of per-line ``sales / quantity``, snapped
@@ -105,7 +102,7 @@ def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date,
         F.avg(unit).alias("_unit"),
     )
     attrs = p.select("product_key", "product_name", "category", "sub_category", "cost")
-    r = per_product.join(sized_broadcast(attrs, broadcast_limit), "product_key", "left")
+    r = per_product.join(attrs, "product_key", "left")
     history = months_between_dates("_first", "last_sale_date")
     sales = F.col("total_sales")
     return r.select(
@@ -125,7 +122,7 @@ def segment_by_country(report: DataFrame, c: DataFrame) -> DataFrame:
     """Customers and sales per country and customer segment, from the customer report."""
     countries = c.select("customer_key", "country")
     joined = report.select("customer_key", "customer_segment", "total_sales").join(
-        sized_broadcast(countries), "customer_key", "left"
+        countries, "customer_key", "left"
     )
     return joined.groupBy("country", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("total_sales").alias("total_sales")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.core import match_key
-from starhouse.operators.keys import dense_surrogate_key, sized_broadcast
+from starhouse.operators.keys import dense_surrogate_key
 
 DIM_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -36,15 +36,13 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """CRM customers enriched with ERP birth date, gender and country (before numbering).
 
     Both lookups are left joins on the customer number; a repeated ERP number
-    multiplies rows, a missing one leaves NULLs.  Each lookup is broadcast when
-    its row count is proven small, which also keeps a heavily repeated ERP
-    number out of a single sort-merge task (adaptive execution splits skew
-    only on the preserved side of a left join).
+    multiplies rows, a missing one leaves NULLs.  Adaptive execution picks the
+    joins from the lookups' real sizes.
     """
     ci = customers.withColumn("_k", match_key("cst_key"))
     ca = demographics.select(match_key("cid").alias("_k"), "bdate", "gen").where(F.col("_k").isNotNull())
     la = locations.select(match_key("cid").alias("_k"), "cntry").where(F.col("_k").isNotNull())
-    joined = ci.join(sized_broadcast(ca), "_k", "left").join(sized_broadcast(la), "_k", "left")
+    joined = ci.join(ca, "_k", "left").join(la, "_k", "left")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -65,14 +63,13 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return dense_surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
 
 
-def product_rows(products: DataFrame, categories: DataFrame,
-                 broadcast_limit: int | None = None) -> DataFrame:
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes (before numbering)."""
     pn = products.where(F.col("prd_end_dt").isNull()).withColumn("_k", match_key("prd_cat"))
     pc = categories.select(match_key("id").alias("_k"), "cat", "subcat", "maintenance").where(
         F.col("_k").isNotNull()
     )
-    joined = pn.join(sized_broadcast(pc, broadcast_limit), "_k", "left")
+    joined = pn.join(pc, "_k", "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -94,22 +91,20 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dense_surrogate_key(rows, order, "product_key").select(*DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               broadcast_limit: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with natural keys swapped for surrogate keys; orphans keep NULL keys.
 
-    Only the two columns each lookup needs are joined, and each lookup is
-    broadcast only when its row count is proven small; otherwise Spark
-    shuffle-joins and adaptive execution splits skewed fact partitions (such
-    as the NULL-key orphans or a wholesale customer).
+    Only the two columns each lookup needs are joined.  Adaptive execution
+    broadcasts a lookup that turns out small and otherwise splits skewed sales
+    partitions (such as the NULL-key orphans or a wholesale customer).
     """
     p = products.select(match_key("product_number").alias("_pk"), "product_key").where(
         F.col("_pk").isNotNull()
     )
     c = customers.select(F.col("customer_id").alias("_ck"), "customer_key").where(F.col("_ck").isNotNull())
     sd = sales.withColumn("_pk", match_key("sls_prd_key")).withColumn("_ck", F.col("sls_cust_id"))
-    joined = sd.join(sized_broadcast(p, broadcast_limit), "_pk", "left").join(
-        sized_broadcast(c, broadcast_limit), "_ck", "left"
+    joined = sd.join(p, "_pk", "left").join(
+        c, "_ck", "left"
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -124,8 +119,17 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     )
 
 
-def fact_sales_as_of_version(sales: DataFrame, product_versions: DataFrame, customers: DataFrame,
-                             broadcast_limit: int | None = None) -> DataFrame:
+def sales_lines(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """The lines of ``fact_sales`` for analyses that never look at the keys' values.
+
+    The dimensions' rows are matched without being numbered; a key is 1 where
+    the sale has a product or customer and NULL where it has none.
+    """
+    mark = F.lit(1).cast("bigint")
+    return fact_sales(sales, product_rows.withColumn("product_key", mark), customer_rows.withColumn("customer_key", mark))
+
+
+def fact_sales_as_of_version(sales: DataFrame, product_versions: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales linked to the product version valid on the order date.
 
     A version matches when its number matches and ``start <= order_date`` and
@@ -151,13 +155,12 @@ def fact_sales_as_of_version(sales: DataFrame, product_versions: DataFrame, cust
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    vb = sized_broadcast(v, broadcast_limit)
     cond = (
-        (sd["_sk"] == vb["_vk"])
-        & (vb["_vs"] <= sd["order_date"])
-        & (vb["_ve"].isNull() | (sd["order_date"] < vb["_ve"]))
+        (sd["_sk"] == v["_vk"])
+        & (v["_vs"] <= sd["order_date"])
+        & (v["_ve"].isNull() | (sd["order_date"] < v["_ve"]))
     )
-    joined = sd.join(vb, cond, "left").join(sized_broadcast(c, broadcast_limit), "_ck", "left")
+    joined = sd.join(v, cond, "left").join(c, "_ck", "left")
     return joined.select(
         "order_number", "customer_key", "order_date", "sales_amount", "quantity", "price",
         "product_version_id", "product_cost",

@@ -5,83 +5,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import exploration as ex
-from starhouse.plans.model import Warehouse
+from starhouse.plans.model import Warehouse, open_warehouse
 
 
 def _w(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir)
+    return open_warehouse(spark, source_dir)
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct countries of the customer dimension."""
-    return ex.distinct_values(_w(spark, source_dir).dim_customers, "country")
+    return ex.distinct_values(_w(spark, source_dir).customer_rows, "country")
 
 
 def distinct_genders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct genders of the customer dimension."""
-    return ex.distinct_values(_w(spark, source_dir).dim_customers, "gender")
+    return ex.distinct_values(_w(spark, source_dir).customer_rows, "gender")
 
 
 def distinct_marital_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct marital statuses of the customer dimension."""
-    return ex.distinct_values(_w(spark, source_dir).dim_customers, "marital_status")
+    return ex.distinct_values(_w(spark, source_dir).customer_rows, "marital_status")
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (category, sub-category, product name) of the product dimension."""
-    return ex.distinct_values(_w(spark, source_dir).dim_product, "category", "sub_category", "product_name")
+    return ex.distinct_values(_w(spark, source_dir).product_rows, "category", "sub_category", "product_name")
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and the years between them."""
-    return ex.order_date_range(_w(spark, source_dir).fact_sales)
+    return ex.order_date_range(_w(spark, source_dir).silver_sales.withColumnRenamed("sls_order_dt", "order_date"))
 
 
 def fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average days to shipment and to due date."""
-    return ex.fulfilment_times(_w(spark, source_dir).fact_sales)
+    return ex.fulfilment_times(_w(spark, source_dir).sales_lines)
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows per country."""
-    return ex.count_by(_w(spark, source_dir).dim_customers, ["country"], "customer_id", "total_customers")
+    return ex.count_by(_w(spark, source_dir).customer_rows, ["country"], "customer_id", "total_customers")
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows per gender."""
-    return ex.count_by(_w(spark, source_dir).dim_customers, ["gender"], "customer_id", "total_customers")
+    return ex.count_by(_w(spark, source_dir).customer_rows, ["gender"], "customer_id", "total_customers")
 
 
 def customers_by_gender_and_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct customers per gender and marital status."""
-    return ex.count_by(_w(spark, source_dir).dim_customers, ["gender", "marital_status"], "customer_id",
+    return ex.count_by(_w(spark, source_dir).customer_rows, ["gender", "marital_status"], "customer_id",
                        "total_customers", distinct=True, descending=False)
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per category."""
-    return ex.count_by(_w(spark, source_dir).dim_product, ["category"], "product_id", "total_products")
+    return ex.count_by(_w(spark, source_dir).product_rows, ["category"], "product_id", "total_products")
 
 
 def products_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per category and sub-category."""
-    return ex.count_by(_w(spark, source_dir).dim_product, ["category", "sub_category"], "product_id",
+    return ex.count_by(_w(spark, source_dir).product_rows, ["category", "sub_category"], "product_id",
                        "total_products", descending=False)
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average product cost per category as money text."""
-    return ex.avg_cost_by_category(_w(spark, source_dir).dim_product)
+    return ex.avg_cost_by_category(_w(spark, source_dir).product_rows)
 
 
 def birth_year_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per birth year."""
-    return ex.birth_year_distribution(_w(spark, source_dir).dim_customers)
+    return ex.birth_year_distribution(_w(spark, source_dir).customer_rows)
 
 
 def attribute_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and 'N/A' counts per customer attribute."""
-    return ex.attribute_completeness(_w(spark, source_dir).dim_customers)
+    return ex.attribute_completeness(_w(spark, source_dir).customer_rows)
 
 
 def avg_customer_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,12 +110,12 @@ def quantity_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and customer-attributed lines per year."""
-    return ex.sales_by_year(_w(spark, source_dir).fact_sales)
+    return ex.sales_by_year(_w(spark, source_dir).sales_lines)
 
 
 def sales_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per calendar month over all years."""
-    return ex.sales_seasonality(_w(spark, source_dir).fact_sales)
+    return ex.sales_seasonality(_w(spark, source_dir).sales_lines)
 
 
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,12 +126,12 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with running windows that restart every month (they repeat the month's values)."""
-    return ex.monthly_running_totals(_w(spark, source_dir).fact_sales, reset="month")
+    return ex.monthly_running_totals(_w(spark, source_dir).sales_lines, reset="month")
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with a true running total and a three-month moving average price."""
-    return ex.cumulative_sales(_w(spark, source_dir).fact_sales, window_months=3)
+    return ex.cumulative_sales(_w(spark, source_dir).sales_lines, window_months=3)
 
 
 def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def oldest_and_youngest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products per cost band."""
-    return ex.product_cost_segments(_w(spark, source_dir).dim_product)
+    return ex.product_cost_segments(_w(spark, source_dir).product_rows)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -351,9 +351,11 @@ PRODUCT_VERSION_MARGIN_SQL = """
   LEFT JOIN dim_customers c ON c.customer_id = sd.sls_cust_id
 )
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_version_id,
-  CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity * product_cost) AS BIGINT) AS total_cost,
-  CAST(sum(sales_amount) - sum(quantity * product_cost) AS BIGINT) AS margin
-FROM versioned WHERE order_date IS NOT NULL
+  CAST(sum(sales_amount) FILTER (known) AS BIGINT) AS total_sales,
+  CAST(sum(quantity * product_cost) FILTER (known) AS BIGINT) AS total_cost,
+  count(*) FILTER (NOT known) AS incomplete_lines,
+  CAST(sum(sales_amount - quantity * product_cost) FILTER (known) AS BIGINT) AS margin
+FROM (SELECT *, sales_amount IS NOT NULL AND quantity IS NOT NULL AS known FROM versioned) WHERE order_date IS NOT NULL
 GROUP BY 1, 2
 """
 

@@ -1,8 +1,9 @@
 """The warehouse model built from one folder of raw extracts.
 
-``Warehouse.from_sources`` wires raw -> clean -> star lazily: a table is
-built the first time it is asked for, and the dimensions (whose surrogate
-keys need one checkpoint) are built once per model.
+``Warehouse`` wires raw -> clean -> star lazily: a table is built the first time
+it is asked for, and the dimensions (whose surrogate keys need one checkpoint)
+are built once per model.  ``LoadedWarehouse`` offers the same tables as a
+catalog holds them, so analyses and checks see what was loaded.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import silver as sv
 from starhouse.operators import star
+from starhouse.sources.catalog import LayeredCatalog
 from starhouse.sources.raw import read_extract, read_sales_feed
 
 
@@ -27,10 +29,6 @@ class Warehouse:
         self.as_of = as_of
         self.load_ts = load_ts
 
-    @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str, **kw) -> "Warehouse":
-        return cls(spark, source_dir, **kw)
-
     # raw layer -----------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.source_dir, name)
@@ -75,6 +73,21 @@ class Warehouse:
         }[name]()
 
     # star ----------------------------------------------------------------
+    @property
+    def customer_rows(self) -> DataFrame:
+        """The customer dimension's rows without their surrogate keys."""
+        return star.customer_rows(self.silver_customers, self.silver_demographics, self.silver_locations)
+
+    @property
+    def product_rows(self) -> DataFrame:
+        """The product dimension's rows without their surrogate keys."""
+        return star.product_rows(self.silver_products, self.silver_categories)
+
+    @property
+    def sales_lines(self) -> DataFrame:
+        """The sales fact with keys that only tell whether there is a product or customer."""
+        return star.sales_lines(self.silver_sales, self.product_rows, self.customer_rows)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return star.dim_customers(self.silver_customers, self.silver_demographics, self.silver_locations)
@@ -86,3 +99,36 @@ class Warehouse:
     @property
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.silver_sales, self.dim_product, self.dim_customers)
+
+
+class LoadedWarehouse(Warehouse):
+    """The tables that were loaded into a catalog, read as they are."""
+
+    def __init__(self, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
+                 load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS):
+        super().__init__(catalog.spark, catalog.root, as_of, load_ts)
+        self.catalog = catalog
+
+    def raw(self, name: str) -> DataFrame:
+        return self.catalog.table("bronze", name)
+
+    def silver(self, name: str) -> DataFrame:
+        return self.catalog.table("silver", name)
+
+    silver_customers = property(lambda self: self.silver("crm_cust_info"))
+    silver_products = property(lambda self: self.silver("crm_prd_info"))
+    silver_sales = property(lambda self: self.silver("crm_sales_details"))
+    silver_demographics = property(lambda self: self.silver("erp_cust_az12"))
+    silver_locations = property(lambda self: self.silver("erp_loc_a101"))
+    silver_categories = property(lambda self: self.silver("erp_px_cat_g1v2"))
+    dim_customers = customer_rows = property(lambda self: self.catalog.table("gold", "dim_customers"))
+    dim_product = product_rows = property(lambda self: self.catalog.table("gold", "dim_product"))
+    fact_sales = sales_lines = property(lambda self: self.catalog.table("gold", "fact_sales"))
+
+
+def open_warehouse(spark: SparkSession, source: str | LayeredCatalog,
+                   as_of: _dt.date = sv.DEFAULT_AS_OF) -> Warehouse:
+    """The warehouse of a folder of extracts, or the one loaded into a catalog."""
+    if isinstance(source, LayeredCatalog):
+        return LoadedWarehouse(source, as_of)
+    return Warehouse(spark, source, as_of)

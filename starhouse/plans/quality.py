@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.core import ntz_literal
 from starhouse.operators import quality as dq
-from starhouse.plans.model import Warehouse
+from starhouse.plans.model import Warehouse, open_warehouse
 
 UNTRIMMED_COLUMNS = {
     "crm_cust_info": ["cst_key"],
@@ -58,57 +59,57 @@ def date_order_all(w: Warehouse) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated customer and product ids in the raw and clean layers."""
-    return duplicate_keys_all(Warehouse(spark, source_dir))
+    return duplicate_keys_all(open_warehouse(spark, source_dir))
 
 
 def dq_untrimmed_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text values with leading or trailing spaces in the raw and clean layers."""
-    return untrimmed_text_all(Warehouse(spark, source_dir))
+    return untrimmed_text_all(open_warehouse(spark, source_dir))
 
 
 def dq_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct values of the decoded code columns of the clean layer."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return _union([dq.code_domain(w.silver(t), c, t) for t, c in DOMAIN_COLUMNS])
 
 
 def dq_invalid_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions with NULL or negative cost in the raw and clean layers."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return dq.invalid_cost(w.raw("crm_prd_info"), "bronze").unionByName(dq.invalid_cost(w.silver_products, "silver"))
 
 
 def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity ending before it starts, and orders dated after shipping or due date."""
-    return date_order_all(Warehouse(spark, source_dir))
+    return date_order_all(open_warehouse(spark, source_dir))
 
 
 def dq_invalid_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw due dates that are not plausible yyyymmdd integers."""
-    return dq.invalid_int_dates(Warehouse(spark, source_dir).raw("crm_sales_details"))
+    return dq.invalid_int_dates(open_warehouse(spark, source_dir).raw("crm_sales_details"))
 
 
 def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean (amount, quantity, price) combinations that break the business rule."""
-    return dq.sales_consistency(Warehouse(spark, source_dir).silver_sales)
+    return dq.sales_consistency(open_warehouse(spark, source_dir).silver_sales)
 
 
 def dq_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean birth dates before 1924 or after the as-of date."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return dq.birthdate_range(w.silver_demographics, w.as_of)
 
 
 def dq_surrogate_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surrogate keys occurring more than once in either dimension."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return dq.surrogate_key_duplicates(w.dim_customers, "customer_key", "dim_customers").unionByName(
         dq.surrogate_key_duplicates(w.dim_product, "product_key", "dim_product"))
 
 
 def dq_orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows without a customer or a product."""
-    return dq.orphan_fact_rows(Warehouse(spark, source_dir).fact_sales)
+    return dq.orphan_fact_rows(open_warehouse(spark, source_dir).fact_sales)
 
 
 def silver_checks(w: Warehouse) -> list[tuple[str, DataFrame, str | None]]:
@@ -147,16 +148,16 @@ def run_check_suite(spark: SparkSession, checks: list[tuple[str, DataFrame, str
     summary = dq.check_summary(checks)
     if history_root:
         root = history_root.rstrip("/")
-        stamp = ntz_literal(loaded_at)
+        stamp, run_id = ntz_literal(loaded_at), uuid.uuid4().hex
         rows = summary.collect()
         spark.createDataFrame(rows, summary.schema).select(
-            F.lit(suite).alias("suite"), "check_name", "failures", "passed", stamp.alias("loaded_at")
+            F.lit(suite).alias("suite"), "check_name", "failures", "passed", stamp.alias("loaded_at"),
+            F.lit(run_id).alias("run_id"),
         ).coalesce(1).write.mode("append").parquet(f"{root}/check_history")
         failing = {r.check_name for r in rows if not r.passed}
-        run = f"{loaded_at:%Y%m%dT%H%M%S}"
         for name, df, _ in checks:
             if name in failing:
-                df.write.mode("append").parquet(f"{root}/failures/suite={suite}/check={name}/loaded_at={run}")
+                df.write.parquet(f"{root}/failures/suite={suite}/check={name}/run_id={run_id}")
         return spark.createDataFrame(rows, summary.schema)
     return summary
 
@@ -167,11 +168,11 @@ def _history_root(spark: SparkSession) -> str:
 
 def silver_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the clean-layer suite, record it in the check history, and report failures per check."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return run_check_suite(spark, silver_checks(w), "silver", _history_root(spark), w.load_ts)
 
 
 def gold_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the gold suite, record it in the check history, and report failures per check."""
-    w = Warehouse(spark, source_dir)
+    w = open_warehouse(spark, source_dir)
     return run_check_suite(spark, gold_checks(w), "gold", _history_root(spark), w.load_ts)

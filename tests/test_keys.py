@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.keys import dense_surrogate_key, row_count_at_most, sized_broadcast
+from starhouse.operators.keys import dense_surrogate_key
 
 
 def _rows():
@@ -40,36 +40,13 @@ def test_empty_input_gets_no_keys(spark):
     assert dense_surrogate_key(df, [F.col("a").asc()], "k").count() == 0
 
 
-def test_sized_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
-    big = spark.range(100)
-    plan_small = spark.range(1000).join(sized_broadcast(small, 10), "id")._jdf.queryExecution().toString()
-    assert "broadcast" in plan_small.lower()
-    assert sized_broadcast(big, 10) is big
-
-
-def test_broadcast_bound_comes_from_the_session(spark):
-    from starhouse.operators.keys import BROADCAST_ROW_LIMIT_CONF
-
-    small = spark.range(10)
-    spark.conf.set(BROADCAST_ROW_LIMIT_CONF, "5")
-    try:
-        assert sized_broadcast(small) is small
-    finally:
-        spark.conf.unset(BROADCAST_ROW_LIMIT_CONF)
-    assert sized_broadcast(small) is not small
-
-
-def test_fact_joins_shuffle_when_dimensions_exceed_the_bound(spark, data_dir):
+def test_fact_joins_shuffle_when_nothing_may_be_broadcast(spark, data_dir):
     import os
 
-    from starhouse.operators.keys import BROADCAST_ROW_LIMIT_CONF
     from starhouse.plans import star_queries
 
     source = os.path.join(data_dir, "sf0.001")
     want = sorted(map(str, star_queries.fact_sales(spark, source).collect()))
-    spark.conf.set(BROADCAST_ROW_LIMIT_CONF, "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -77,8 +54,7 @@ def test_fact_joins_shuffle_when_dimensions_exceed_the_bound(spark, data_dir):
         got = sorted(map(str, df.collect()))
         assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
     finally:
-        for key in (BROADCAST_ROW_LIMIT_CONF, "spark.sql.autoBroadcastJoinThreshold",
-                    "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
     assert got == want
 
