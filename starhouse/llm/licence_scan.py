@@ -11,6 +11,8 @@ All of it runs as Spark expressions on the row that holds the text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,6 @@ LICENCES = (
 #: How texts refer to a licence ("{}" is its name) and how far each form is proof.
 FORMS = (
     ("(?:licen[cs]ed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 1.0),
-    ("spdx licen[cs]e identifier {}", 1.0),
     ("(?:subject to|terms of|governed by|covered by) (?:the )?{}(?: licen[cs]e)?", 0.9),
     ("{} licen[cs]e", 0.8),
     ("licen[cs]e {}", 0.6),
@@ -104,8 +105,12 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: licence, keyword, pattern, proof."""
+    identifiers = [
+        (name, "spdx", f"spdx licen[cs]e identifier {re.sub('[^a-z0-9]+', ' ', name)}(?: only| or later)?", 1.0)
+        for name, _, _ in LICENCES
+    ]
     named = [(name, keyword, form.format(names), proof) for form, proof in FORMS for name, keyword, names in LICENCES]
-    return [*CLAUSES, *named]
+    return [*CLAUSES, *identifiers, *named]
 
 
 def marked(spaced: Column, pattern: Column) -> Column:
