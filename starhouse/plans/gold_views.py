@@ -2,7 +2,8 @@
 
 They compute the same rows as ``operators.reports.report_customer`` and
 ``report_products`` (the tests compare them), written as SQL so that the
-catalog can store them as views that SQL users query by name.
+catalog can store them as views that SQL users query by name.  Each view names the
+folders of the run that published it, so it never mixes tables of two runs.
 """
 
 REPORT_CUSTOMER_VIEW_SQL = """
@@ -14,7 +15,7 @@ WITH per_customer AS (
          count(DISTINCT product_key) AS total_products,
          min(order_date) AS first_order,
          max(order_date) AS last_order
-  FROM gold.fact_sales
+  FROM {fact_sales}
   WHERE order_date IS NOT NULL
   GROUP BY customer_key
 ), joined AS (
@@ -22,7 +23,7 @@ WITH per_customer AS (
          CAST(year(DATE'{as_of}') - year(c.birthdate) AS INT) AS age,
          CAST(12 * (year(p.last_order) - year(p.first_order)) + month(p.last_order) - month(p.first_order) AS INT)
            AS history
-  FROM per_customer p LEFT JOIN gold.dim_customers c ON p.customer_key = c.customer_key
+  FROM per_customer p LEFT JOIN {dim_customers} c ON p.customer_key = c.customer_key
 )
 SELECT customer_key,
        customer_number,
@@ -57,14 +58,14 @@ WITH per_product AS (
          sum(sales_amount) AS total_sales,
          sum(quantity) AS total_quantity,
          avg(CASE WHEN sales_amount IS NOT NULL AND quantity <> 0 THEN sales_amount / quantity END) AS unit_avg
-  FROM gold.fact_sales
+  FROM {fact_sales}
   WHERE order_date IS NOT NULL
   GROUP BY product_key
 ), joined AS (
   SELECT f.*, p.product_name, p.category, p.sub_category, p.cost,
          CAST(12 * (year(f.last_sale_date) - year(f.first_order)) + month(f.last_sale_date) - month(f.first_order)
               AS INT) AS history
-  FROM per_product f LEFT JOIN gold.dim_product p ON f.product_key = p.product_key
+  FROM per_product f LEFT JOIN {dim_product} p ON f.product_key = p.product_key
 )
 SELECT product_key, product_name, category, sub_category, cost, last_sale_date,
        CAST(12 * (year(DATE'{as_of}') - year(last_sale_date)) + month(DATE'{as_of}') - month(last_sale_date) AS INT)

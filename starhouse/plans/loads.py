@@ -1,15 +1,15 @@
 """Warehouse load jobs: raw load, clean load, gold publish and the end-to-end refresh.
 
-Each job writes through ``LayeredCatalog``: a new folder per table, then a
-metadata switch, with an audit row per table.  A job stops at the first
-failing table and raises; tables already switched keep their new version and
-the failing one keeps its previous version.
+Each job writes through ``LayeredCatalog``: a new folder per table, with an audit
+row each, then one switch of all its tables.  A job stops at the first failing
+table and raises; readers then keep the previous versions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,32 +34,44 @@ def _result(spark: SparkSession, rows: list[tuple], schema: str = RESULT_SCHEMA)
     return spark.createDataFrame(rows, schema)
 
 
-def load_bronze(spark: SparkSession, source_dir: str, catalog: LayeredCatalog, run_id: str | None = None,
-                source_format: str = "parquet", skip_done: bool = False) -> DataFrame:
+def _written(catalog: LayeredCatalog, layer: str, tables: dict, run_id: str, skip_done: bool) -> dict[str, tuple[str, int]]:
+    """Write new versions of a layer's tables; (folder, rows) by name.
+
+    With ``skip_done``, versions that this run already wrote are taken as they are.
+    """
+    done = catalog.completed(run_id) if skip_done else {}
+    found = {}
+    for name, build in tables.items():
+        if (layer, name) in done:
+            found[name] = done[layer, name][:2]
+        else:
+            result = catalog.write(build, layer, name, run_id)
+            found[name] = (result.path, result.row_count)
+    return found
+
+
+def load_bronze(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
+                run_id: str | None = None, source_format: str = "parquet", skip_done: bool = False) -> DataFrame:
     """Full refresh of the six raw tables from the extracts, row for row.
 
     ``source_format`` is ``'parquet'`` (one ``<name>.parquet`` per extract)
-    or ``'csv'`` (one ``<name>.csv`` with a header).  With ``skip_done``,
-    tables this run already wrote are kept (used when resuming a run).
+    or ``'csv'`` (one ``<name>.csv`` with a header); for CSV, ``source_dir`` may
+    also give each table's own path.  With ``skip_done``, tables this run already
+    wrote are kept (used when resuming a run).
     """
     run_id = run_id or new_run_id()
     catalog.ensure_layers()
-    done = catalog.completed(run_id) if skip_done else {}
-    rows = []
-    for name, schema in RAW_TABLES.items():
-        if ("bronze", name) in done:
-            path, count, _ = done[("bronze", name)]
-            catalog.point("bronze", name, path)
-        else:
-            if source_format == "csv":
-                def build(name=name, schema=schema):
-                    return ingest_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
-            else:
-                def build(name=name):
-                    return read_extract(spark, source_dir, name)
-            count = catalog.publish(build, "bronze", name, run_id).row_count
-        rows.append(("bronze", name, count, "ok"))
-    return _result(spark, rows)
+    catalog.recover()
+
+    def build(name: str, schema) -> DataFrame:
+        if source_format == "csv":
+            path = source_dir[name] if isinstance(source_dir, dict) else f"{source_dir.rstrip('/')}/{name}.csv"
+            return ingest_csv(spark, path, schema)
+        return read_extract(spark, source_dir, name)
+
+    written = _written(catalog, "bronze", {n: partial(build, n, s) for n, s in RAW_TABLES.items()}, run_id, skip_done)
+    catalog.switch({("bronze", name): path for name, (path, _) in written.items()})
+    return _result(spark, [("bronze", name, count, "ok") for name, (_, count) in written.items()])
 
 
 def silver_tables(catalog: LayeredCatalog, as_of: _dt.date, load_ts: _dt.datetime) -> dict[str, DataFrame]:
@@ -76,86 +88,83 @@ def silver_tables(catalog: LayeredCatalog, as_of: _dt.date, load_ts: _dt.datetim
 
 
 def load_silver(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
-                load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS, run_id: str | None = None,
-                skip_done: bool = False) -> DataFrame:
-    """Refresh the six clean tables from the raw layer, all stamped with ``load_ts``."""
+                load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS, run_id: str | None = None) -> DataFrame:
+    """Refresh the six clean tables from the raw layer, all stamped with ``load_ts``, in one switch."""
     run_id = run_id or new_run_id()
     catalog.ensure_layers()
-    done = catalog.completed(run_id) if skip_done else {}
-    rows = []
-    for name, df in silver_tables(catalog, as_of, load_ts).items():
-        if ("silver", name) in done:
-            path, count, _ = done[("silver", name)]
-            catalog.point("silver", name, path)
-        else:
-            count = catalog.publish(df, "silver", name, run_id).row_count
-        rows.append(("silver", name, count, "ok"))
-    return _result(spark, rows)
+    catalog.recover()
+    written = _written(catalog, "silver", silver_tables(catalog, as_of, load_ts), run_id, False)
+    catalog.switch({("silver", name): path for name, (path, _) in written.items()})
+    return _result(spark, [("silver", name, count, "ok") for name, (_, count) in written.items()])
+
+
+def _write_star(spark: SparkSession, catalog: LayeredCatalog, clean: dict[str, DataFrame], run_id: str,
+                skip_done: bool = False) -> dict[str, tuple[str, int]]:
+    """New versions of the star tables; the fact reads the new dimensions, so its keys match them."""
+    dimensions = {
+        "dim_customers": lambda: star.dim_customers(
+            clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]),
+        "dim_product": lambda: star.dim_product(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
+    }
+    written = _written(catalog, "gold", dimensions, run_id, skip_done)
+
+    def fact() -> DataFrame:
+        customers, products = (spark.read.parquet(written[name][0]) for name in ("dim_customers", "dim_product"))
+        return star.fact_sales(clean["crm_sales_details"], products, customers)
+
+    return written | _written(catalog, "gold", {"fact_sales": fact}, run_id, skip_done)
+
+
+def _publish_views(catalog: LayeredCatalog, tables: dict[str, tuple[str, int]], as_of: _dt.date, run_id: str) -> list[tuple]:
+    """Create the report views over the folders of this run's star tables; (name, rows) of each."""
+    folders = {name: f"parquet.`{path}`" for name, (path, _) in tables.items()}
+    counts = []
+    for name, sql in GOLD_VIEWS.items():
+        catalog.spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql.format(as_of=as_of.isoformat(), **folders)}")
+        counts.append((name, catalog.spark.table(f"gold.{name}").count()))
+        catalog.record(run_id, "gold", name, "view", None, counts[-1][1], None, "ok")
+    return counts
 
 
 def publish_gold(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
                  run_id: str | None = None) -> DataFrame:
     """Materialise the star from the clean tables and publish it with the two report views.
 
-    All three star tables are written first; only then are the catalog
-    pointers switched (metadata only) and the views re-created, so the fact
-    and the dimensions always come from the same run.  A failure before the
-    switch leaves the previous gold objects in place.
+    The three star tables are written first and switched together, so readers
+    find the fact and the dimensions of one run.  A failure leaves the previous
+    gold objects in place.
     """
     run_id = run_id or new_run_id()
     catalog.ensure_layers()
-    s = {name: catalog.table("silver", name) for name in RAW_TABLES}
-    dim_c = star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    dim_p = star.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    written = {}
-    try:
-        written["dim_customers"] = catalog.write_version(dim_c, "gold", "dim_customers", run_id)
-        written["dim_product"] = catalog.write_version(dim_p, "gold", "dim_product", run_id)
-        # The fact reads the freshly written dimensions, so its keys match them exactly.
-        dc = spark.read.parquet(written["dim_customers"].path)
-        dp = spark.read.parquet(written["dim_product"].path)
-        fact = star.fact_sales(s["crm_sales_details"], dp, dc)
-        written["fact_sales"] = catalog.write_version(fact, "gold", "fact_sales", run_id)
-    except Exception as exc:
-        catalog.record(run_id, "gold", "star", "table", None, None, None, "failed", f"{type(exc).__name__}: {exc}")
-        raise
-    for name in GOLD_TABLES:
-        catalog.point("gold", name, written[name].path)
-    for name, sql in GOLD_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql.format(as_of=as_of.isoformat())}")
-    rows = []
-    for name in GOLD_TABLES:
-        w = written[name]
-        catalog.record(run_id, "gold", name, "table", w.path, w.row_count, w.seconds, "ok")
-        rows.append(("gold", name, "table", w.row_count))
-    for name in GOLD_VIEWS:
-        count = spark.table(f"gold.{name}").count()
-        catalog.record(run_id, "gold", name, "view", None, count, None, "ok")
-        rows.append(("gold", name, "view", count))
-    return _result(spark, rows, GOLD_RESULT_SCHEMA)
-
-
-def warehouse_refresh(spark: SparkSession, source_dir: str, catalog: LayeredCatalog,
+    catalog.recover()
+    written = _write_star(spark, catalog, {name: catalog.table("silver", name) for name in RAW_TABLES}, run_id)
+    catalog.switch({("gold", name): path for name, (path, _) in written.items()})
+    views = _publish_views(catalog, written, as_of, run_id)
+    rows = [("gold", name, "table", written[name][1]) for name in GOLD_TABLES]
+    return _result(spark, rows + [("gold", name, "view", count) for name, count in views], GOLD_RESULT_SCHEMA)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
                       as_of: _dt.date = sv.DEFAULT_AS_OF, load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS,
                       run_id: str | None = None, source_format: str = "parquet") -> DataFrame:
     """Raw load, clean load and gold publish in order; restartable under the same ``run_id``.
 
-    Starting again with the run id of a stopped or failed run keeps the
-    tables that run already wrote and redoes only the rest.  Gold is
-    published only after the whole clean load succeeded.
+    Starting again with the run id of a stopped or failed run keeps the versions that run
+    already wrote and writes only the rest.  Clean and gold tables are switched together,
+    after all of them are written, so readers never pair gold with another clean load.
     """
     run_id = run_id or new_run_id()
-    catalog.ensure_layers()
     bronze = load_bronze(spark, source_dir, catalog, run_id, source_format, skip_done=True).collect()
-    silver = load_silver(spark, catalog, as_of, load_ts, run_id, skip_done=True).collect()
-    done = catalog.completed(run_id)
-    if all(("gold", n) in done for n in (*GOLD_TABLES, *GOLD_VIEWS)):
-        for name in GOLD_TABLES:
-            catalog.point("gold", name, done[("gold", name)][0])
-        for name, sql in GOLD_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql.format(as_of=as_of.isoformat())}")
-        gold = [("gold", n, done[("gold", n)][1]) for n in (*GOLD_TABLES, *GOLD_VIEWS)]
-    else:
-        gold = [(r.layer, r.object_name, r.row_count) for r in publish_gold(spark, catalog, as_of, run_id).collect()]
-    rows = [(r.layer, r.table_name, r.row_count) for r in bronze + silver] + gold
+    silver = _written(catalog, "silver", silver_tables(catalog, as_of, load_ts), run_id, True)
+    clean = {name: spark.read.parquet(path) for name, (path, _) in silver.items()}
+    gold = _write_star(spark, catalog, clean, run_id, skip_done=True)
+    catalog.switch({("silver", name): path for name, (path, _) in silver.items()}
+                   | {("gold", name): path for name, (path, _) in gold.items()})
+    views = _publish_views(catalog, gold, as_of, run_id)
+    rows = (
+        [("bronze", row.table_name, row.row_count) for row in bronze]
+        + [("silver", name, count) for name, (_, count) in silver.items()]
+        + [("gold", name, gold[name][1]) for name in GOLD_TABLES]
+        + [("gold", name, count) for name, count in views]
+    )
     return spark.createDataFrame(rows, "layer string, name string, row_count bigint")

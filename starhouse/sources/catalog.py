@@ -1,7 +1,7 @@
 """The layered warehouse catalog: bronze, silver and gold namespaces under one root.
 
-Tables are written as Parquet, one folder per write, and the catalog table
-is then pointed at the new folder.  A write that fails leaves the table on
+Tables are written as Parquet, one folder per write, and the catalog tables
+of a job are then switched to their new folders together.  A write that fails leaves the table on
 its previous folder, so readers always see a complete version; a rerun
 writes a new folder, so rows are never duplicated.  Every write appends an
 audit row (run, layer, table, folder, rows, seconds, status, error) to an
@@ -47,6 +47,11 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
+SWITCH_SCHEMA = (
+    "switch_id string, state string, layer string, table_name string, path string, switched_at timestamp_ntz"
+)
+
+
 @dataclass
 class WriteResult:
     layer: str
@@ -119,8 +124,8 @@ class LayeredCatalog:
         else:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
-    def publish(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, run_id: str) -> WriteResult:
-        """Write a new version, audit it and point the table at it; on error audit and raise.
+    def write(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, run_id: str) -> WriteResult:
+        """Write and audit a new version that no reader sees yet; on error audit and raise.
 
         ``df`` may be a function building the DataFrame, so that a failure
         while planning it (such as a missing input) is audited too.
@@ -128,7 +133,6 @@ class LayeredCatalog:
         started = time.monotonic()
         try:
             result = self.write_version(df() if callable(df) else df, layer, name, run_id)
-            self.point(layer, name, result.path)
         except Exception as exc:
             self.record(run_id, layer, name, "table", None, None, round(time.monotonic() - started, 3),
                         "failed", f"{type(exc).__name__}: {exc}")
@@ -136,12 +140,61 @@ class LayeredCatalog:
         self.record(run_id, layer, name, "table", result.path, result.row_count, result.seconds, "ok")
         return result
 
+    def publish(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, run_id: str) -> WriteResult:
+        """Write a new version of one table and switch readers to it."""
+        result = self.write(df, layer, name, run_id)
+        self.switch({(layer, name): result.path})
+        return result
+
+    # switches ----------------------------------------------------------------
+    @property
+    def switches_path(self) -> str:
+        return f"{self.root}/_audit/switches"
+
+    def _note_switch(self, switch_id: str, state: str, paths: dict[tuple[str, str], str]) -> None:
+        at = _dt.datetime.now()
+        rows = [(switch_id, state, layer, name, path, at) for (layer, name), path in paths.items()]
+        self.spark.createDataFrame(rows, SWITCH_SCHEMA).coalesce(1).write.mode("append").parquet(self.switches_path)
+
+    def switch(self, paths: dict[tuple[str, str], str]) -> None:
+        """Make tables read new versions, all of them or none.
+
+        The intended switch is recorded first.  If a table cannot be switched, those before it
+        are switched back; if the process stops half-way, ``recover`` finishes the switch.
+        """
+        switch_id = uuid.uuid4().hex
+        self._note_switch(switch_id, "begun", paths)
+        before: dict[tuple[str, str], str] = {}
+        try:
+            for (layer, name), path in paths.items():
+                if self.spark.catalog.tableExists(f"{layer}.{name}"):
+                    before[layer, name] = self.location(layer, name)
+                self.point(layer, name, path)
+        except Exception:
+            for (layer, name), path in before.items():
+                self.point(layer, name, path)
+            self._note_switch(switch_id, "undone", paths)
+            raise
+        self._note_switch(switch_id, "done", paths)
+
+    def recover(self) -> None:
+        """Finish switches that were begun and neither done nor undone, oldest first."""
+        switches = read_if_written(self.spark, self.switches_path, SWITCH_SCHEMA)
+        over = switches.where("state <> 'begun'").select("switch_id").distinct()
+        unfinished = switches.join(over, "switch_id", "left_anti").orderBy("switched_at").collect()
+        for switch_id in dict.fromkeys(row.switch_id for row in unfinished):
+            paths = {(row.layer, row.table_name): row.path for row in unfinished if row.switch_id == switch_id}
+            for (layer, name), path in paths.items():
+                self.point(layer, name, path)
+            self._note_switch(switch_id, "done", paths)
+
     def attach(self) -> None:
-        """Re-register every table at its latest successfully written folder (for a new session)."""
+        """Register every table at the version it was last switched to (for a new session)."""
         self.ensure_layers()
+        self.recover()
         latest = (
-            self.audit().where((F.col("status") == "ok") & (F.col("object_type") == "table"))
-            .groupBy("layer", "table_name").agg(F.max_by("path", "finished_at").alias("path")).collect()
+            read_if_written(self.spark, self.switches_path, SWITCH_SCHEMA).where("state = 'done'")
+            .groupBy("layer", "table_name").agg(F.max_by("path", "switched_at").alias("path")).collect()
         )
         for r in latest:
             self.point(r.layer, r.table_name, r.path)

@@ -159,3 +159,58 @@ def test_inventory_after_a_feed_lists_the_same_objects(spark, source):
     apply_sales_feed(spark, catalog, spark.read.parquet(os.path.join(source, "crm_sales_feed.parquet"))).collect()
     names = {(r.layer, r.table_name) for r in table_inventory(catalog).collect()}
     assert len(names) == 17 and not any(n.startswith("_") for _, n in names)
+
+
+def test_a_failed_switch_leaves_all_tables_as_they_were(spark, source, monkeypatch):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-switch-"))
+    loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS).collect()
+    places = [(layer, name) for layer, name, kind in catalog.objects() if kind == "table" and layer != "bronze"]
+    before = {place: catalog.location(*place) for place in places}
+    point = catalog.point
+    for failing in ("erp_px_cat_g1v2", "fact_sales"):
+        broken = []
+
+        def fail_once(layer, name, path):
+            if name == failing and layer != "bronze" and not broken:
+                broken.append(name)
+                raise RuntimeError("made-up failure")
+            point(layer, name, path)
+
+        monkeypatch.setattr(catalog, "point", fail_once)
+        with pytest.raises(RuntimeError):
+            loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS)
+        monkeypatch.setattr(catalog, "point", point)
+        assert {place: catalog.location(*place) for place in places} == before
+
+
+def test_a_switch_that_was_stopped_is_finished(spark, source):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-stopped-"))
+    loads.load_bronze(spark, source, catalog).collect()
+    new = catalog.write(lambda: catalog.table("bronze", "erp_loc_a101").limit(1), "bronze", "erp_loc_a101", "half")
+    catalog._note_switch("half", "begun", {("bronze", "erp_loc_a101"): new.path})
+    catalog.recover()
+    assert catalog.table("bronze", "erp_loc_a101").count() == 1
+
+
+def test_long_errors_are_audited_whole(spark):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-error-"))
+    text = "made-up error " * 500
+
+    def fail():
+        raise ValueError(text)
+
+    with pytest.raises(ValueError):
+        catalog.write(fail, "bronze", "t", "run")
+    assert catalog.audit().first().error == f"ValueError: {text}"
+
+
+def test_checks_see_damage_in_loaded_tables(spark, source):
+    from starhouse.plans.quality import dq_duplicate_keys
+
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-damage-"))
+    loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS).collect()
+    count = lambda: dq_duplicate_keys(spark, catalog).where("layer = 'silver' and table_name = 'crm_cust_info'").count()
+    healthy = count()
+    customers = spark.read.parquet(catalog.location("silver", "crm_cust_info"))
+    catalog.publish(customers.unionByName(customers.limit(1)), "silver", "crm_cust_info", "damage")
+    assert count() == healthy + 1
