@@ -10,6 +10,8 @@ of its id, so the same documents are chosen each time.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,10 +36,13 @@ DIMENSIONS = ("source", "language", "topic")
 
 def topic_of(text: Column) -> Column:
     """A coarse topic by what the text shows: licences, contact data, tables, mark-up or prose."""
+    lower = F.lower(text)
+    shows = lambda *parts: reduce(or_, (F.contains(lower, F.lit(part)) for part in parts))
+    address = shows("@") & text.rlike(r"\w@[\w-]+\.")
     return (
-        F.when(text.rlike("(?i)licen[cs]e|copyright"), "licences")
-        .when(text.rlike(r"[\w.+-]+@[\w-]+\.|https?://"), "contacts")
-        .when(F.contains(text, F.lit(" | ")), "tables")
+        F.when(shows("license", "licence", "copyright"), "licences")
+        .when(shows("http://", "https://") | address, "contacts")
+        .when(shows(" | "), "tables")
         .when(text.rlike(r"[#$%&<>{}]{2}"), "mark-up")
         .otherwise("prose")
     )
