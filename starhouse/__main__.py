@@ -17,6 +17,7 @@ import importlib
 PLAN_MODULES = [
     "starhouse.plans.star_queries",
     "starhouse.plans.exploration",
+    "starhouse.plans.insights",
     "starhouse.plans.reports",
     "starhouse.plans.quality",
     "starhouse.plans.feed",
