@@ -476,7 +476,7 @@ def product_cost_segments(p: DataFrame) -> DataFrame:
     """Number of products per cost band, largest first."""
     return (
         p.groupBy(cost_range(F.col("cost")).alias("cost_range"))
-        .agg(F.count("product_key").alias("product_count"))
+        .agg(F.count(F.lit(1)).alias("product_count"))
         .orderBy(F.col("product_count").desc())
     )
 
