@@ -139,11 +139,15 @@ def with_histograms(documents: DataFrame, text_column: str, language_column: str
 
 
 def with_repetitions(described: DataFrame) -> DataFrame:
-    """Adds the counts that need no reference, and drops the words."""
+    """Adds the counts that need no reference and a row number, and drops the words.
+
+    A filter that also looks at ``row`` is applied to the finished counts; Spark would otherwise
+    copy the expressions into the filter and compute them for every word.
+    """
     text = F.col("whole")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return described.select(
-        "document", "language", "n_words", "n_chars", "classes", "common",
+        "document", "language", "n_words", "n_chars", "classes", "common", F.monotonically_increasing_id().alias("row"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.col("n_chars") - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
@@ -203,10 +207,10 @@ def score_quality(
     measured = with_repetitions(with_histograms(documents, text_column, language_column))
     measured = measured.withColumn("document", F.col(f"document.{id_column}")).checkpoint()
     judged = judge(measured, references_of(measured))
-    return judged.drop("language", "n_chars", "classes", "common").withColumnRenamed("document", id_column)
+    return judged.drop("language", "n_chars", "classes", "common", "row").withColumnRenamed("document", id_column)
 
 
 def keep_good(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
     described = with_histograms(documents, text_column, language_column)
-    return judge(with_repetitions(described), references_of(described)).where("kept").select("document.*")
+    return judge(with_repetitions(described), references_of(described)).where("kept and row >= 0").select("document.*")
