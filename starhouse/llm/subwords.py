@@ -17,8 +17,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Entries that a table holds before it starts afresh.
-MAX_CHUNKS = 800_000
+#: Entries that a table holds before it starts afresh.  A worker may hold the tables of several
+#: operators, at up to 150 bytes an entry.
+MAX_CHUNKS = 300_000
 
 #: Longer chunks are encoded each time, so that a table's memory stays bounded.
 MAX_CHUNK_LENGTH = 64

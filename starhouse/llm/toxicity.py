@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.subwords import ChunkTable
+from starhouse.session import ensure_checkpoint_dir
 
 #: Labelled rows that the model learns from; which ones is decided by a hash of their ids.
 TRAINING_ROWS = 20_000
@@ -149,27 +151,30 @@ def features(text: str, match: ChunkTable) -> tuple[float, float, float]:
     return math.log1p(direct), math.log1p(fuzzy), math.log1p(quoted)
 
 
+#: One object for all pieces without a match, which are nearly all of a table.
+NO_MATCH = (0.0, 0.0)
+
+
 def piece_table(entries: dict[str, float]) -> ChunkTable:
     """Matches of white-space separated pieces, each looked up once per worker."""
     lexicon = Lexicon(entries)
     letters = re.compile(r"[^\W_]+(?:[^\w\s]?[^\W_]+)*")
 
     def look(piece: str) -> tuple[float, float]:
-        found = [lexicon.match(word) for word in letters.findall(piece)]
-        return max((x for x, _ in found), default=0.0), max((x for _, x in found), default=0.0)
+        found = [match for match in map(lexicon.match, letters.findall(piece)) if any(match)]
+        return (max(x for x, _ in found), max(x for _, x in found)) if found else NO_MATCH
 
     return ChunkTable(look)
 
 
-_tables: dict[int, tuple[dict, ChunkTable]] = {}
+@lru_cache(maxsize=1)
+def _table_of(entries: tuple[tuple[str, float], ...]) -> ChunkTable:
+    return piece_table(dict(entries))
 
 
 def _worker_table(entries: dict[str, float]) -> ChunkTable:
-    """The table of this worker for a lexicon, kept from batch to batch."""
-    known = _tables.get(0)
-    if known is None or known[0] != entries:
-        _tables[0] = known = (entries, piece_table(entries))
-    return known[1]
+    """The table of this worker for a lexicon, kept from task to task."""
+    return _table_of(tuple(entries.items()))
 
 
 def learned_entries(training: DataFrame) -> dict[str, float]:
@@ -242,8 +247,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
         .withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(rows)
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"), (F.pmod("order", F.lit(2)) == 0).alias("first"))
     )
-    # At most ``rows`` rows of 16 bytes.
-    training = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    # At most ``rows`` rows of 16 bytes are broadcast, and as many texts written, so the corpus is read once.
+    ensure_checkpoint_dir(documents.sparkSession)
+    training = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").checkpoint()
     entries = learned_entries(training.where("first"))
 
     @F.pandas_udf("array<double>")
