@@ -3,16 +3,17 @@
 The lexicon holds words, and beginnings of words, that labelled toxic documents use and
 clean ones do not.  It is stored as a trie.  For each word of a text, a Levenshtein
 automaton walks the trie and follows only the branches within one edit, so "idi0t" and
-"morron" are caught as well.  The words around a match tell whether it is said to somebody
+"morron" are caught as well.  They count like the entry itself, at a discount, unless clean
+documents use them as words of their own.  The words around a match tell whether it is said to somebody
 or quoted: quotation marks and words such as "called" or "wrote" speak for a quotation.  A
-logistic model turns the sums of both kinds into the probability that a text is toxic.
+logistic model turns the sums of direct and quoted matches into the probability that a text is toxic.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -40,6 +41,12 @@ STEM_LENGTHS = (4, 5, 6)
 #: Entries from this length on are also matched with one edit.
 FUZZY_LENGTH = 5
 
+#: What a match with one edit counts of the entry's weight.
+NEAR_DISCOUNT = 0.8
+
+#: Clean documents from which on a word near an entry is a word of its own, not a misspelling.
+ORDINARY_DOCUMENTS = 2
+
 #: Words on either side that make the context of a match.
 CONTEXT = 6
 
@@ -66,10 +73,14 @@ class Node:
 
 
 class Lexicon:
-    """Entries by word or, ending in ``*``, by the beginning of words, with their weights."""
+    """Entries by word or, ending in ``*``, by the beginning of words, with their weights.
 
-    def __init__(self, entries: dict[str, float]):
+    Words of ``ordinary`` are not taken for misspelled entries.
+    """
+
+    def __init__(self, entries: dict[str, float], ordinary: Iterable[str] = ()):
         self.root = Node()
+        self.ordinary = frozenset(ordinary)
         self.parts: set[str] = set()
         for entry, weight in entries.items():
             word = entry.rstrip("*")
@@ -97,7 +108,7 @@ class Lexicon:
             exact = max(exact, node.stem)
         else:
             exact = max(exact, node.weight)
-        if exact or len(word) < FUZZY_LENGTH - 1:
+        if exact or len(word) < FUZZY_LENGTH - 1 or word in self.ordinary:
             return exact, 0.0
         near = any("^" + word[:n] in self.parts or word[-n:] + "$" in self.parts for n in self.lengths)
         return 0.0, self.within_one_edit(word) if near else 0.0
@@ -128,57 +139,53 @@ class Lexicon:
 
 @dataclass
 class ToxicityModel:
-    """A lexicon with weights per entry, and the coefficients of the logistic model."""
+    """A lexicon with weights per entry, the words near it that are none, and the logistic model's coefficients."""
 
     entries: dict[str, float]
+    ordinary: list[str]
     coefficients: list[float]
 
 
-def features(text: str, match: ChunkTable) -> tuple[float, float, float]:
-    """Weight of a text's direct, misspelled and quoted matches, each on a logarithmic scale."""
+def features(text: str, match: ChunkTable) -> tuple[float, float]:
+    """Weight of a text's direct and quoted matches, each on a logarithmic scale."""
     pieces = text.lower().split()
-    direct = fuzzy = quoted = 0.0
-    for i, (exact, near) in enumerate(map(match.__getitem__, pieces)):
-        if not exact and not near:
+    direct = quoted = 0.0
+    for i, weight in enumerate(map(match.__getitem__, pieces)):
+        if not weight:
             continue
         context = pieces[max(0, i - CONTEXT) : i + CONTEXT + 1]
         marks = len(QUOTES.findall(" ".join(context)))
         reports = sum(piece.strip(".,:;!?") in REPORTING for piece in context)
         quotation = 1 - 1 / (1 + marks / 2 + reports)
-        direct += exact * (1 - quotation)
-        fuzzy += near * (1 - quotation)
-        quoted += (exact + near) * quotation
-    return math.log1p(direct), math.log1p(fuzzy), math.log1p(quoted)
-
+        direct += weight * (1 - quotation)
+        quoted += weight * quotation
+    return math.log1p(direct), math.log1p(quoted)
 
-#: One object for all pieces without a match, which are nearly all of a table.
-NO_MATCH = (0.0, 0.0)
 
-
-def piece_table(entries: dict[str, float]) -> ChunkTable:
-    """Matches of white-space separated pieces, each looked up once per worker."""
-    lexicon = Lexicon(entries)
+def piece_table(entries: dict[str, float], ordinary: Iterable[str] = ()) -> ChunkTable:
+    """Weights of white-space separated pieces, each looked up once per worker."""
+    lexicon = Lexicon(entries, ordinary)
     letters = re.compile(r"[^\W_]+(?:[^\w\s]?[^\W_]+)*")
 
-    def look(piece: str) -> tuple[float, float]:
-        found = [match for match in map(lexicon.match, letters.findall(piece)) if any(match)]
-        return (max(x for x, _ in found), max(x for _, x in found)) if found else NO_MATCH
+    def look(piece: str) -> float:
+        return max((exact or NEAR_DISCOUNT * near for exact, near in map(lexicon.match, letters.findall(piece))), default=0.0)
 
     return ChunkTable(look)
 
 
 @lru_cache(maxsize=1)
-def _table_of(entries: tuple[tuple[str, float], ...]) -> ChunkTable:
-    return piece_table(dict(entries))
+def _table_of(entries: tuple[tuple[str, float], ...], ordinary: tuple[str, ...]) -> ChunkTable:
+    return piece_table(dict(entries), ordinary)
 
 
-def _worker_table(entries: dict[str, float]) -> ChunkTable:
+def _worker_table(entries: dict[str, float], ordinary: list[str]) -> ChunkTable:
     """The table of this worker for a lexicon, kept from task to task."""
-    return _table_of(tuple(entries.items()))
+    return _table_of(tuple(entries.items()), tuple(ordinary))
 
 
-def learned_entries(training: DataFrame) -> dict[str, float]:
-    """Words and beginnings of words that mark toxic documents, with the logarithm of their odds.
+def learned_entries(training: DataFrame) -> tuple[dict[str, float], list[str]]:
+    """Words and beginnings of words that mark toxic documents, with the logarithm of their odds,
+    and the words within one edit of them that clean documents use.
 
     ``training`` has columns ``text`` and ``toxic``.
     """
@@ -187,12 +194,14 @@ def learned_entries(training: DataFrame) -> dict[str, float]:
              for n in STEM_LENGTHS]
     size = training.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not size.toxic or size.toxic == size.n:
-        return {}
+        return {}, []
     counted = (
         training.select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("entry"))
         .groupBy("entry")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+        .where(F.col("n") >= min(MIN_DOCUMENTS, ORDINARY_DOCUMENTS))
+        .checkpoint()
     )
     share = size.toxic / size.n
     odds = F.log((F.col("bad") + 0.5) / (F.col("n") - F.col("bad") + 0.5)) - math.log(share / (1 - share))
@@ -204,7 +213,17 @@ def learned_entries(training: DataFrame) -> dict[str, float]:
         .orderBy(F.desc("weight"), F.char_length("entry"), "entry")
         .limit(LEXICON_ENTRIES)
     )
-    return {row.entry: row.weight for row in found.collect()}
+    entries = {row.entry: row.weight for row in found.collect()}
+
+    @F.pandas_udf("boolean")
+    def near(words: pd.Series) -> pd.Series:
+        lexicon = Lexicon(entries)
+        return words.map(lambda word: lexicon.match(word)[1] > 0).astype(bool)
+
+    used = counted.where(
+        (F.col("n") - F.col("bad") >= ORDINARY_DOCUMENTS) & (F.col("bad") < MIN_PURITY * F.col("n")) & ~F.endswith("entry", F.lit("*"))
+    )
+    return entries, sorted(row.entry for row in used.where(near("entry")).select("entry").collect())
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:
@@ -223,14 +242,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 def score_column(text: Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic."""
-    entries, (direct, fuzzy, quoted, constant) = model.entries, model.coefficients
+    entries, ordinary, (direct, quoted, constant) = model.entries, model.ordinary, model.coefficients
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = _worker_table(entries)
+        table = _worker_table(entries, ordinary)
         for texts in batches:
-            x = np.array([features(text, table) for text in texts]).reshape(-1, 3)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array([direct, fuzzy, quoted]) + constant, -30, 30))))
+            x = np.array([features(text, table) for text in texts]).reshape(-1, 2)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array([direct, quoted]) + constant, -30, 30))))
 
     return score(F.coalesce(text, F.lit("")))
 
@@ -250,18 +269,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     # At most ``rows`` rows of 16 bytes are broadcast, and as many texts written, so the corpus is read once.
     ensure_checkpoint_dir(documents.sparkSession)
     training = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").checkpoint()
-    entries = learned_entries(training.where("first"))
+    entries, ordinary = learned_entries(training.where("first"))
 
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
-        table = _worker_table(entries)
+        table = _worker_table(entries, ordinary)
         return pd.Series([list(features(text, table)) for text in texts])
 
     seen = training.where("not first").select(described("text").alias("x"), "toxic").toPandas()
     if seen.toxic.nunique() < 2:
-        return ToxicityModel(entries, [1.0, 0.0, 0.0, -2.0])
+        return ToxicityModel(entries, ordinary, [1.0, 0.0, -2.0])
     x, y = np.array(seen.x.tolist()), seen.toxic.to_numpy("float64")
-    return ToxicityModel(entries, fit_logistic(x, y).tolist())
+    return ToxicityModel(entries, ordinary, fit_logistic(x, y).tolist())
 
 
 def keep_civil(documents: DataFrame, model: ToxicityModel) -> DataFrame:

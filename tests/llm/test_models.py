@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import language_model as lm
 from starhouse.llm.subwords import tokenizer_path
-from starhouse.llm.toxicity import Lexicon, features, fit_toxicity, keep_civil, piece_table, score_column
+from starhouse.llm.toxicity import Lexicon, features, fit_toxicity, keep_civil, learned_entries, piece_table, score_column
 
 
 def edits(a: str, b: str) -> int:
@@ -42,12 +42,24 @@ def test_automaton_finds_exactly_the_words_within_one_edit():
 
 def test_quoted_terms_count_apart():
     match = piece_table({"grumble": 3.0})
-    direct, _, quoted = features("you are such a grumble today", match)
+    direct, quoted = features("you are such a grumble today", match)
     assert direct > 1 and quoted == 0
-    direct, _, quoted = features('he called it a "grumble" in writing', match)
+    direct, quoted = features('he called it a "grumble" in writing', match)
     assert quoted > direct > 0
 
 
+def test_misspelled_terms_count_like_correct_ones_unless_they_are_words_of_their_own():
+    match = piece_table({"grumble": 3.0}, ["crumble"])
+    correct, misspelled, ordinary = (features(f"you are such a {word} today", match)[0] for word in ("grumble", "grumb1e", "crumble"))
+    assert correct > misspelled > correct / 2 and ordinary == 0
+
+
+def test_ordinary_words_near_a_term_are_learned(spark):
+    rows = [("you grumble", 1)] * 20 + [("bread may crumble", 0)] * 80
+    entries, ordinary = learned_entries(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grumble" in entries and ordinary == ["crumble"]
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Made-up documents, a fifth of them with invented insults, and their labels."""
@@ -68,7 +80,7 @@ def test_toxicity_of_new_documents(insults, odd_documents, no_documents, spark):
     scored = documents.where("doc_id >= 400").select("doc_id", score_column(F.col("text"), model).alias("score")).collect()
     assert all((row.score >= 0.5) == (row.doc_id % 5 == 0) for row in scored)
     misspelled = spark.createDataFrame([("a grumbller and an 0afish blockhed to you",)], "text string")
-    assert misspelled.select(score_column(F.col("text"), model)).first()[0] > 0.02
+    assert misspelled.select(score_column(F.col("text"), model)).first()[0] >= 0.5
     kept = keep_civil(odd_documents, model)
     assert kept.columns == odd_documents.columns and kept.count() == odd_documents.count()
     assert keep_civil(no_documents, fit_toxicity(no_documents, labels)).count() == 0
