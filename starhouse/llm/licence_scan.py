@@ -1,8 +1,8 @@
 """Licences named in documents, found by ordered signature rules.
 
-A rule is a regular expression over a text's words, with the licence it proves and a
-keyword.  Most texts hold no word of ``TRIGGERS`` and are done after one look; in the
-others, only rules whose keyword occurs are tried.  Detections are intervals of words.
+A rule is a regular expression over a text's words, with the licence it proves.  Each has a
+keyword, the longest text that all its matches hold, and only rules whose keyword occurs are
+tried.  Detections are intervals of words.
 Where they overlap, an interval inside another one is dropped, and of equal intervals the
 rule that comes first stays, so "GNU Lesser General Public License" is not also the GPL.
 
@@ -12,6 +12,8 @@ All of it runs as Spark expressions on the row that holds the text.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,58 +23,60 @@ from starhouse.llm.quality_rules import let
 #: Phrases that are always reported, wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licence, keyword that its text must hold, and its names as a regular expression.
+#: Licence and its names, each a regular expression with groups that hold no others.
 LICENCES = (
-    ("0bsd", "bsd", "(?:bsd zero clause|zero clause bsd|0bsd)"),
-    ("afl-3.0", "academic", "academic free"),
-    ("agpl-3.0", "affero", "(?:gnu )?affero general public"),
-    ("apache-1.1", "apache", "apache (?:software )?(?:license )?(?:version )?1 1"),
-    ("apache-2.0", "apache", "apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
-    ("apsl-2.0", "apple", "apple public source"),
-    ("artistic-2.0", "artistic", "(?:perl )?artistic(?: 2 0)?"),
-    ("blueoak-1.0.0", "oak", "blue oak model"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
-    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("bsl-1.0", "boost", "boost software"),
-    ("busl-1.1", "business", "business source"),
-    ("cc0-1.0", "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "commons", "creative commons attribution(?: [1-4] 0)?(?: international)?"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] 0)?(?: international)?"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] 0)?(?: international)?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] 0)?(?: international)?"),
-    ("cddl-1.0", "cddl", "(?:common development and distribution |cddl)"),
-    ("cecill-2.1", "cecill", "cecill(?: 2 1)?"),
-    ("cpl-1.0", "common", "common public"),
-    ("ecl-2.0", "educational", "educational community"),
-    ("epl-2.0", "eclipse", "eclipse public"),
-    ("eupl-1.2", "european", "european union public"),
-    ("gfdl-1.3", "documentation", "(?:gnu )?free documentation"),
-    ("gpl-2.0", "gnu", "gnu (?:general public|gpl)(?: license)? (?:version |v)2(?: 0)?"),
-    ("gpl-3.0", "gnu", "gnu (?:general public|gpl)(?: license)? (?:version |v)3(?: 0)?"),
-    ("isc", "isc", "isc"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public"),
-    ("lgpl-2.0", "library", "(?:gnu )?library general public"),
-    ("lppl-1.3c", "latex", "latex project public"),
-    ("ms-pl", "microsoft", "microsoft public"),
-    ("ms-rl", "microsoft", "microsoft reciprocal"),
-    ("mit", "mit", "(?:mit|mit x11|expat)"),
-    ("mit-0", "attribution", "mit no attribution"),
-    ("mpl-1.1", "mozilla", "mozilla public(?: license)? (?:version |v)?1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public(?: license)?(?: (?:version |v)?2 0)?"),
-    ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
-    ("odbl-1.0", "odbl", "(?:open database|odbl)"),
-    ("ofl-1.1", "font", "(?:sil )?open font"),
-    ("openssl", "openssl", "openssl"),
-    ("osl-3.0", "open", "open software"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("psf-2.0", "python", "python software foundation"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("upl-1.0", "universal", "universal permissive"),
-    ("w3c", "w3c", "w3c(?: software)?(?: notice and)?"),
-    ("wtfpl", "want", "do what the fuck you want to public"),
-    ("zlib", "zlib", "(?:zlib|zlib libpng)"),
-    ("zpl-2.1", "zope", "zope public"),
+    ("0bsd", "bsd zero clause", "zero clause bsd", "0bsd"),
+    ("afl-3.0", "academic free"),
+    ("agpl-3.0", "(?:gnu )?affero general public", "(?:gnu )?agpl ?(?:version |v)?3(?: 0)?"),
+    ("apache-1.1", "apache (?:software )?(?:licen[cs]e )?(?:version |v)?1 1"),
+    ("apache-2.0", "apache (?:software )?(?:licen[cs]e )?(?:version |v)?2(?: 0)?"),
+    ("apsl-2.0", "apple public source"),
+    ("artistic-2.0", "(?:perl )?artistic(?: 2 0)?"),
+    ("blueoak-1.0.0", "blue oak model"),
+    ("bsd-2-clause", "simplified bsd", "freebsd", "bsd 2 clause", "2 clause bsd"),
+    ("bsd-3-clause", "new bsd", "modified bsd", "revised bsd", "bsd 3 clause", "3 clause bsd"),
+    ("bsd-4-clause", "original bsd", "bsd 4 clause", "4 clause bsd"),
+    ("bsl-1.0", "boost software"),
+    ("busl-1.1", "business source"),
+    ("cc0-1.0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by", "creative commons attribution(?: [1-4] 0)?(?: international)?"),
+    ("cc-by-nc", "creative commons attribution non ?commercial(?: [1-4] 0)?(?: international)?"),
+    ("cc-by-nd", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] 0)?(?: international)?"),
+    ("cc-by-sa", "creative commons attribution share ?alike(?: [1-4] 0)?(?: international)?"),
+    ("cddl-1.0", "common development and distribution", "cddl"),
+    ("cecill-2.1", "cecill(?: 2 1)?"),
+    ("cpl-1.0", "common public"),
+    ("ecl-2.0", "educational community"),
+    ("epl-2.0", "eclipse public"),
+    ("eupl-1.2", "european union public"),
+    ("gfdl-1.3", "(?:gnu )?free documentation"),
+    ("gpl-2.0", "(?:gnu )?general public(?: licen[cs]e)? (?:version |v)?2(?: 0)?", "(?:gnu )?gpl(?: licen[cs]e)? ?(?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "(?:gnu )?general public(?: licen[cs]e)? (?:version |v)?3(?: 0)?", "(?:gnu )?gpl(?: licen[cs]e)? ?(?:version |v)?3(?: 0)?"),
+    ("isc", "isc"),
+    ("lgpl-2.1", "(?:gnu )?lesser general public(?: licen[cs]e)? (?:version |v)?2 1", "(?:gnu )?lgpl(?: licen[cs]e)? ?(?:version |v)?2 1"),
+    ("lgpl-3.0", "(?:gnu )?lesser general public(?: licen[cs]e)? (?:version |v)?3(?: 0)?", "(?:gnu )?lgpl(?: licen[cs]e)? ?(?:version |v)?3(?: 0)?"),
+    ("lgpl", "(?:gnu )?lesser general public", "(?:gnu )?lgpl"),
+    ("lgpl-2.0", "(?:gnu )?library general public"),
+    ("lppl-1.3c", "latex project public"),
+    ("ms-pl", "microsoft public"),
+    ("ms-rl", "microsoft reciprocal"),
+    ("mit", "mit", "mit x11", "expat"),
+    ("mit-0", "mit no attribution"),
+    ("mpl-1.1", "mozilla public(?: licen[cs]e)? (?:version |v)?1 1"),
+    ("mpl-2.0", "mozilla public(?: licen[cs]e)?(?: 2 0| v2 0| version 2 0)?"),
+    ("ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
+    ("odbl-1.0", "open database", "odbl"),
+    ("ofl-1.1", "(?:sil )?open font"),
+    ("openssl", "openssl"),
+    ("osl-3.0", "open software"),
+    ("postgresql", "postgresql"),
+    ("psf-2.0", "python software foundation"),
+    ("unlicense", "(?:the )?unlicense"),
+    ("upl-1.0", "universal permissive"),
+    ("w3c", "w3c(?: software)?(?: notice and)?"),
+    ("wtfpl", "do what the fuck you want to public", "wtfpl"),
+    ("zlib", "zlib(?: libpng)?"),
+    ("zpl-2.1", "zope public"),
 )
 
 #: How texts refer to a licence ("{}" is its name) and how far each form is proof.
@@ -85,32 +89,39 @@ FORMS = (
 
 #: Sentences of licence texts themselves.
 CLAUSES = (
-    ("mit", "granted", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "purpose", "permission to use copy modify and or distribute this software for any purpose", 1.0),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1.0),
-    ("apache-2.0", "compliance", "you may not use this file except in compliance with the license", 1.0),
-    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu", 1.0),
-    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain", 1.0),
-    ("zlib", "warranty", "provided as is without any express or implied warranty in no event will the authors", 0.9),
-    ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.8),
-    ("proprietary", "reserved", "all rights reserved", 0.4),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", 1.0),
+    ("bsd", "redistribution and use in source and binary forms with or without modification", 1.0),
+    ("apache-2.0", "you may not use this file except in compliance with the license", 1.0),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu", 1.0),
+    ("unlicense", "free and unencumbered software released into the public domain", 1.0),
+    ("zlib", "provided as is without any express or implied warranty in no event will the authors", 0.9),
+    ("public-domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.8),
+    ("proprietary", "all rights reserved", 0.4),
 )
 
-#: A text without any of these needs no rule.
-TRIGGERS = ("licen", "spdx", "granted", "public domain", "rights reserved", "redistribution", "permission to use")
-
 #: What separates words, once A-Z are lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def keyword_of(pattern: str) -> str:
+    """The longest text that every match of a pattern holds, with the spaces around it."""
+    fixed = re.sub(r"\(\?:[^()]*\)\??|\[[^]]*\]\??|.\?", "\n", f" {pattern} ")
+    return max(fixed.split("\n"), key=len)
+
+
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: licence, keyword, pattern, proof."""
+    clauses = [(name, keyword_of(clause), clause, proof) for name, clause, proof in CLAUSES]
     identifiers = [
-        (name, "spdx", f"spdx licen[cs]e identifier {re.sub('[^a-z0-9]+', ' ', name)}(?: only| or later)?", 1.0)
-        for name, _, _ in LICENCES
+        (name, "spdx licen", f"spdx licen[cs]e identifier {re.sub('[^a-z0-9]+', ' ', name)}(?: only| or later)?", 1.0)
+        for name, *_ in LICENCES
     ]
-    named = [(name, keyword, form.format(names), proof) for form, proof in FORMS for name, keyword, names in LICENCES]
-    return [*CLAUSES, *identifiers, *named]
+    names = [(licence, name) for licence, *names in LICENCES for name in names]
+    named = [(licence, keyword_of(name), form.format(name), proof) for form, proof in FORMS for licence, name in names]
+    # An abbreviation with a version, such as GPLv3, means nothing else and needs no form.
+    alone = [(licence, keyword_of(name), name, 0.6) for licence, name in names if re.search("gpl.*[0-9]", name)]
+    return [*clauses, *identifiers, *named, *alone]
 
 
 def marked(spaced: Column, pattern: Column) -> Column:
@@ -160,9 +171,7 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     words = F.array_remove(F.split(text, SEPARATORS), "")
-    triggered = F.lit(False)
-    for trigger in TRIGGERS:
-        triggered = triggered | F.contains(F.col("spaced"), F.lit(trigger))
+    phrased = reduce(or_, (F.contains(F.col("spaced"), F.lit(phrase)) for phrase in PHRASES))
     empty = F.array().cast("array<string>")
 
     def places(spaced: Column) -> Column:
@@ -177,8 +186,8 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
         .select("id", F.size("words").cast("long").alias("n_words"),
                 F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("spaced"))
         .select("id", "n_words",
-                F.when(triggered, places(F.col("spaced"))).alias("places"),
-                F.when(triggered, detections(F.col("spaced"))).alias("found"))
+                F.when(phrased, places(F.col("spaced"))).alias("places"),
+                detections(F.col("spaced")).alias("found"))
     )
     base = F.coalesce(F.array_distinct(F.transform(
         "places", lambda place: F.element_at(label, F.regexp_replace(F.get(place.word, F.lit(0)), "\x01", ""))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from made_up_texts import prose
 
-from starhouse.llm.licence_scan import PHRASES, scan_licences
+from starhouse.llm.licence_scan import PHRASES, scan_licences, signature_rules
 from starhouse.llm.page_text import extract_main_text, main_text
 from starhouse.llm.quality_rules import keep_good, score_quality
 from starhouse.llm.subwords import load_tokenizer, tokenizer_path
@@ -77,6 +79,40 @@ def test_licence_phrases_and_rules(spark, odd_documents, no_documents):
     assert scan_licences(odd_documents).count() == odd_documents.count() and scan_licences(no_documents).count() == 0
 
 
+def wording(pattern: str, choose) -> str:
+    """A text that a rule's pattern matches; ``choose`` picks one of the choices at each place."""
+    while part := re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\]|(.)\?", pattern):
+        group, optional, letters, letter = part.groups()
+        if letters:
+            choices = "1234" if letters == "1-4" else letters
+        else:
+            choices = [*(group.split("|") if group else [letter]), *([""] if optional or letter else [])]
+        pattern = pattern[: part.start()] + choose(choices) + pattern[part.end() :]
+    return pattern
+
+
+def test_every_licence_rule_finds_a_text_of_its_own_words(spark):
+    texts, draw = [], random.Random(5)
+    for licence, keyword, pattern, _ in signature_rules():
+        found = [wording(pattern, choose) for choose in (itemgetter(0), itemgetter(-1), *[draw.choice] * 20)]
+        assert all(re.fullmatch(pattern, text) and keyword in f" {text} " for text in found)
+        texts += [(licence, text) for text in found[:2]]
+    table = spark.createDataFrame([(f"{i} {licence}", text) for i, (licence, text) in enumerate(texts)], "doc_id string, text string")
+    missed = [(row.doc_id, texts[int(row.doc_id.split()[0])][1], row.labels) for row in scan_licences(table).collect()
+              if row.doc_id.split()[1] not in row.labels.split(",")]
+    assert not missed
+
+
+def test_licences_in_prose(spark):
+    expected = {
+        "This library is distributed under Apache 2.0": "apache-2.0", "governed by the Open Database License": "odbl-1.0",
+        "Expat license": "mit", "Common Development and Distribution License": "cddl-1.0", "The tool is GPLv3.": "gpl-3.0",
+        "It is GPL v3 software": "gpl-3.0", "parts are LGPL-2.1": "lgpl-2.1", "permits no limit": "",
+    }
+    rows = scan_licences(spark.createDataFrame([(text, text) for text in expected], "doc_id string, text string")).collect()
+    assert {row.doc_id: row.labels for row in rows} == expected
+
+
 #: A page made up for the test.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
 <div class="cookie-notice">We use cookies</div><script>var a = "</p><p>no";</script>
