@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on.  The session time zone is pinned because the
 #: clean layer turns timestamps into dates; adaptive execution re-plans joins
@@ -58,3 +58,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/starhouse-{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    Later plans start from the files: their lineage is short, and Spark knows the real size.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
