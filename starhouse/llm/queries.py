@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.decontamination import find_passages
 from starhouse.llm.language_model import score_texts
 from starhouse.llm.licence_scan import scan_licences
 from starhouse.llm.mixing import mix
@@ -19,6 +20,9 @@ from starhouse.llm.subwords import tokenizer_path
 from starhouse.llm.text_fingerprints import fingerprint_edits
 from starhouse.llm.token_counts import count_tokens
 from starhouse.llm.toxicity import fit_toxicity, score_column
+from starhouse.llm.vector_clusters import cluster_vectors
+from starhouse.llm.vector_codes import encode_vectors
+from starhouse.session import saved
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -103,3 +107,35 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), held_out(7, 2),
         tokenizer_path("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.tiktoken"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of which, to keep tests out of training."""
+    found = find_passages(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    return found.select(
+        "document.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector with its distance, and how tight the clusters are."""
+    vectors, clusters = cluster_vectors(read(spark, folder, "embeddings"))
+    total = clusters.agg(F.sum("inertia")).first()[0]
+    digests = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return vectors.join(F.broadcast(digests), "cluster").select(
+        "vector.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every embedding vector, with what it loses, alone and summed over equal labels."""
+    vectors, books = encode_vectors(read(spark, folder, "embeddings"))
+    sums = saved(vectors.groupBy(F.col("vector.label").alias("same")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    return vectors.join(sums, F.col("vector.label").eqNullSafe(F.col("same"))).select(
+        "vector.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256")
+    )
