@@ -75,7 +75,6 @@ def main(argv: list[str] | None = None) -> None:
             from starhouse.sources.catalog import LayeredCatalog
 
             source = LayeredCatalog(spark, args.root)
-            source.attach()
         df = find_plan(args.name)(spark, source, **({"as_of": args.as_of} if args.as_of else {}))
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)

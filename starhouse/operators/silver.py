@@ -56,15 +56,16 @@ def silver_customers(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     )
 
 
-def silver_products(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def silver_products(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS, ties: tuple[str, ...] = ()) -> DataFrame:
     """Split category and product number, default bad costs, decode lines, derive validity.
 
     A version's end is the start date of the next version of the same raw key,
     ordered by start then id; the ranges are half-open and the last is open.
     The next version is found by ``next_in_group``, which splits a key with
-    very many versions across tasks.
+    very many versions across tasks.  ``ties`` names raw columns that order versions
+    with equal start and id.
     """
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    order = [F.col(name).asc_nulls_first() for name in ("prd_start_dt", "prd_id", *ties)]
     versions = next_in_group(raw, "prd_key", order, "prd_start_dt", "_next_start")
     return versions.select(
         "prd_id",
@@ -102,29 +103,35 @@ def silver_sales(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
 
 
 def silver_demographics(
-    raw: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, load_ts: _dt.datetime = DEFAULT_LOAD_TS
+    raw: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, load_ts: _dt.datetime = DEFAULT_LOAD_TS, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Strip the ``NAS`` id prefix, drop future birth dates, normalise gender."""
+    """Strip the ``NAS`` id prefix, drop future birth dates, normalise gender.
+
+    Here and below, ``carry`` names extra input columns passed through unchanged at the end.
+    """
     return raw.select(
         cl.strip_prefix("cid", "NAS").alias("cid"),
         cl.not_after("bdate", as_of).alias("bdate"),
         cl.decode_trimmed("gen", cl.ERP_GENDER_LABELS).alias("gen"),
         _stamp(load_ts),
+        *carry,
     )
 
 
-def silver_locations(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def silver_locations(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove id separators and map country spellings."""
     return raw.select(
         cl.strip_separators("cid").alias("cid"),
         cl.normalize_country("cntry").alias("cntry"),
         _stamp(load_ts),
+        *carry,
     )
 
 
-def silver_categories(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def silver_categories(raw: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Trim every column of the category lookup."""
     return raw.select(
         *[F.trim(c).alias(c) for c in ("id", "cat", "subcat", "maintenance")],
         _stamp(load_ts),
+        *carry,
     )

@@ -63,6 +63,14 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return dense_surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
 
 
+def product_versions(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """All product versions, current or not, with category attributes."""
+    pc = categories.select(
+        match_key("id").alias("_k"), F.col("cat").alias("category"), F.col("subcat").alias("sub_category"), "maintenance"
+    ).where(F.col("_k").isNotNull())
+    return products.drop("dwh_create_date").withColumn("_k", match_key("prd_cat")).join(pc, "_k", "left").drop("_k")
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes (before numbering)."""
     pn = products.where(F.col("prd_end_dt").isNull()).withColumn("_k", match_key("prd_cat"))

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starhouse.functions.core import ntz_literal
 from starhouse.operators import sales_feed as sf
 from starhouse.operators import silver as sv
+from starhouse.operators.deliveries import latest_deliveries_only
+from starhouse.plans.loads import new_run_id, reset_feeds
 from starhouse.plans.model import Warehouse
-from starhouse.session import ensure_checkpoint_dir
-from starhouse.sources.catalog import LayeredCatalog, feed_root, read_if_written
+from starhouse.session import saved
+from starhouse.sources.catalog import DELIVERY_COLUMNS, LayeredCatalog, Names, State, Stored, feed_root, read_if_written
 from starhouse.sources.feed import FEED_KEYS, classify_lines, per_file_counts, quarantined_lines, typed_rows
 from starhouse.sources.raw import read_sales_feed
 from starhouse.sources.schemas import CRM_SALES_FEED, RAW_TABLES
@@ -25,40 +27,58 @@ class TooManyInvalidLines(RuntimeError):
 
 
 INGESTED_SCHEMA = StructType([*RAW_TABLES["crm_sales_details"], *(CRM_SALES_FEED[name] for name in FEED_KEYS)])
+
+#: What identifies a landed sales file.
+SALES_FILE_KEYS = ["file_name", "landed_at"]
 FILE_COUNTS_SCHEMA = "file_name string, landed_at timestamp_ntz, valid_lines bigint, invalid_lines bigint, batch_id string"
 
 
-def ingest_feed(spark: SparkSession, feed: DataFrame, output_root: str, max_errors: int | None = None) -> DataFrame:
-    """Parse landed lines into typed raw sales rows, setting malformed lines aside.
-
-    Valid rows are appended to ``<root>/crm_sales_details``, invalid lines (with file, line
-    number, text and reason) to ``<root>/quarantine`` and, last, per-file valid and invalid
-    counts to ``<root>/file_counts``.  Files counted there are not ingested again, and rows of
-    a batch without counts, which was stopped, are not read; so a repeated call changes
-    nothing.  Raises ``TooManyInvalidLines``, after the quarantine is written, when new invalid
-    lines exceed ``max_errors`` (unset: no limit).  Returns all rows ingested so far.
+def ingest_batch(spark: SparkSession, feed: DataFrame, root: str, keys: list[str], counts_schema: str,
+                 classify: Callable[[DataFrame], DataFrame], tables: dict[str, Callable[[DataFrame], DataFrame]],
+                 max_errors: int | None = None) -> None:
+    """Parse the files of a feed that were not ingested before, setting malformed lines aside.
+
+    Every batch writes folders of its own below ``<root>``: the typed rows of each of ``tables``, the invalid
+    lines (``quarantine``) and, last, the valid and invalid lines per file (``file_counts``).  A batch
+    without counts was stopped and is not read.
     """
-    root = output_root.rstrip("/")
-    batch = uuid.uuid4().hex
-    ensure_checkpoint_dir(spark)
-    known = read_if_written(spark, f"{root}/file_counts", FILE_COUNTS_SCHEMA).select("file_name", "landed_at").distinct()
-    staged = classify_lines(feed.join(known, ["file_name", "landed_at"], "left_anti").select(*feed.columns)).checkpoint()
-    counts = per_file_counts(staged).withColumn("batch_id", F.lit(batch)).checkpoint()
+    batch = f"batch_id={uuid.uuid4().hex}"
+    known = read_if_written(spark, f"{root}/file_counts", counts_schema).select(*keys).distinct()
+    staged = saved(classify(feed.join(known, keys, "left_anti").select(*feed.columns)), "landed-lines")
+    counts = saved(per_file_counts(staged, keys), "file-counts")
     files, bad = counts.agg(F.count("*"), F.coalesce(F.sum("invalid_lines"), F.lit(0))).first()
     if files:
-        quarantined_lines(staged).write.parquet(f"{root}/quarantine/batch_id={batch}")
+        quarantined_lines(staged, keys).write.parquet(f"{root}/quarantine/{batch}")
         if max_errors is not None and bad > max_errors:
             raise TooManyInvalidLines(f"{bad} invalid lines, more than {max_errors}; see {root}/quarantine")
-        typed_rows(staged).write.parquet(f"{root}/crm_sales_details/batch_id={batch}")
-        counts.write.mode("append").parquet(f"{root}/file_counts")
-    return ingested(spark, root, "crm_sales_details", INGESTED_SCHEMA)
+        for name, typed in tables.items():
+            typed(staged).write.parquet(f"{root}/{name}/{batch}")
+        counts.write.parquet(f"{root}/file_counts/{batch}")
+
+
+def first_batches(spark: SparkSession, root: str, keys: list[str], counts_schema: str) -> DataFrame:
+    """Each ingested file with the batch that counts for it, should two jobs have read it at the same time."""
+    counts = read_if_written(spark, f"{root}/file_counts", counts_schema)
+    return counts.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
 
 
-def ingested(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+def ingested(spark: SparkSession, root: str, name: str, schema: StructType, batches: DataFrame) -> DataFrame:
     """Rows of the batches that were ingested completely."""
-    done = read_if_written(spark, f"{root}/file_counts", FILE_COUNTS_SCHEMA).select("batch_id").distinct()
     rows = read_if_written(spark, f"{root}/{name}", StructType([*schema, StructField("batch_id", StringType())]))
-    return rows.join(done, "batch_id", "left_semi").drop("batch_id")
+    return rows.join(batches, ["file_name", "landed_at", "batch_id"], "left_semi").select(*schema.names)
+
+
+def ingest_feed(spark: SparkSession, feed: DataFrame, output_root: str, max_errors: int | None = None) -> DataFrame:
+    """Parse landed lines into typed raw sales rows, setting malformed lines aside (see ``ingest_batch``).
+
+    Files ingested before are skipped, so a repeated call changes nothing.  Raises ``TooManyInvalidLines``,
+    after the quarantine is written, when new invalid lines exceed ``max_errors`` (unset: no
+    limit).  Returns all rows ingested so far.
+    """
+    root = output_root.rstrip("/")
+    ingest_batch(spark, feed, root, SALES_FILE_KEYS, FILE_COUNTS_SCHEMA, classify_lines, {"crm_sales_details": typed_rows}, max_errors)
+    batches = first_batches(spark, root, SALES_FILE_KEYS, FILE_COUNTS_SCHEMA)
+    return ingested(spark, root, "crm_sales_details", INGESTED_SCHEMA, batches)
 
 
 def ingest_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,15 +93,14 @@ def merged_sales(w: Warehouse, load_ts: _dt.datetime) -> DataFrame:
 
 
 def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load clean sales into the default catalog and merge the landed feed into them.
+    """Load clean sales and merge the landed feed of the same folder into them.
 
     The latest delivery of an order replaces its earlier lines.
     """
-    from starhouse.plans.loads import new_run_id
-
-    w, catalog, run_id = Warehouse(spark, source_dir), LayeredCatalog.default(spark), new_run_id()
-    catalog.ensure_layers()
-    catalog.publish(lambda: w.silver_sales, "silver", "crm_sales_details", run_id)
+    w, run_id = Warehouse(spark, source_dir), new_run_id()
+    catalog = LayeredCatalog.of_source(spark, source_dir, "sales_feed")
+    loaded = catalog.write(lambda: w.silver_sales, "silver", "crm_sales_details", run_id)
+    catalog.commit(reset_feeds(catalog.state()) | {SALES: loaded}, run_id)
     return apply_sales_feed(spark, catalog, w.sales_feed(), w.load_ts, run_id)
 
 
@@ -97,58 +116,73 @@ def late_sales_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return sf.late_arrivals(parsed, 7)
 
 
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp_ntz, line string, reason string"
+QUARANTINE_SCHEMA = StructType([CRM_SALES_FEED[name] for name in ("file_name", "landed_at", "line_no", "line")]).add("reason", "string")
+SALES_FILES_SCHEMA = StructType([CRM_SALES_FEED[name] for name in SALES_FILE_KEYS])
+SALES, SALES_FILES, SALES_QUARANTINE = (("silver", name) for name in ("crm_sales_details", "_sales_files", "_sales_quarantine"))
+
+#: Sales lines that a bucket should hold when the first feed is merged.
+BUCKET_LINES = 250_000
+
+
+def bucket_of(order: Column, number: int) -> Column:
+    """Which of ``number`` buckets an order's lines are stored in; lines without an order have one of their own."""
+    hashed = F.pmod(F.xxhash64(order), F.lit(number)).cast("string")
+    return F.concat(F.when(order.isNotNull(), hashed).otherwise("none"), F.lit(f"-{number}"))
+
+
+def merged_sales_versions(catalog: LayeredCatalog, state: State, feed: DataFrame, load_ts: _dt.datetime, run_id: str) -> dict[Names, Stored]:
+    """New versions of the clean sales with the feed merged in, and of the lists of merged files and invalid lines.
+
+    The table is stored in buckets by order number, written when the first feed arrives.  Later feeds
+    write anew only the buckets that hold an order delivered again; the lines of new orders are added
+    in folders of their own.  Files merged before are skipped; without new ones the result is empty.
+    """
+    spark = catalog.spark
+    files = state.rows_of(*SALES_FILES, SALES_FILES_SCHEMA)
+    classified = saved(classify_lines(feed.join(files, SALES_FILE_KEYS, "left_anti").select(*feed.columns)), "landed-lines")
+    new_files = classified.select(*SALES_FILE_KEYS).distinct()
+    if new_files.isEmpty():
+        return {}
+    fresh = saved(sf.clean_feed_rows(typed_rows(classified), load_ts), "fresh-sales")
+    stored = state.objects[SALES]
+    read = lambda paths: spark.read.schema(StructType([*stored.schema, *DELIVERY_COLUMNS])).parquet(*paths)
+    bucket = {path: path.rsplit("/bucket=", 1)[-1] for path in stored.paths if "/bucket=" in path}
+    if bucket:
+        number = int(next(iter(bucket.values())).rsplit("-", 1)[-1])
+        own = fresh.where("sls_ord_num IS NOT NULL").select("sls_ord_num", bucket_of(F.col("sls_ord_num"), number).alias("bucket")).distinct()
+        reached = {row.bucket for row in own.select("bucket").distinct().collect()}
+        nearby = [path for path in stored.paths if bucket[path] in reached]
+        again = read(nearby).join(own, "sls_ord_num", "left_semi") if nearby else None
+        restated = {row.bucket for row in again.select(bucket_of(F.col("sls_ord_num"), number).alias("bucket")).distinct().collect()} if nearby else set()
+        replaced = [path for path in stored.paths if bucket[path] in restated]
+    else:
+        number, replaced = max(8, min(4096, stored.rows // BUCKET_LINES)), list(stored.paths)
+    before = read(replaced) if replaced else None
+    lines = fresh.select(*sf.SILVER_SALES_COLUMNS, *SALES_FILE_KEYS)
+    merged = latest_deliveries_only(lines if before is None else before.select(*lines.columns).union(lines), F.col("sls_ord_num"))
+    # Adaptive execution gives each task about as much to write, also where one bucket holds most lines.
+    in_buckets = lambda df: df.withColumn("bucket", bucket_of(F.col("sls_ord_num"), number)).hint("rebalance", "bucket")
+    written = catalog.write(merged, *SALES, run_id, in_buckets)
+    kept = tuple(path for path in stored.paths if path not in replaced)
+    rows = stored.rows + written.rows - (0 if before is None else before.count())
+    return {
+        SALES: Stored("table", rows, kept + written.paths, written.columns),
+        SALES_FILES: catalog.append(state, new_files.select(*SALES_FILES_SCHEMA.names), *SALES_FILES, run_id),
+        SALES_QUARANTINE: catalog.append(state, quarantined_lines(classified).select(*QUARANTINE_SCHEMA.names), *SALES_QUARANTINE, run_id),
+    }
 
 
 def apply_sales_feed(spark: SparkSession, catalog: LayeredCatalog, feed: DataFrame,
                      load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS, run_id: str | None = None) -> DataFrame:
     """Merge a landed feed into ``silver.crm_sales_details`` of a catalog.
 
-    The merged table is a new version.  Its folder also records which files it contains
-    (``_files``), the delivery in effect for each order (``_orders``) and the invalid lines
-    (``_quarantine``); readers of the table do not see these.  One switch thus puts all of it
-    in effect or, after a failure, none.  Files already contained are skipped, so applying a
-    feed again changes nothing, and after a reload of the clean table it applies anew.
+    Lines, merged files and invalid lines take effect in one step or, after a failure, not at all.  Applying
+    a file again changes nothing; after a reload of the clean table the feed applies anew.
     """
-    from starhouse.plans.loads import new_run_id
-
     run_id = run_id or new_run_id()
-    base_path = catalog.location("silver", "crm_sales_details")
-    files = read_if_written(spark, f"{base_path}/_files", "landed_at timestamp_ntz, file_name string")
-    in_effect = read_if_written(
-        spark, f"{base_path}/_orders", "sls_ord_num string, landed_at timestamp_ntz, file_name string")
-    ensure_checkpoint_dir(spark)
-    classified = classify_lines(feed.join(files, ["landed_at", "file_name"], "left_anti").select(*feed.columns)).checkpoint()
-    new_files = classified.select("landed_at", "file_name").distinct().checkpoint()
-    if new_files.isEmpty():
-        return catalog.table("silver", "crm_sales_details")
-    fresh = sf.clean_feed_rows(typed_rows(classified), load_ts)
-    # An order's fresh delivery wins only if it is newer than the one in effect.
-    fresh_latest = fresh.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
-        F.max(sf.delivery()).alias("_new"))
-    current = in_effect.select("sls_ord_num", sf.delivery().alias("_cur"))
-    winners = fresh_latest.join(current, "sls_ord_num", "left").where(
-        F.col("_cur").isNull() | (F.col("_new") > F.col("_cur"))).select("sls_ord_num", "_new").checkpoint()
-    new_lines = fresh.join(winners, "sls_ord_num").where(sf.delivery() == F.col("_new")).drop("_new")
-    base = spark.read.parquet(base_path)
-    stamp = ntz_literal(load_ts).alias("dwh_create_date")
-    merged = (
-        base.join(winners.select("sls_ord_num"), "sls_ord_num", "left_anti").select(*sf.SALES_COLUMNS, stamp)
-        .unionByName(new_lines.select(*sf.SALES_COLUMNS, stamp))
-        .unionByName(fresh.where(F.col("sls_ord_num").isNull()).select(*sf.SALES_COLUMNS, stamp))
-    )
-    orders = in_effect.join(winners, "sls_ord_num", "left_anti").unionByName(
-        winners.select("sls_ord_num", "_new.landed_at", "_new.file_name"))
-    invalid = read_if_written(spark, f"{base_path}/_quarantine", QUARANTINE_SCHEMA).unionByName(quarantined_lines(classified))
-    table = catalog.write_version(merged, "silver", "crm_sales_details", run_id)
-    files.unionByName(new_files).write.parquet(f"{table.path}/_files")
-    orders.write.parquet(f"{table.path}/_orders")
-    invalid.write.parquet(f"{table.path}/_quarantine")
-    catalog.point("silver", "crm_sales_details", table.path)
-    catalog.record(run_id, "silver", "crm_sales_details", "table", table.path, table.row_count, table.seconds, "ok")
-    return catalog.table("silver", "crm_sales_details")
+    return catalog.update(lambda state: merged_sales_versions(catalog, state, feed, load_ts, run_id), run_id).table(*SALES)
 
 
 def quarantined_feed_lines(spark: SparkSession, catalog: LayeredCatalog) -> DataFrame:
     """Invalid lines of the files merged into the catalog's clean sales."""
-    return read_if_written(spark, f"{catalog.location('silver', 'crm_sales_details')}/_quarantine", QUARANTINE_SCHEMA)
+    return catalog.state().rows_of(*SALES_QUARANTINE, QUARANTINE_SCHEMA)

@@ -1,14 +1,16 @@
 """Warehouse load jobs: raw load, clean load, gold publish and the end-to-end refresh.
 
-Each job writes through ``LayeredCatalog``: a new folder per table, with an audit
-row each, then one switch of all its tables.  A job stops at the first failing
-table and raises; readers then keep the previous versions.
+Each job writes new versions of its tables through ``LayeredCatalog`` and then makes readers see
+all of them in one step.  A job stops at the first failing table and raises; readers then
+keep the previous versions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.operators import silver as sv
 from starhouse.operators import star
 from starhouse.plans.gold_views import REPORT_CUSTOMER_VIEW_SQL, REPORT_PRODUCTS_VIEW_SQL
-from starhouse.sources.catalog import LayeredCatalog
+from starhouse.sources.catalog import LayeredCatalog, Names, State, Stored
 from starhouse.sources.raw import ingest_csv, read_extract
 from starhouse.sources.schemas import RAW_TABLES
 
@@ -30,24 +32,29 @@ def new_run_id() -> str:
     return f"{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _result(spark: SparkSession, rows: list[tuple], schema: str = RESULT_SCHEMA) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def _written(catalog: LayeredCatalog, layer: str, tables: dict, run_id: str, skip_done: bool) -> dict[str, tuple[str, int]]:
-    """Write new versions of a layer's tables; (folder, rows) by name.
+def _written(catalog: LayeredCatalog, layer: str, tables: dict, run_id: str, skip_done: bool) -> dict[str, Stored]:
+    """Write new versions of a layer's tables, by name.
 
     With ``skip_done``, versions that this run already wrote are taken as they are.
     """
     done = catalog.completed(run_id) if skip_done else {}
-    found = {}
-    for name, build in tables.items():
-        if (layer, name) in done:
-            found[name] = done[layer, name][:2]
-        else:
-            result = catalog.write(build, layer, name, run_id)
-            found[name] = (result.path, result.row_count)
-    return found
+    return {name: done.get((layer, name)) or catalog.write(build, layer, name, run_id) for name, build in tables.items()}
+
+
+def _of_layer(layer: str, tables: dict[str, Stored]) -> dict[Names, Stored]:
+    return {(layer, name): stored for name, stored in tables.items()}
+
+
+def write_raw(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog, run_id: str,
+              source_format: str = "parquet", skip_done: bool = False, names: Collection[str] = RAW_TABLES) -> dict[str, Stored]:
+    """New versions of raw tables from the extracts, row for row."""
+    def build(name: str) -> DataFrame:
+        if source_format == "csv":
+            path = source_dir[name] if isinstance(source_dir, dict) else f"{source_dir.rstrip('/')}/{name}.csv"
+            return ingest_csv(spark, path, RAW_TABLES[name])
+        return read_extract(spark, source_dir, name)
+
+    return _written(catalog, "bronze", {name: partial(build, name) for name in names}, run_id, skip_done)
 
 
 def load_bronze(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
@@ -60,47 +67,48 @@ def load_bronze(spark: SparkSession, source_dir: str | dict[str, str], catalog:
     wrote are kept (used when resuming a run).
     """
     run_id = run_id or new_run_id()
-    catalog.ensure_layers()
-    catalog.recover()
+    written = write_raw(spark, source_dir, catalog, run_id, source_format, skip_done)
+    catalog.commit(_of_layer("bronze", written), run_id)
+    return spark.createDataFrame([("bronze", name, stored.rows, "ok") for name, stored in written.items()], RESULT_SCHEMA)
+
+
+def write_clean(spark: SparkSession, raw: dict[str, Stored], catalog: LayeredCatalog, as_of: _dt.date, load_ts: _dt.datetime,
+                run_id: str, skip_done: bool = False) -> dict[str, Stored]:
+    """New versions of the clean tables that belong to these versions of raw tables."""
+    tables = {name: spark.read.schema(stored.schema).parquet(*stored.paths) for name, stored in raw.items()}
+    clean = {
+        "crm_cust_info": lambda df: sv.silver_customers(df, load_ts),
+        "crm_prd_info": lambda df: sv.silver_products(df, load_ts),
+        "crm_sales_details": lambda df: sv.silver_sales(df, load_ts),
+        "erp_cust_az12": lambda df: sv.silver_demographics(df, as_of, load_ts),
+        "erp_loc_a101": lambda df: sv.silver_locations(df, load_ts),
+        "erp_px_cat_g1v2": lambda df: sv.silver_categories(df, load_ts),
+    }
+    return _written(catalog, "silver", {name: partial(clean[name], df) for name, df in tables.items()}, run_id, skip_done)
 
-    def build(name: str, schema) -> DataFrame:
-        if source_format == "csv":
-            path = source_dir[name] if isinstance(source_dir, dict) else f"{source_dir.rstrip('/')}/{name}.csv"
-            return ingest_csv(spark, path, schema)
-        return read_extract(spark, source_dir, name)
 
-    written = _written(catalog, "bronze", {n: partial(build, n, s) for n, s in RAW_TABLES.items()}, run_id, skip_done)
-    catalog.switch({("bronze", name): path for name, (path, _) in written.items()})
-    return _result(spark, [("bronze", name, count, "ok") for name, (_, count) in written.items()])
-
-
-def silver_tables(catalog: LayeredCatalog, as_of: _dt.date, load_ts: _dt.datetime) -> dict[str, DataFrame]:
-    """The six clean tables built from the current raw tables."""
-    raw = {name: catalog.table("bronze", name) for name in RAW_TABLES}
-    return {
-        "crm_cust_info": sv.silver_customers(raw["crm_cust_info"], load_ts),
-        "crm_prd_info": sv.silver_products(raw["crm_prd_info"], load_ts),
-        "crm_sales_details": sv.silver_sales(raw["crm_sales_details"], load_ts),
-        "erp_cust_az12": sv.silver_demographics(raw["erp_cust_az12"], as_of, load_ts),
-        "erp_loc_a101": sv.silver_locations(raw["erp_loc_a101"], load_ts),
-        "erp_px_cat_g1v2": sv.silver_categories(raw["erp_px_cat_g1v2"], load_ts),
-    }
+def reset_feeds(state: State) -> dict[Names, None]:
+    """Forget which landed files the clean tables hold, for when those are loaded anew."""
+    return {names: None for names in state.objects if names[0] == "silver" and names[1].startswith("_")}
 
 
 def load_silver(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
                 load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS, run_id: str | None = None) -> DataFrame:
-    """Refresh the six clean tables from the raw layer, all stamped with ``load_ts``, in one switch."""
+    """Refresh the six clean tables from the raw layer, all stamped with ``load_ts``, in one step."""
     run_id = run_id or new_run_id()
-    catalog.ensure_layers()
-    catalog.recover()
-    written = _written(catalog, "silver", silver_tables(catalog, as_of, load_ts), run_id, False)
-    catalog.switch({("silver", name): path for name, (path, _) in written.items()})
-    return _result(spark, [("silver", name, count, "ok") for name, (_, count) in written.items()])
+    state = catalog.state()
+    written = write_clean(spark, {name: state.objects["bronze", name] for name in RAW_TABLES}, catalog, as_of, load_ts, run_id)
+    catalog.commit(reset_feeds(state) | _of_layer("silver", written), run_id)
+    return spark.createDataFrame([("silver", name, stored.rows, "ok") for name, stored in written.items()], RESULT_SCHEMA)
+
 
+def write_gold(spark: SparkSession, catalog: LayeredCatalog, silver: dict[str, Stored], as_of: _dt.date, run_id: str,
+               skip_done: bool = False) -> dict[str, Stored]:
+    """New versions of the star tables and the two report views over these versions of the clean tables.
 
-def _write_star(spark: SparkSession, catalog: LayeredCatalog, clean: dict[str, DataFrame], run_id: str,
-                skip_done: bool = False) -> dict[str, tuple[str, int]]:
-    """New versions of the star tables; the fact reads the new dimensions, so its keys match them."""
+    The fact reads the new dimensions, so its keys match theirs, and the views name the new folders.
+    """
+    clean = {name: spark.read.schema(stored.schema).parquet(*stored.paths) for name, stored in silver.items()}
     dimensions = {
         "dim_customers": lambda: star.dim_customers(
             clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]),
@@ -109,62 +117,53 @@ def _write_star(spark: SparkSession, catalog: LayeredCatalog, clean: dict[str, D
     written = _written(catalog, "gold", dimensions, run_id, skip_done)
 
     def fact() -> DataFrame:
-        customers, products = (spark.read.parquet(written[name][0]) for name in ("dim_customers", "dim_product"))
+        customers, products = (spark.read.parquet(*written[name].paths) for name in ("dim_customers", "dim_product"))
         return star.fact_sales(clean["crm_sales_details"], products, customers)
 
-    return written | _written(catalog, "gold", {"fact_sales": fact}, run_id, skip_done)
-
-
-def _publish_views(catalog: LayeredCatalog, tables: dict[str, tuple[str, int]], as_of: _dt.date, run_id: str) -> list[tuple]:
-    """Create the report views over the folders of this run's star tables; (name, rows) of each."""
-    folders = {name: f"parquet.`{path}`" for name, (path, _) in tables.items()}
-    counts = []
+    written |= _written(catalog, "gold", {"fact_sales": fact}, run_id, skip_done)
+    folders = {name: f"parquet.`{stored.paths[0]}`" for name, stored in written.items()}
     for name, sql in GOLD_VIEWS.items():
-        catalog.spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql.format(as_of=as_of.isoformat(), **folders)}")
-        counts.append((name, catalog.spark.table(f"gold.{name}").count()))
-        catalog.record(run_id, "gold", name, "view", None, counts[-1][1], None, "ok")
-    return counts
+        started, query = time.monotonic(), sql.format(as_of=as_of.isoformat(), **folders)
+        written[name] = Stored("view", spark.sql(query).count(), query=query)
+        catalog.record(run_id, "gold", name, "view", None, written[name].rows, round(time.monotonic() - started, 3), "ok")
+    return written
 
 
 def publish_gold(spark: SparkSession, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
                  run_id: str | None = None) -> DataFrame:
     """Materialise the star from the clean tables and publish it with the two report views.
 
-    The three star tables are written first and switched together, so readers
-    find the fact and the dimensions of one run.  A failure leaves the previous
-    gold objects in place.
+    All five objects change in one step, so readers find the fact, the dimensions and the reports
+    of one run.  A failure leaves the previous gold objects in place.
     """
     run_id = run_id or new_run_id()
-    catalog.ensure_layers()
-    catalog.recover()
-    written = _write_star(spark, catalog, {name: catalog.table("silver", name) for name in RAW_TABLES}, run_id)
-    catalog.switch({("gold", name): path for name, (path, _) in written.items()})
-    views = _publish_views(catalog, written, as_of, run_id)
-    rows = [("gold", name, "table", written[name][1]) for name in GOLD_TABLES]
-    return _result(spark, rows + [("gold", name, "view", count) for name, count in views], GOLD_RESULT_SCHEMA)
+    state = catalog.state()
+    written = write_gold(spark, catalog, {name: state.objects["silver", name] for name in RAW_TABLES}, as_of, run_id)
+    catalog.commit(_of_layer("gold", written), run_id)
+    return spark.createDataFrame([("gold", name, stored.kind, stored.rows) for name, stored in written.items()], GOLD_RESULT_SCHEMA)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
-                      as_of: _dt.date = sv.DEFAULT_AS_OF, load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS,
-                      run_id: str | None = None, source_format: str = "parquet") -> DataFrame:
-    """Raw load, clean load and gold publish in order; restartable under the same ``run_id``.
+def refresh(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
+            as_of: _dt.date = sv.DEFAULT_AS_OF, load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS,
+            run_id: str | None = None, source_format: str = "parquet") -> State:
+    """Load everything, make readers see it in one step, and return what this run loaded.
 
     Starting again with the run id of a stopped or failed run keeps the versions that run
-    already wrote and writes only the rest.  Clean and gold tables are switched together,
-    after all of them are written, so readers never pair gold with another clean load.
+    already wrote and writes only the rest.
     """
     run_id = run_id or new_run_id()
-    bronze = load_bronze(spark, source_dir, catalog, run_id, source_format, skip_done=True).collect()
-    silver = _written(catalog, "silver", silver_tables(catalog, as_of, load_ts), run_id, True)
-    clean = {name: spark.read.parquet(path) for name, (path, _) in silver.items()}
-    gold = _write_star(spark, catalog, clean, run_id, skip_done=True)
-    catalog.switch({("silver", name): path for name, (path, _) in silver.items()}
-                   | {("gold", name): path for name, (path, _) in gold.items()})
-    views = _publish_views(catalog, gold, as_of, run_id)
-    rows = (
-        [("bronze", row.table_name, row.row_count) for row in bronze]
-        + [("silver", name, count) for name, (_, count) in silver.items()]
-        + [("gold", name, gold[name][1]) for name in GOLD_TABLES]
-        + [("gold", name, count) for name, count in views]
-    )
+    raw = write_raw(spark, source_dir, catalog, run_id, source_format, skip_done=True)
+    silver = write_clean(spark, raw, catalog, as_of, load_ts, run_id, skip_done=True)
+    gold = write_gold(spark, catalog, silver, as_of, run_id, skip_done=True)
+    loaded = _of_layer("bronze", raw) | _of_layer("silver", silver) | _of_layer("gold", gold)
+    state = catalog.commit(reset_feeds(catalog.state()) | loaded, run_id)
+    return State(spark, state.number, run_id, state.made_at, loaded)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str | dict[str, str], catalog: LayeredCatalog,
+                      as_of: _dt.date = sv.DEFAULT_AS_OF, load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS,
+                      run_id: str | None = None, source_format: str = "parquet") -> DataFrame:
+    """Raw load, clean load and gold publish in order, as one change; restartable under the same ``run_id``."""
+    state = refresh(spark, source_dir, catalog, as_of, load_ts, run_id, source_format)
+    rows = [(layer, name, stored.rows) for (layer, name), stored in state.objects.items()]
     return spark.createDataFrame(rows, "layer string, name string, row_count bigint")

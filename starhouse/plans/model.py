@@ -102,18 +102,18 @@ class Warehouse:
 
 
 class LoadedWarehouse(Warehouse):
-    """The tables that were loaded into a catalog, read as they are."""
+    """The tables that were loaded into a catalog, all in the state that it had when this was made."""
 
     def __init__(self, catalog: LayeredCatalog, as_of: _dt.date = sv.DEFAULT_AS_OF,
                  load_ts: _dt.datetime = sv.DEFAULT_LOAD_TS):
         super().__init__(catalog.spark, catalog.root, as_of, load_ts)
-        self.catalog = catalog
+        self.state = catalog.state()
 
     def raw(self, name: str) -> DataFrame:
-        return self.catalog.table("bronze", name)
+        return self.state.table("bronze", name)
 
     def silver(self, name: str) -> DataFrame:
-        return self.catalog.table("silver", name)
+        return self.state.table("silver", name)
 
     silver_customers = property(lambda self: self.silver("crm_cust_info"))
     silver_products = property(lambda self: self.silver("crm_prd_info"))
@@ -121,9 +121,9 @@ class LoadedWarehouse(Warehouse):
     silver_demographics = property(lambda self: self.silver("erp_cust_az12"))
     silver_locations = property(lambda self: self.silver("erp_loc_a101"))
     silver_categories = property(lambda self: self.silver("erp_px_cat_g1v2"))
-    dim_customers = customer_rows = property(lambda self: self.catalog.table("gold", "dim_customers"))
-    dim_product = product_rows = property(lambda self: self.catalog.table("gold", "dim_product"))
-    fact_sales = sales_lines = property(lambda self: self.catalog.table("gold", "fact_sales"))
+    dim_customers = customer_rows = property(lambda self: self.state.table("gold", "dim_customers"))
+    dim_product = product_rows = property(lambda self: self.state.table("gold", "dim_product"))
+    fact_sales = sales_lines = property(lambda self: self.state.table("gold", "fact_sales"))
 
 
 def open_warehouse(spark: SparkSession, source: str | LayeredCatalog,

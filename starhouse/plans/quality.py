@@ -152,8 +152,7 @@ def run_check_suite(spark: SparkSession, checks: list[tuple[str, DataFrame, str
         rows = summary.collect()
         spark.createDataFrame(rows, summary.schema).select(
             F.lit(suite).alias("suite"), "check_name", "failures", "passed", stamp.alias("loaded_at"),
-            F.lit(run_id).alias("run_id"),
-        ).coalesce(1).write.mode("append").parquet(f"{root}/check_history")
+        ).coalesce(1).write.parquet(f"{root}/check_history/run_id={run_id}")
         failing = {r.check_name for r in rows if not r.passed}
         for name, df, _ in checks:
             if name in failing:

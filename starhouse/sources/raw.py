@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starhouse.sources.schemas import CRM_SALES_FEED, RAW_TABLES
+from starhouse.sources.schemas import CRM_SALES_FEED, MASTER_DATA_FEED, RAW_TABLES
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -28,6 +28,11 @@ def read_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(CRM_SALES_FEED).parquet(extract_path(source_dir, "crm_sales_feed"))
 
 
+def read_master_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the landed change lines of the customer, product and ERP extracts."""
+    return spark.read.schema(MASTER_DATA_FEED).parquet(extract_path(source_dir, "master_data_feed"))
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: StructType, corrupt_column: str | None = None) -> DataFrame:
     """Typed CSV load: skip the header, split on commas with no quoting, bind by position.
 

@@ -42,6 +42,9 @@ CRM_SALES_FEED = _schema(
     ("file_name", "string"), ("landed_at", "timestamp_ntz"), ("line_no", "bigint"), ("line", "string"),
 )
 
+#: Landed change files of the other extracts, one row per text line.
+MASTER_DATA_FEED = StructType([StructField("source_table", StringType(), True), *CRM_SALES_FEED])
+
 #: The six raw tables in load order, by name.
 RAW_TABLES: dict[str, StructType] = {
     "crm_cust_info": CRM_CUST_INFO,

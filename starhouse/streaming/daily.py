@@ -151,8 +151,8 @@ class DailySalesTable:
         ).where(F.col("sales_lines") > 0)
         path = f"{self.root}/versions/batch={batch_id}-{uuid.uuid4().hex}"
         merged.coalesce(1).write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").coalesce(1).write.mode(
-            "append").parquet(self.commits_path)
+        self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").coalesce(1).write.parquet(
+            f"{self.commits_path}/commit={uuid.uuid4().hex}")
 
     def result(self) -> DataFrame:
         """One row per order date: total sales, sales lines and distinct orders."""

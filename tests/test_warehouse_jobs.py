@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.operators import reports as rp
 from starhouse.plans import loads
 from starhouse.plans.model import Warehouse
-from starhouse.sources.catalog import LayeredCatalog, column_inventory, table_inventory
+from starhouse.sources.catalog import LayeredCatalog, UnknownState, column_inventory, table_inventory
 from starhouse.sources.schemas import RAW_TABLES
 
 AS_OF = dt.date(2025, 1, 1)
@@ -99,13 +100,13 @@ def test_refresh_restarts_only_unfinished_steps(spark, source, catalog):
 
 def test_inventories(spark, source, catalog):
     loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS).collect()
-    inv = table_inventory(catalog).collect()
+    inv = table_inventory(catalog.state()).collect()
     assert len(inv) == 17
     assert {r.table_name for r in inv if r.table_type == "view"} == {"report_customer", "report_products"}
-    cols = column_inventory(spark, "silver.crm_sales_details").orderBy("position").collect()
+    cols = column_inventory(catalog.state(), "silver.crm_sales_details").orderBy("position").collect()
     assert [r.column_name for r in cols][-1] == "dwh_create_date" and len(cols) == 10
     assert [r.data_type for r in cols][3] == "date"
-    assert column_inventory(spark, "silver.no_such_table").count() == 0
+    assert column_inventory(catalog.state(), "silver.no_such_table").count() == 0
 
 
 def test_csv_extracts_keep_padding_and_read_empty_fields_as_null(spark, source):
@@ -157,39 +158,98 @@ def test_inventory_after_a_feed_lists_the_same_objects(spark, source):
     catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-inv-"))
     loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS).collect()
     apply_sales_feed(spark, catalog, spark.read.parquet(os.path.join(source, "crm_sales_feed.parquet"))).collect()
-    names = {(r.layer, r.table_name) for r in table_inventory(catalog).collect()}
+    names = {(r.layer, r.table_name) for r in table_inventory(catalog.state()).collect()}
     assert len(names) == 17 and not any(n.startswith("_") for _, n in names)
 
 
-def test_a_failed_switch_leaves_all_tables_as_they_were(spark, source, monkeypatch):
+def test_a_failed_refresh_leaves_all_tables_as_they_were(spark, source, monkeypatch):
     catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-switch-"))
     loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS).collect()
-    places = [(layer, name) for layer, name, kind in catalog.objects() if kind == "table" and layer != "bronze"]
-    before = {place: catalog.location(*place) for place in places}
-    point = catalog.point
+    before = catalog.state()
+    write = catalog.write
     for failing in ("erp_px_cat_g1v2", "fact_sales"):
-        broken = []
 
-        def fail_once(layer, name, path):
-            if name == failing and layer != "bronze" and not broken:
-                broken.append(name)
+        def fail_once(df, layer, name, run_id):
+            if name == failing and layer != "bronze":
                 raise RuntimeError("made-up failure")
-            point(layer, name, path)
+            return write(df, layer, name, run_id)
 
-        monkeypatch.setattr(catalog, "point", fail_once)
+        monkeypatch.setattr(catalog, "write", fail_once)
         with pytest.raises(RuntimeError):
             loads.warehouse_refresh(spark, source, catalog, AS_OF, LOAD_TS)
-        monkeypatch.setattr(catalog, "point", point)
-        assert {place: catalog.location(*place) for place in places} == before
-
-
-def test_a_switch_that_was_stopped_is_finished(spark, source):
-    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-stopped-"))
-    loads.load_bronze(spark, source, catalog).collect()
-    new = catalog.write(lambda: catalog.table("bronze", "erp_loc_a101").limit(1), "bronze", "erp_loc_a101", "half")
-    catalog._note_switch("half", "begun", {("bronze", "erp_loc_a101"): new.path})
-    catalog.recover()
-    assert catalog.table("bronze", "erp_loc_a101").count() == 1
+        monkeypatch.setattr(catalog, "write", write)
+        assert (catalog.state().number, catalog.state().objects) == (before.number, before.objects)
+
+
+def test_readers_see_one_state_while_tables_are_published(spark, monkeypatch):
+    """Two tables always hold the same made-up number; readers come between all steps of publishing."""
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-states-"))
+    seen = []
+
+    def look(*_):
+        state = catalog.state()
+        if state.number:
+            seen.append([state.table("gold", name).first().n for name in ("left", "right")])
+
+    point, write = catalog.point, catalog.write
+    monkeypatch.setattr(catalog, "point", lambda *names: (look(), point(*names)))
+    for number in range(3):
+        table = spark.createDataFrame([(number,)], "n int")
+        versions = {}
+        for name in ("left", "right"):
+            versions["gold", name] = write(table, "gold", name, f"run{number}")
+            look()
+        catalog.commit(versions, f"run{number}")
+    assert len(seen) > 8 and all(left == right for left, right in seen)
+
+
+def test_jobs_that_run_at_once_keep_each_others_log_rows_and_tables(spark):
+    root = tempfile.mkdtemp(prefix="starhouse-threads-")
+
+    def job(number):
+        catalog = LayeredCatalog(spark, root)
+        for k in range(15):
+            catalog.record(f"job{number}", "bronze", f"t{k}", "table", None, k, 0.0, "ok")
+        catalog.publish(spark.createDataFrame([(number,)], "n int"), "bronze", f"of_job{number}", f"job{number}")
+
+    with ThreadPoolExecutor(3) as jobs:
+        list(jobs.map(job, range(3)))
+    catalog = LayeredCatalog(spark, root)
+    log = Counter((row.run_id, row.table_name) for row in catalog.audit().collect())
+    expected = [(f"job{n}", f"t{k}") for n in range(3) for k in range(15)] + [(f"job{n}", f"of_job{n}") for n in range(3)]
+    assert log == Counter(expected)
+    assert [catalog.table("bronze", f"of_job{n}").first().n for n in range(3)] == [0, 1, 2]
+
+
+def test_updates_start_again_when_another_job_was_faster(spark):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-update-"))
+    number = lambda n: spark.createDataFrame([(n,)], "n int")
+    catalog.publish(number(1), "silver", "t", "first")
+    other = iter([lambda: catalog.publish(number(10), "silver", "t", "other"), lambda: None])
+
+    def add_one(state):
+        n = state.table("silver", "t").first().n
+        next(other)()
+        return {("silver", "t"): catalog.write(number(n + 1), "silver", "t", "update")}
+
+    assert catalog.update(add_one, "update").table("silver", "t").first().n == 11
+
+
+def test_rolling_back(spark, source):
+    catalog = LayeredCatalog(spark, tempfile.mkdtemp(prefix="starhouse-rollback-"))
+    table = lambda n: spark.createDataFrame([(n,)], "n int")
+    catalog.publish(table(1), "silver", "t", "one")
+    first = catalog.state()
+    catalog.publish(table(2), "silver", "t", "two")
+    catalog.publish(table(3), "silver", "new", "two")
+    assert catalog.roll_back(first.number, "back").table("silver", "t").first().n == 1
+    assert ("silver", "new") not in catalog.state() and not spark.catalog.tableExists("silver.new")
+    assert spark.table("silver.t").first().n == 1
+    now = catalog.state().number
+    assert catalog.roll_back(now, "again").number == now
+    with pytest.raises(UnknownState):
+        catalog.roll_back(99, "nowhere")
+    assert [(row.state, row.run_id) for row in catalog.history().collect()] == [(1, "one"), (2, "two"), (3, "two"), (4, "back")]
 
 
 def test_long_errors_are_audited_whole(spark):
