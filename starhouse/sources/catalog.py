@@ -25,7 +25,6 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -322,12 +321,9 @@ def feed_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
 
 def read_if_written(spark: SparkSession, path: str, schema: str | StructType, source_format: str = "parquet") -> DataFrame:
     """The table at ``path``, or no rows when nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).format(source_format).load(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not SmallFiles(spark, path).exists():
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(source_format).load(path)
 
 
 def table_inventory(state: State) -> DataFrame:

@@ -31,9 +31,13 @@ class SmallFiles:
     def _path(self, text: str):
         return self._hadoop.Path(text)
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path(self.folder))
+
     def names(self) -> list[str]:
         """Names of the visible files and folders, sorted."""
-        if not self._files.exists(self._path(self.folder)):
+        if not self.exists():
             return []
         listed = (status.getPath().getName() for status in self._files.listStatus(self._path(self.folder)))
         return sorted(name for name in listed if not name.startswith("."))
