@@ -11,6 +11,7 @@ import pytest
 from made_up_texts import SCHEMA, prose
 from pyspark.sql import functions as F
 
+from starhouse.llm import mixing
 from starhouse.llm.components import connected_components
 from starhouse.llm.mixing import keep_mixed, mix, rake
 from starhouse.llm.packing import pack_documents
@@ -124,14 +125,31 @@ def test_packed_pieces_hold_every_token_once(odd_documents, no_documents, window
 def test_raked_weights_meet_all_targets(spark):
     cells = [("a", "en", "x", 900), ("a", "de", "y", 50), ("b", "en", "y", 30), ("b", "de", "x", 20)]
     table = spark.createDataFrame(cells, "source string, language string, topic string, tokens long")
-    targets = {"source": {"a": 0.6}, "language": {"en": 0.7, "de": 0.3}, "topic": 1.0}
+    targets = {"source": {"a": 0.65}, "language": {"en": 0.7, "de": 0.3}, "topic": 1.0}
     weights = rake(table, targets, rounds=12)
     share = lambda where: weights.where(where).agg(F.sum("weight")).first()[0]
-    assert share("source = 'a'") == pytest.approx(0.6, abs=0.01)
+    assert share("source = 'a'") == pytest.approx(0.65, abs=0.01)
     assert share("language = 'en'") == pytest.approx(0.7, abs=0.01)
     assert share("topic = 'x'") == pytest.approx(0.92, abs=0.01)
 
 
+def test_samples_meet_reachable_targets_and_report_the_others(spark):
+    """The sampled tokens themselves, with a cell that can't fill what raking alone would give it."""
+    sizes = {("a", "en", 0): 900, ("a", "de", 1): 500, ("b", "en", 1): 260, ("b", "de", 0): 240, ("rare", "en", 0): 2}
+    texts = ["plain words " * 5, "plain | words " * 4 + "and | "]
+    rows = [(source, language, texts[kind]) for (source, language, kind), size in sizes.items() for _ in range(size * 3)]
+    table = spark.createDataFrame([(i, text, language, source, 0) for i, (source, language, text) in enumerate(rows)], SCHEMA)
+    targets = {"source": {"a": 0.5, "b": 0.4, "rare": 0.1}, "language": {"en": 0.6, "de": 0.4}, "topic": 1.0}
+    sample = mix(table, targets)
+    tokens = dict(sample.groupBy("source").agg(F.sum("tokens")).collect())
+    share = {source: size / sum(tokens.values()) for source, size in tokens.items()}
+    assert share["a"] / share["b"] == pytest.approx(5 / 4, abs=0.1) and tokens["rare"] == 2 * 3 * 10
+    cells = mixing.calibrated(mix(table, dict.fromkeys(targets, 1.0)).groupBy("source", "language", "topic").agg(F.sum("tokens").alias("tokens")), targets)
+    assert [(row.dimension, row.value) for row in mixing.shortfalls(cells, targets).collect()] == [("source", "rare")]
+    # Documents that meet their targets already are all kept.
+    assert mix(table, dict.fromkeys(targets, 1.0)).count() == len(rows)
+
+
 def test_mixture_is_flatter_and_repeatable(spark, odd_documents, no_documents):
     rows = [(i, prose(i % 40, 30), "en", "big" if i % 10 else "small", 0) for i in range(2_000)]
     table = spark.createDataFrame(rows, SCHEMA)
