@@ -1,32 +1,27 @@
 """Quality rules: repetition counts, and divergence from how a language usually looks.
 
 Two histograms describe a text: the shares of its character classes, and the shares of
-its language's most common words.  The average histograms of a language in the corpus are
-its references.  A text whose Jensen-Shannon distance from them is large is mark-up, a
+its language's most common words, which are counted in the corpus.  The average histograms of a
+language in the corpus are its references; every value of the language column has its own.  A text whose Jensen-Shannon distance from them is large is mark-up, a
 table, shouting or word salad rather than prose.  Short texts have unreliable histograms,
 so each distance counts only from a minimum length on.
 
-Everything is an expression of Spark's own, computed where a row is read.  The only thing
-gathered from the corpus is one row of averages per language in ``COMMON_WORDS``.
+Everything is an expression of Spark's own, computed where a row is read.  What is gathered from
+the corpus is one row per language, joined to the documents by its real size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.session import ensure_checkpoint_dir
+from starhouse.session import saved
 
-#: The most common words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it as was with be by on".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans sur".split(),
-    "es": "de la que el en y a los se del las un por con una para".split(),
-}
+#: Common words that a language is known by.
+COMMON_WORDS = 16
 
-#: Key of the references for all other languages, which have character classes only.
-OTHER = "other"
+#: A common word makes up at least this share of its language's words, so few words compete for a place.
+COMMON_SHARE = 0.001
 
 #: Character classes, taken away one after the other; what is left are symbols.
 CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{M}]+", r"\s+", r"\p{Lu}+", r"""[.,;:!?'"()’-]+""", r"\p{N}+")
@@ -103,14 +98,28 @@ def class_shares(text: Column) -> Column:
     )))
 
 
-def word_shares(words: Column, language: Column) -> Column:
-    """Shares of the language's common words and of all others, in the order of ``COMMON_WORDS``."""
-    common = F.array().cast("array<string>")
-    for name, own in COMMON_WORDS.items():
-        common = F.when(language == name, F.array(*map(F.lit, own))).otherwise(common)
-    some = F.filter(words, lambda word: word.isin(sorted(set().union(*COMMON_WORDS.values()))))
-    shares = let(some, lambda found: F.transform(
-        common, lambda word: F.size(F.filter(found, lambda other: other == word)) / F.greatest(F.size(words), F.lit(1))
+def common_words(documents: DataFrame, text_column: str, language_column: str) -> DataFrame:
+    """``language`` and ``common_words``, the most frequent first, of every language in the documents."""
+    words = documents.select(language_of(F.col(language_column)), F.explode(words_of(F.col(text_column))).alias("word"))
+    counts = saved(words.groupBy("language", "word").agg(F.count("*").alias("n")), "word-counts")
+    totals = saved(counts.groupBy("language").agg(F.sum("n").alias("total")), "word-totals")
+    frequent = counts.join(totals, "language").where(F.col("n") >= COMMON_SHARE * F.col("total"))
+    # At most 1 / COMMON_SHARE words of a language are left, so one task can rank them.
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.col("n").desc(), "word"))
+    ranked = frequent.select("language", F.struct(rank.alias("rank"), "word").alias("ranked")).where(f"ranked.rank <= {COMMON_WORDS}")
+    return saved(ranked.groupBy("language").agg(F.sort_array(F.collect_list("ranked")).word.alias("common_words")), "common-words")
+
+
+def language_of(column: Column) -> Column:
+    """The language that a text is compared within; null is one of its own."""
+    return F.coalesce(column.cast("string"), F.lit("")).alias("language")
+
+
+def word_shares(words: Column, common: Column) -> Column:
+    """Shares of the common words and of all others."""
+    places = F.filter(F.transform(words, lambda word: F.array_position(common, word)), lambda place: place > 0)
+    shares = let(places, lambda found: F.transform(
+        common, lambda _, i: F.size(F.filter(found, lambda place: place == i + 1)) / F.greatest(F.size(words), F.lit(1))
     ))
     return let(shares, lambda s: F.concat(s, F.array(F.aggregate(s, F.lit(1.0), lambda left, share: left - share))))
 
@@ -127,14 +136,15 @@ def distance(shares: Column, reference: Column) -> Column:
 
 def with_histograms(documents: DataFrame, text_column: str, language_column: str) -> DataFrame:
     """The documents as column ``document``, with their words, language and histograms."""
+    common = common_words(documents, text_column, language_column)
     text = F.coalesce(F.col(f"document.{text_column}"), F.lit(""))
-    language = F.col(f"document.{language_column}")
     return (
-        documents.select(F.struct("*").alias("document"))
-        .select("document", text.alias("whole"), words_of(text).alias("words"),
-                F.when(language.isin(*COMMON_WORDS), language).otherwise(F.lit(OTHER)).alias("language"))
+        documents.select(F.struct("*").alias("document"), language_of(F.col(language_column)))
+        .join(common, "language", "left")
+        .select("document", "language", text.alias("whole"), words_of(text).alias("words"),
+                F.coalesce("common_words", F.array().cast("array<string>")).alias("common_words"))
         .select("*", F.size("words").cast("long").alias("n_words"), F.char_length("whole").alias("n_chars"),
-                class_shares(F.col("whole")).alias("classes"), word_shares(F.col("words"), F.col("language")).alias("common"))
+                class_shares(F.col("whole")).alias("classes"), word_shares(F.col("words"), F.col("common_words")).alias("common"))
     )
 
 
@@ -155,36 +165,30 @@ def with_repetitions(described: DataFrame) -> DataFrame:
     )
 
 
-def references_of(described: DataFrame) -> dict:
+def references_of(described: DataFrame) -> DataFrame:
     """Average histograms per language over all texts that are long enough.
 
     ``described`` has the columns of ``with_histograms``.
     """
     long_enough = described.where((F.col("n_words") >= MIN_WORDS) & (F.col("n_chars") >= MIN_CHARS))
-    classes = [F.avg(F.get("classes", F.lit(i))) for i in range(len(CHARACTER_CLASSES) + 1)]
-    common = [F.avg(F.get("common", F.lit(i))) for i in range(1 + max(map(len, COMMON_WORDS.values())))]
-    rows = long_enough.groupBy("language").agg(F.array(*classes).alias("classes"), F.array(*common).alias("common"))
-    return {row.language: (row.classes, [x for x in row.common if x is not None]) for row in rows.collect()}
+    average = lambda column, size: F.filter(F.array(*(F.avg(F.get(column, F.lit(i))) for i in range(size))), lambda x: x.isNotNull())
+    return saved(long_enough.groupBy("language").agg(
+        average("classes", len(CHARACTER_CLASSES) + 1).alias("usual_classes"), average("common", COMMON_WORDS + 1).alias("usual_common")
+    ), "references")
 
 
-def judge(described: DataFrame, references: dict) -> DataFrame:
-    """Adds the distances from the references of ``references_of`` and the verdict.
+def judge(described: DataFrame, references: DataFrame) -> DataFrame:
+    """Adds the verdict and the distances from the references of ``references_of``.
 
     Texts under ten words, and texts with over a fifth of their words in repeated windows, fail
     (``base_failed``).  ``kept`` is true for the others unless a distance is too large.  A language
     without a reference has distance 0.
     """
-
-    def far(shares: str, which: int) -> Column:
-        found = F.lit(0.0)
-        for language, histograms in references.items():
-            reference = F.array(*map(F.lit, histograms[which]))
-            found = F.when(F.col("language") == language, distance(F.col(shares), reference)).otherwise(found)
-        return found
-
+    far = lambda column, usual: F.coalesce(distance(F.col(column), F.col(usual)), F.lit(0.0))
     return (
-        described.withColumn("class_distance", F.when(F.col("n_chars") >= MIN_CHARS, far("classes", 0)).otherwise(F.lit(0.0)))
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, far("common", 1)).otherwise(F.lit(0.0)))
+        described.join(references, "language", "left")
+        .withColumn("class_distance", F.when(F.col("n_chars") >= MIN_CHARS, far("classes", "usual_classes")).otherwise(F.lit(0.0)))
+        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, far("common", "usual_common")).otherwise(F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn(
             "kept",
@@ -200,14 +204,15 @@ def score_quality(
 ) -> DataFrame:
     """Repetition counts, distances and the verdict for every document.
 
-    A null text counts as empty.  Repeated rows are scored each.  The texts are read once: what is
-    measured, some numbers per document, is written before the references are taken from it.
+    A null text counts as empty.  Repeated rows are scored each.  The texts are read twice, first to
+    count words; what is then measured is written before the references are taken from it.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     measured = with_repetitions(with_histograms(documents, text_column, language_column))
-    measured = measured.withColumn("document", F.col(f"document.{id_column}")).checkpoint()
-    judged = judge(measured, references_of(measured))
-    return judged.drop("language", "n_chars", "classes", "common", "row").withColumnRenamed("document", id_column)
+    measured = saved(measured.withColumn("document", F.col(f"document.{id_column}")), "measured-texts")
+    return judge(measured, references_of(measured)).select(
+        F.col("document").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "class_distance", "word_distance",
+    )
 
 
 def keep_good(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:

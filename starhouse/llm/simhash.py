@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
-from starhouse.session import ensure_checkpoint_dir
+from starhouse.session import ensure_checkpoint_dir, saved
 
 #: Shingles whose hashes are summed up at a time.
 BLOCK = 65_536
@@ -158,10 +158,20 @@ def near_duplicates(
     firsts = members.join(groups, members.node == groups.fingerprint).groupBy("component").agg(F.min("first").alias("linked"))
     linked = members.join(firsts, "component").select(F.col("node").alias("fingerprint"), "linked")
     named = groups.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("linked", "first").alias("component_id"))
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    # Written first, so that the join can split a fingerprint that very many documents share.
+    return marked.join(saved(named, "fingerprints"), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
-def keep_first_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates(documents, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti")
+def keep_first_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, the one with the smallest id, with its columns unchanged.
+
+    Rows are told apart by numbers of their own: of rows that repeat an id or have none, each stays or
+    goes by its own text.  Rows without an id give way to those with one.
+    """
+    numbered = saved(
+        documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
+    )
+    identity = F.col(f"document.{id_column}")
+    rows = numbered.select(F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), "row").alias("key"), F.col(f"document.{text_column}").alias("text"))
+    copies = near_duplicates(rows, shingle, max_bits, "key", "text").where("key <> component_id").select("key.row")
+    return numbered.join(copies, "row", "left_anti").select("document.*")

@@ -85,6 +85,15 @@ def test_signatures_estimate_weighted_jaccard():
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.08
 
 
+def test_copies_are_removed_row_by_row(spark):
+    """Made-up rows with repeated and missing ids."""
+    one, two, three = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(5, one), (5, one), (7, one), (None, one), (7, two), (None, three), (None, three), (9, three)]
+    table = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in rows], SCHEMA)
+    kept = [(row.doc_id, row.text) for row in keep_first_copies(table).collect()]
+    assert sorted(kept) == sorted([(5, one), (7, two), (9, three)])
+
+
 def test_edited_texts_take_the_next_document(odd_documents, no_documents, spark):
     texts = sorted((row.doc_id, row.text or "") for row in odd_documents.collect())
     rows = {row.doc_id: row for row in fingerprint_edits(odd_documents.repartition(3)).collect()}

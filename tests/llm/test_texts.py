@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -56,6 +57,35 @@ def test_mark_up_is_far_from_prose(spark):
     assert sorted(row.doc_id for row in keep_good(table).collect()) == list(range(30))
 
 
+def jensen_shannon(p: list[float], q: list[float]) -> float:
+    part = lambda a, b: sum(x * math.log2(2 * x / (x + y)) for x, y in zip(a, b) if x)
+    return math.sqrt(max(0.0, (part(p, q) + part(q, p)) / 2))
+
+
+def test_distances_are_those_of_the_histograms(spark):
+    """The word distance of one text, from counts made here."""
+    texts = [prose(i, 150) for i in range(12)]
+    table = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    words = [text.split() for text in texts]
+    common = [word for word, _ in sorted(Counter(sum(words, [])).items(), key=lambda pair: (-pair[1], pair[0]))[:16]]
+    shares = [[own.count(word) / len(own) for word in common] for own in words]
+    shares = [own + [1 - sum(own)] for own in shares]
+    usual = [sum(column) / len(column) for column in zip(*shares)]
+    for row in score_quality(table).collect():
+        assert row.word_distance == pytest.approx(jensen_shannon(shares[row.doc_id], usual), abs=1e-9)
+
+
+def test_rare_languages_are_compared_with_themselves(spark):
+    """Made-up word lists stand for texts in two scripts."""
+    draw = random.Random(4)
+    russian = ["и", "в", "не", "на", *("".join(draw.choices("абвгдежзиклмнопрст", k=6)) for _ in range(200))]
+    chinese = ["的", "是", "了", *("".join(draw.choices("中文字学校人大小山水火", k=2)) for _ in range(200))]
+    rows = [(i, " ".join(draw.choices(russian, k=220)).capitalize(), "ru") for i in range(200)]
+    rows += [(1000 + i, " ".join(draw.choices(chinese, k=220)), "zh") for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert keep_good(table).where("lang = 'zh'").count() == 10
+
+
 def test_licence_phrases_and_rules(spark, odd_documents, no_documents):
     texts = [
         "Use the MIT License; or the mit-license. Apache license", "permit licensee mit  licenses", "license", None,
