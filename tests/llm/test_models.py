@@ -88,23 +88,43 @@ def test_toxicity_of_new_documents(insults, odd_documents, no_documents, spark):
 
 def test_gradient_of_the_attention_model():
     draw = np.random.default_rng(0)
-    weights = lm.AttentionWeights.initial(np.full(lm.CLASSES, 1 / lm.CLASSES))
+    weights = lm.AttentionWeights.initial()
+    weights = weights.from_flat(weights.flat() + draw.normal(0, 0.1, weights.flat().size))
     windows, following = (draw.integers(0, lm.CLASSES, (5, n)) for n in (2 * lm.BLOCK, lm.BLOCK))
+    guess = draw.dirichlet(np.ones(lm.CLASSES), following.size)
     values = weights.flat().astype("f8")
 
     def loss(values: np.ndarray) -> float:
         parts = np.split(values, np.cumsum([part.size for part in weights.parts()])[:-1])
         exact = lm.AttentionWeights(*(new.reshape(old.shape) for old, new in zip(weights.parts(), parts)))
-        _, _, logits = lm.attend(exact, windows)
-        return float((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(following.size), following.ravel()]).mean())
+        return float(-lm.Attention(exact).log_probabilities(windows, guess, following).mean())
 
-    slope = lm.gradient(weights, windows, following)
-    for place in draw.integers(0, len(values), 80):
+    slope = lm.Attention(weights).gradient(windows, guess, following)
+    places = np.concatenate([draw.integers(0, len(values), 80), np.arange(len(values) - 2 * lm.BLOCK, len(values))])
+    for place in places:
         step = np.zeros_like(values)
         step[place] = 1e-4
         assert slope[place] == pytest.approx((loss(values + step) - loss(values - step)) / 2e-4, abs=2e-5)
 
 
+def test_attention_reads_what_comes_before_only():
+    """Probabilities of a text's ids, worked out one position at a time without tables or masks."""
+    draw = np.random.default_rng(3)
+    weights = lm.AttentionWeights.initial()
+    weights = weights.from_flat(weights.flat() + draw.normal(0, 0.1, weights.flat().size))
+    windows, following = (draw.integers(0, lm.CLASSES, (1, n)) for n in (2 * lm.BLOCK, lm.BLOCK))
+    guess = draw.dirichlet(np.ones(lm.CLASSES), lm.BLOCK)
+    found = lm.Attention(weights).log_probabilities(windows, guess, following)[0]
+    vectors = weights.vectors[windows[0]]
+    for k in range(lm.BLOCK):
+        here = lm.BLOCK + k
+        match = [vectors[here] @ weights.query @ (vectors[at] @ weights.key) / lm.SIZE**0.5 + weights.distance[here - at] for at in range(here + 1)]
+        attention = np.exp(match) / np.exp(match).sum()
+        mixed = attention @ (vectors[: here + 1] @ weights.value) + vectors[here]
+        odds = np.exp(mixed @ weights.output + weights.constant) * guess[k]
+        assert found[k] == pytest.approx(np.log(odds[following[0, k]] / odds.sum()), abs=1e-4)
+
+
 def test_each_id_is_scored_once():
     texts = [np.arange(1, n + 1) for n in (1, 7, 8, 9, 40)]
     windows, following, real = lm.windows_of(texts, end=0)
@@ -113,6 +133,21 @@ def test_each_id_is_scored_once():
     assert (heads[real] == following[real] - 1).all()  # what comes before an id is its context's last
 
 
+def test_rows_that_repeat_an_id_are_scored_by_themselves(spark):
+    names = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.tiktoken")
+    rows = [(1, "one two three four", "en", "s", 0), (1, "one", "en", "s", 0), (None, "one two", "en", "s", 0)]
+    scored = lm.score_texts(spark.createDataFrame(rows, SCHEMA), F.lit(False), *names).collect()
+    assert sorted((row.n_tokens, row.n_known) for row in scored) == [(2, 2), (3, 3), (5, 5)]
+    nothing = lm.score_texts(spark.createDataFrame(rows, SCHEMA), F.lit(True), *names).collect()
+    assert all(row.n_known == 0 == row.train_tokens and row.base_score == 0 for row in nothing)
+
+
+def test_frequent_rows_stay_within_the_limit(spark):
+    counts = spark.createDataFrame([(f"w{n}-{k}", n) for n in (1, 2, 50, 1000) for k in range(10)], "word string, n long")
+    assert sorted({row.n for row in lm.most_frequent(counts, 25).collect()}) == [50, 1000]
+    assert lm.most_frequent(counts, 5).count() == 0 and lm.most_frequent(counts, 100).count() == 40
+
+
 def test_word_model_and_attention_model(spark, odd_documents, no_documents):
     names = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.tiktoken")
     rows = [(i, prose(i, 150), "en", "web", 0) for i in range(300)] + [(900, None, None, None, None), (901, "ZZZ qqq", None, None, None)]
