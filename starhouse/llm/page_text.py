@@ -3,15 +3,19 @@
 A streaming parser turns a page into lines, one per block element, and counts each
 line's characters and tags.  Running text has many characters per tag; menus and
 link lists have few.  The ratios are smoothed with a Gaussian kernel, so that a short
-paragraph between long ones counts as text, and split by a threshold; the part of the
-page that holds most of the text above the threshold is the content region.
+paragraph between long ones counts as text, and split by a threshold.  The part of the page that
+holds most of the text above the threshold is the content region; what lies below it and
+consists of links is left out also inside an article.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,11 +42,16 @@ ROOTS = frozenset(("article", "main"))
 
 #: Words in class, id or role that mark menus, adverts, notices and reader comments.
 SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|newsletter|subscribe|"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|newsletter|subscribe|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|commentlist|disqus|respond|replies|"
-    r"related|recommended|share|sharing|social|popup|modal|overlay|widget|complementary|contentinfo|search|hidden)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"related|recommended|share|sharing|social|popup|modal|overlay|widget|complementary|contentinfo|search|hidden"
+)
+
+#: Words that may stand beside them, as in "comment-list"; with others, as in "related-work", a name marks nothing.
+FRAME_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container count first form frame group header icons inner item items "
+    "last left link links list main outer page panel posts primary right row secondary section site slot stories thread top unit wrap "
+    "wrapper".split()
 )
 
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -53,28 +62,54 @@ SMOOTHING = 1.0
 #: Share of the text above the threshold that the content region has to hold.
 REGION_SHARE = 0.9
 
+#: An article with less than this share of the longest one's text is a teaser.
+TEASER_SHARE = 0.3
+
+#: So many lines of links in a row are a list of links, and so much of their text is linked.
+LINK_LINES = 3
+LINKED_SHARE = 0.8
+
 #: Characters that the parser is given at a time.
 FEED = 65_536
 
 
+@lru_cache(maxsize=4096)
+def marks_side(name: str) -> bool:
+    """Whether a class, id or role names something beside the article."""
+    rest = [part for part in re.split(r"[-_]+", name) if part not in FRAME_WORDS and not part.isdigit()]
+    return bool(rest) and all(map(SIDE_WORDS.fullmatch, rest))
+
+
+class Line(NamedTuple):
+    """A block's text, its tags, the elements around it, the characters inside links, and whether it is a heading."""
+
+    text: str
+    tags: int
+    path: tuple[int, ...]
+    linked: int
+    heading: bool
+
+
 class PageLines(HTMLParser):
-    """Collects a page's lines: text, number of tags and enclosing elements."""
+    """Collects a page's lines."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # name, number, hidden
         self.count: dict[str, int] = {}
         self.path: tuple[int, ...] = ()
         self.roots: set[int] = set()
+        self.articles: set[int] = set()
         self.number = 0
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.path))
-        self.text, self.tags = [], 0
+            heading = bool(self.open) and any(self.count.get(name) for name in HEADINGS)
+            self.lines.append(Line(line, self.tags, self.path, self.linked, heading))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def hidden(self) -> bool:
         return bool(self.open) and self.open[-1][2]
@@ -103,12 +138,15 @@ class PageLines(HTMLParser):
         self.count[tag] = self.count.get(tag, 0) + 1
         if tag in ROOTS and not hidden:
             self.roots.add(self.number)
+            if tag == "article":
+                self.articles.add(self.number)
         if tag not in INLINE and tag != "p":
             self.path += (self.number,)
 
     @staticmethod
     def is_side(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(k == "hidden" or k in ("class", "id", "role") and v and SIDE_WORDS.search(v) for k, v in attrs)
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+        return any(k == "hidden" for k, _ in attrs) or any(map(marks_side, names))
 
     def leave(self) -> str:
         tag, number, _ = self.open[-1]
@@ -129,6 +167,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden():
             self.text.append(data)
+            if self.count.get("a"):
+                self.linked += sum(map(len, data.split()))
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -139,11 +179,64 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return full(ratios) / full(np.ones(len(ratios)))
 
 
+def text_lines(lines: list[Line]) -> np.ndarray:
+    """Which lines belong to running text, by their smoothed ratios of characters to tags."""
+    ratios = smoothed(np.array([len(line.text) / max(1, line.tags) for line in lines]))
+    return ratios >= min(ratios.std(), ratios.max())
+
+
+def is_linked(line: Line) -> bool:
+    return line.linked >= LINKED_SHARE * sum(map(len, line.text.split()))
+
+
+def without_link_lists(lines: list[Line], above: np.ndarray) -> list[Line]:
+    """The lines without runs of links most of which the ratios tell from running text."""
+    kept: list[Line] = []
+    for linked, run in groupby(zip(lines, above), key=lambda pair: is_linked(pair[0]) and not pair[0].heading):
+        block, text = zip(*run)
+        if not linked or len(block) < LINK_LINES or 2 * sum(text) > len(text):
+            kept += block
+    return kept
+
+
+def without_teasers(lines: list[Line], articles: set[int]) -> list[Line]:
+    """The lines without articles that are short beside the longest one."""
+    above, sizes = text_lines(lines), dict.fromkeys(articles, 0)
+    for line, text in zip(lines, above):
+        for element in articles.intersection(line.path) if text else ():
+            sizes[element] += len(line.text)
+    longest = max(sizes, key=sizes.get)
+    around = {element for line in lines if longest in line.path for element in line.path}
+    teasers = {element for element, size in sizes.items() if size < TEASER_SHARE * sizes[longest]} - around
+    return [line for line in lines if not teasers.intersection(line.path)]
+
+
+def content_region(lines: list[Line]) -> list[Line]:
+    """The innermost element that holds most running text, with the headings and text that adjoin it."""
+    above = text_lines(lines)
+    sizes = np.where(above, [len(line.text) for line in lines], 0)
+    mass: dict[int, int] = {}
+    for line, size in zip(lines, sizes):
+        for element in line.path:
+            mass[element] = mass.get(element, 0) + size
+    # Elements are numbered in page order, so the largest number is the innermost.
+    region = max((element for element, size in mass.items() if size >= REGION_SHARE * sizes.sum()), default=None)
+    inside = [at for at, line in enumerate(lines) if region is None or region in line.path]
+    first, last = inside[0], inside[-1]
+    belongs = lambda at: (above[at] or lines[at].heading) and not is_linked(lines[at])
+    while first and belongs(first - 1):
+        first -= 1
+    while last + 1 < len(lines) and belongs(last + 1):
+        last += 1
+    return lines[first : last + 1]
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line per block.
 
-    Returns an empty string for pages without text.  Inside the content region no
-    block is dropped, however short.
+    Returns an empty string for pages without text.  Elements that hold articles bound the search; in
+    pages without any, the ratios alone choose the region.  Inside it only teasers of other
+    articles and lists of links are dropped, no other block, however short.
     """
     page = PageLines()
     for start in range(0, len(html), FEED):
@@ -151,21 +244,11 @@ def main_text(html: str) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    if page.roots and (inside := [line for line in lines if page.roots & set(line[2])]):
-        lines = inside
-    if not lines:
-        return ""
-    sizes = np.array([len(text) for text, _, _ in lines], dtype="float64")
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in lines]))
-    above = ratios >= min(ratios.std(), ratios.max())
-    mass: dict[int, float] = {}
-    for (_, _, path), size in zip(lines, np.where(above, sizes, 0)):
-        for element in path:
-            mass[element] = mass.get(element, 0) + size
-    # Elements are numbered in page order, so the largest number is the innermost.
-    enough = [element for element, size in mass.items() if size >= REGION_SHARE * sizes[above].sum()]
-    region = min(set(enough) & page.roots, default=max(enough, default=None))
-    return "\n".join(text for text, _, path in lines if region is None or region in path or page.roots & set(path))
+    if inside := [line for line in lines if page.roots.intersection(line.path)]:
+        lines = without_teasers(inside, page.articles) if len(page.articles) > 1 else inside
+    elif lines:
+        lines = content_region(lines)
+    return "\n".join(line.text for line in without_link_lists(lines, text_lines(lines))) if lines else ""
 
 
 def extract_main_text(

@@ -157,6 +157,34 @@ def test_main_text_of_a_page(element):
     assert main_text(PAGE % (element, body, element)) == f"A & B\nFirst bold part. More\nShort.\n{body.strip()}"
 
 
+LONG = "A long paragraph of the story goes on and on here. " * 6
+
+
+@pytest.mark.parametrize("page, expected", [
+    # An unmarked list of links inside the article, and a short linked paragraph that belongs to it.
+    (f"<main><p>{LONG}</p><p><a href=/s>See more</a></p><p>{LONG}</p><ul>" + "<li><a href=/x>Other page</a></li>" * 6 + "</ul></main>",
+     [LONG, "See more", LONG]),
+    # Teasers of other articles beside the real one.
+    (f"<main><article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></article>"
+     + "<article><h2><a href=/t>Teaser</a></h2><p>Read this too.</p></article>" * 3 + "</main>", ["Title", LONG, LONG]),
+    # Names that only look like menus or notices.
+    (f"<article><section id='related-work'><h2>Related work</h2><p>{LONG}</p></section><p class='search-methods notice-board'>{LONG}</p>"
+     f"<div class='related-posts'>Other</div><div id='comment-list-2'>{LONG}</div></article>", ["Related work", LONG, LONG]),
+    # A heading and an introduction outside the element that holds most of the text.
+    (f"<div><ul>" + "<li><a href=/x>Menu</a></li>" * 8 + f"</ul></div><h1>Title</h1><p>{LONG}</p><div>" + f"<p>{LONG}</p>" * 12 + "</div>",
+     ["Title"] + [LONG] * 13),
+])
+def test_ratios_choose_the_article(page, expected):
+    """Pages made up for the test."""
+    assert main_text(f"<html><body>{page}</body></html>").split("\n") == [line.strip() for line in expected]
+
+
+def test_very_long_pages_and_other_columns(spark):
+    page = "<article>" + f"<p>{LONG}</p>" * 5_000 + "</article>"
+    rows = extract_main_text(spark.createDataFrame([(1, "u", page, "mine")], "page_id long, url string, html string, text string")).collect()
+    assert rows[0].text == "\n".join([LONG.strip()] * 5_000)
+
+
 def test_pages_without_text_or_end(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<nav>menu<article><p>kept"), (4, "u", "<p>a<!-- b"), (4, "u", "<p>a<!-- b")]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
