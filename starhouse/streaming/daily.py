@@ -1,162 +1,89 @@
 """Daily sales totals kept current while landed sales files stream in.
 
-A restated order replaces its earlier lines, and a late file can hold an
-older delivery of an order that must not win.  The stream therefore keeps,
-per order number, the delivery in effect and that delivery's per-day
-contribution, in Spark's checkpointed state store (``applyInPandasWithState``
-keyed by order number, so state is spread over the cluster by key).  When a
-newer delivery of an order arrives, the operator emits the retraction of the
-old contribution and the new contribution; lines without an order number are
-contributions as they are.  A ``foreachBatch`` sink folds each batch's
-per-day deltas into the daily table, which holds one row per day, and records
-the batch in a commit log so a replayed batch is applied once.
+A restated order replaces its earlier lines, and a late file can hold an older delivery of an
+order that must not win.  The stream therefore logs what every delivery of an order adds to each
+day.  A micro-batch looks up the orders that it holds in that log, works out which delivery of
+each is in effect before and after, and moves the totals of the days concerned by the difference.
+
+Log, totals and the number of the batch change together, in one state of a catalog, so a
+replayed batch counts once and readers see totals that belong together.  All steps are Spark's own
+joins and aggregates, whose keys are spread over the cluster.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from starhouse.operators.deliveries import latest_deliveries_only
 from starhouse.operators.sales_feed import clean_feed_rows
-from starhouse.sources.catalog import feed_root
+from starhouse.session import saved
+from starhouse.sources.catalog import DELIVERY_COLUMNS, MOST_FOLDERS, LayeredCatalog, Names, State, Stored, feed_root
 from starhouse.sources.feed import classify_lines, typed_rows
 from starhouse.streaming.ingest import feed_landing_path, landed_lines
 
-# The per-order state function runs in Python workers; ship it by value so that
-# workers need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MEASURES = ("sales", "sales_n", "sales_lines")
+DAILY_SCHEMA = StructType([StructField("order_date", DateType()), *(StructField(name, LongType()) for name in (*MEASURES, "orders"))])
 
-DELTA_SCHEMA = "order_day int, d_sales bigint, d_sales_n bigint, d_lines bigint, d_orders bigint"
-STATE_SCHEMA = "landed string, file_name string, contribution string"
-DAILY_SCHEMA = "order_date date, sales bigint, sales_n bigint, sales_lines bigint, orders bigint"
+#: What one delivery of an order adds to one day.  Lines without a date keep the delivery known, on no day.
+LOG_SCHEMA = StructType([StructField("sls_ord_num", StringType()), *DELIVERY_COLUMNS, *DAILY_SCHEMA[:-1]])
 
+LOG, DAILY, BATCH = ("silver", "_order_days"), ("gold", "daily_sales"), ("gold", "_daily_batch")
 
-def _contribution(lines: pd.DataFrame) -> list[list[int]]:
-    """Per-day [day, sales sum, non-NULL sales, lines] of one delivery's dated lines."""
-    dated = lines[lines["order_day"].notna()]
-    out = []
-    for day, g in dated.groupby("order_day"):
-        sales = g["sls_sales"].dropna()
-        out.append([int(day), int(sales.astype("int64").sum()), int(len(sales)), int(len(g))])
-    return out
 
+def contributions(lines: DataFrame) -> DataFrame:
+    """What each delivery of each order adds to each day, from clean lines."""
+    return lines.groupBy("sls_ord_num", "landed_at", "file_name", F.col("sls_order_dt").alias("order_date")).agg(
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales"), F.count("sls_sales").alias("sales_n"), F.count("*").alias("sales_lines")
+    )
 
-def track_order_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: retract the old contribution and add that of the delivery now in effect.
 
-    A newer delivery replaces the one in effect; further lines of that one, which
-    arrive when it spans several batches, are added to it.
-    """
-    batch = pd.concat(list(batches), ignore_index=True)
-    ranked = batch.sort_values(["landed", "file_name"])
-    best = (ranked["landed"].iloc[-1], ranked["file_name"].iloc[-1])
-    old: list[list[int]] = []
-    continued = False
-    if state.exists:
-        landed, file_name, contribution = state.get
-        if best < (landed, file_name):
-            return
-        old = json.loads(contribution)
-        continued = best == (landed, file_name)
-    lines = batch[(batch["landed"] == best[0]) & (batch["file_name"] == best[1])]
-    new = _contribution(lines)
-    if continued:
-        days = {day: counts for day, *counts in old}
-        for day, *counts in new:
-            days[day] = [a + b for a, b in zip(counts, days.get(day, [0, 0, 0]))]
-        new = [[day, *counts] for day, counts in sorted(days.items())]
-    state.update((best[0], best[1], json.dumps(new)))
-    rows = [[d, -s, -n, -c, -1] for d, s, n, c in old] + [[d, s, n, c, 1] for d, s, n, c in new]
-    if rows:
-        yield pd.DataFrame(rows, columns=["order_day", "d_sales", "d_sales_n", "d_lines", "d_orders"])
-
-
-def daily_deltas(clean_stream: DataFrame) -> DataFrame:
-    """Per-day deltas of a stream of cleaned feed rows (with file_name and landed_at)."""
-    base = clean_stream.select(
-        "sls_ord_num",
-        F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("landed"),
-        "file_name",
-        F.unix_date("sls_order_dt").alias("order_day"),
-        "sls_sales",
+def by_day(rows: DataFrame, sign: int) -> DataFrame:
+    """Daily totals of contributions, each order counted once a day, times ``sign``."""
+    orders = rows.where("order_date IS NOT NULL").groupBy("order_date", "sls_ord_num").agg(*(F.sum(name).alias(name) for name in MEASURES))
+    return orders.groupBy("order_date").agg(
+        *((sign * F.sum(name)).alias(name) for name in MEASURES), (sign * F.count("sls_ord_num")).alias("orders")
     )
-    keyed = base.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").applyInPandasWithState(
-        track_order_deliveries, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    loose = base.where(F.col("sls_ord_num").isNull() & F.col("order_day").isNotNull()).select(
-        "order_day",
-        F.coalesce("sls_sales", F.lit(0)).cast("bigint").alias("d_sales"),
-        F.when(F.col("sls_sales").isNotNull(), 1).otherwise(0).cast("bigint").alias("d_sales_n"),
-        F.lit(1).cast("bigint").alias("d_lines"),
-        F.lit(0).cast("bigint").alias("d_orders"),
+
+
+def folded(catalog: LayeredCatalog, state: State, lines: DataFrame, batch_id: int) -> dict[Names, Stored]:
+    """New versions of log and totals with one micro-batch; empty if it was applied before."""
+    applied = state.objects.get(BATCH)
+    if applied is not None and applied.rows >= batch_id:
+        return {}
+    run_id = f"batch-{batch_id}"
+    fresh = saved(contributions(lines), "order-days")
+    log = state.rows_of(*LOG, LOG_SCHEMA)
+    known = saved(log.join(fresh.select("sls_ord_num").distinct(), "sls_ord_num", "left_semi").select(*LOG_SCHEMA.names), "known-order-days")
+    in_effect = lambda rows: latest_deliveries_only(rows, F.col("sls_ord_num"))
+    changes = by_day(in_effect(known), -1).union(by_day(in_effect(known.union(fresh)), 1))
+    totals = state.rows_of(*DAILY, DAILY_SCHEMA).union(changes).groupBy("order_date").agg(
+        *(F.sum(name).alias(name) for name in DAILY_SCHEMA.names[1:])
     )
-    return keyed.unionByName(loose)
+    written = catalog.write(totals.where("sales_lines > 0").coalesce(1), *DAILY, run_id)
+    keyed = fresh.where("sls_ord_num IS NOT NULL")
+    stored = state.objects.get(LOG)
+    if stored is not None and len(stored.paths) >= MOST_FOLDERS:  # deliveries that were replaced are dropped for good
+        longer = catalog.write(in_effect(log.union(keyed)), *LOG, run_id)
+    else:
+        longer = catalog.append(state, keyed, *LOG, run_id)
+    return {DAILY: written, LOG: longer, BATCH: Stored("table", batch_id)}
 
 
 class DailySalesTable:
-    """The daily totals as versioned Parquet folders plus a commit log of applied batches."""
+    """The daily totals in a catalog of their own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id bigint, path string").parquet(self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def current_path(self) -> str | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        last = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return last[0].path if last else None
-
-    def state(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(path)
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        """Fold one batch of deltas into a new version, once per batch id."""
-        commits = self._commits()
-        if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-        per_day = deltas.groupBy(F.date_from_unix_date("order_day").alias("order_date")).agg(
-            F.sum("d_sales").alias("a"), F.sum("d_sales_n").alias("b"),
-            F.sum("d_lines").alias("c"), F.sum("d_orders").alias("d"),
-        )
-        merged = self.state().join(per_day, "order_date", "full_outer").select(
-            "order_date",
-            (F.coalesce("sales", F.lit(0)) + F.coalesce("a", F.lit(0))).alias("sales"),
-            (F.coalesce("sales_n", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("sales_n"),
-            (F.coalesce("sales_lines", F.lit(0)) + F.coalesce("c", F.lit(0))).alias("sales_lines"),
-            (F.coalesce("orders", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("orders"),
-        ).where(F.col("sales_lines") > 0)
-        path = f"{self.root}/versions/batch={batch_id}-{uuid.uuid4().hex}"
-        merged.coalesce(1).write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").coalesce(1).write.parquet(
-            f"{self.commits_path}/commit={uuid.uuid4().hex}")
+        self.catalog = LayeredCatalog(spark, root)
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        """Count the clean lines of one micro-batch, once per batch id."""
+        self.catalog.update(lambda state: folded(self.catalog, state, lines, batch_id), f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         """One row per order date: total sales, sales lines and distinct orders."""
-        return self.state().select(
+        return self.catalog.state().rows_of(*DAILY, DAILY_SCHEMA).select(
             "order_date",
             F.when(F.col("sales_n") > 0, F.col("sales")).alias("total_sales"),
             "sales_lines",
@@ -168,9 +95,8 @@ def start_daily_sales(spark: SparkSession, landing_path: str, root: str, availab
                       max_files_per_trigger: int | None = None, processing_time: str = "1 minute"):
     """Start the daily-totals stream over a landing folder; progress lives under ``root``."""
     table = DailySalesTable(spark, f"{root}/daily_sales")
-    parsed = typed_rows(classify_lines(landed_lines(spark, landing_path, max_files_per_trigger)))
-    deltas = daily_deltas(clean_feed_rows(parsed))
-    writer = deltas.writeStream.foreachBatch(table.apply).option("checkpointLocation", f"{root}/_checkpoints/daily")
+    lines = clean_feed_rows(typed_rows(classify_lines(landed_lines(spark, landing_path, max_files_per_trigger))))
+    writer = lines.writeStream.foreachBatch(table.apply).option("checkpointLocation", f"{root}/_checkpoints/daily")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start(), table
 
