@@ -87,8 +87,12 @@ FORMS = (
     ("licen[cs]e {}", 0.6),
 )
 
-#: Sentences of licence texts themselves.
+#: Names that are words of another language ("mit" is German for "with"); only the first and third form take them.
+ORDINARY_WORDS = frozenset(("mit",))
+
+#: Sentences of licence texts themselves, and a metadata field that names a licence of ``ORDINARY_WORDS``.
 CLAUSES = (
+    ("mit", "licen[cs]e mit(?= (?:$|copyright |author|version |or |and ))", 0.6),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", "redistribution and use in source and binary forms with or without modification", 1.0),
@@ -118,7 +122,8 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         for name, *_ in LICENCES
     ]
     names = [(licence, name) for licence, *names in LICENCES for name in names]
-    named = [(licence, keyword_of(name), form.format(name), proof) for form, proof in FORMS for licence, name in names]
+    named = [(licence, keyword_of(name), form.format(name), proof) for at, (form, proof) in enumerate(FORMS)
+             for licence, name in names if name not in ORDINARY_WORDS or at in (0, 2)]
     # An abbreviation with a version, such as GPLv3, means nothing else and needs no form.
     alone = [(licence, keyword_of(name), name, 0.6) for licence, name in names if re.search("gpl.*[0-9]", name)]
     return [*clauses, *identifiers, *named, *alone]

@@ -25,6 +25,9 @@ FREQUENT_PRE_TOKENS = 32_768
 #: else: a pre-token that is not in the table is encoded where it occurs.
 TABLE_DOCUMENTS = 1_000
 
+#: Characters of each of them that reach the driver, however long the text is.
+TABLE_CHARACTERS = 10_000
+
 
 def _length_of(path: str):
     tokenizer = load_tokenizer(path)
@@ -34,7 +37,7 @@ def _length_of(path: str):
 def frequent_lengths(documents: DataFrame, path: str, text_column: str = "text") -> dict[bytes, int]:
     """Token counts of the pre-tokens that are frequent in the first documents read."""
     seen = Counter()
-    for (text,) in documents.select(text_column).head(TABLE_DOCUMENTS):
+    for (text,) in documents.select(F.substring(text_column, 1, TABLE_CHARACTERS)).head(TABLE_DOCUMENTS):
         seen.update(word for word in pre_tokens(text or "") if len(word) <= MAX_CHUNK_LENGTH)
     length = _length_of(path)
     return {word: length(word) for word, _ in seen.most_common(FREQUENT_PRE_TOKENS)}

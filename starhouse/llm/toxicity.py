@@ -28,9 +28,6 @@ from starhouse.session import ensure_checkpoint_dir
 #: Labelled rows that the model learns from; which ones is decided by a hash of their ids.
 TRAINING_ROWS = 20_000
 
-#: Entries of the lexicon, the strongest ones.
-LEXICON_ENTRIES = 4_000
-
 #: Toxic documents that must use an entry, and the least share of them among its documents.
 MIN_DOCUMENTS = 4
 MIN_PURITY = 0.9
@@ -187,7 +184,7 @@ def learned_entries(training: DataFrame) -> tuple[dict[str, float], list[str]]:
     """Words and beginnings of words that mark toxic documents, with the logarithm of their odds,
     and the words within one edit of them that clean documents use.
 
-    ``training`` has columns ``text`` and ``toxic``.
+    ``training`` has columns ``text`` and ``toxic``, and at most ``TRAINING_ROWS`` rows, which bound the lexicon.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     stems = [F.transform(F.filter("words", lambda w: F.char_length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
@@ -210,10 +207,8 @@ def learned_entries(training: DataFrame) -> tuple[dict[str, float], list[str]]:
     found = (
         counted.where((F.col("bad") >= MIN_DOCUMENTS) & (F.col("bad") >= MIN_PURITY * F.col("n")) & (surprise > math.log(1e5)))
         .select("entry", odds.alias("weight"))
-        .orderBy(F.desc("weight"), F.char_length("entry"), "entry")
-        .limit(LEXICON_ENTRIES)
     )
-    entries = {row.entry: row.weight for row in found.collect()}
+    entries = {row.entry: row.weight for row in sorted(found.collect(), key=lambda row: (-row.weight, len(row.entry), row.entry))}
 
     @F.pandas_udf("boolean")
     def near(words: pd.Series) -> pd.Series:
@@ -261,9 +256,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     them gives the lexicon, the other the logistic model, which thus sees the lexicon's
     matches as they are in new texts.  Rows without a label or a text are ignored.
     """
+    labelled = labels.select("doc_id", "toxic", F.xxhash64("doc_id").alias("order")).where("toxic is not null and doc_id is not null")
+    # The rows with the smallest hashes lie in the first part of their range, so no task sorts more than twice as many.
+    part = min(1.0, 2 * rows / max(1, labelled.count()))
+    last = min(2**63 - 1, int(part * 2**64) - 2**63)
     chosen = (
-        labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
-        .withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(rows)
+        labelled.where(F.col("order") <= last).orderBy("order", "doc_id").limit(rows)
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"), (F.pmod("order", F.lit(2)) == 0).alias("first"))
     )
     # At most ``rows`` rows of 16 bytes are broadcast, and as many texts written, so the corpus is read once.
