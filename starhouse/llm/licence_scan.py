@@ -90,9 +90,9 @@ FORMS = (
 #: Names that are words of another language ("mit" is German for "with"); only the first and third form take them.
 ORDINARY_WORDS = frozenset(("mit",))
 
-#: Sentences of licence texts themselves, and a metadata field that names a licence of ``ORDINARY_WORDS``.
+#: Sentences of licence texts themselves, and metadata fields that name a licence of ``ORDINARY_WORDS``.
 CLAUSES = (
-    ("mit", "licen[cs]e mit(?= (?:$|copyright |author|version |or |and ))", 0.6),
+    ("mit", "licen[cs]e mit (?:copyright|author|version|or|and)", 0.6),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", "redistribution and use in source and binary forms with or without modification", 1.0),

@@ -139,7 +139,7 @@ def test_licences_in_prose(spark):
         "Expat license": "mit", "Common Development and Distribution License": "cddl-1.0", "The tool is GPLv3.": "gpl-3.0",
         "It is GPL v3 software": "gpl-3.0", "parts are LGPL-2.1": "lgpl-2.1", "permits no limit": "",
         "unter der Apache License mit Ausnahmen": "apache", "subject to MIT review": "", "subject to the MIT license": "mit",
-        "License: MIT": "mit", "license = MIT, version = 2": "mit",
+        "License: MIT\nAuthor: A": "mit", "license = MIT, version = 2": "mit",
     }
     rows = scan_licences(spark.createDataFrame([(text, text) for text in expected], "doc_id string, text string")).collect()
     assert {row.doc_id: row.labels for row in rows} == expected
