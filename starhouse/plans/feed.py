@@ -110,6 +110,12 @@ def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return sf.customer_lifetime(merged_sales(w, w.load_ts), w.raw("crm_cust_info"))
 
 
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by month, how the landed feed changes sales that were reported from the extract."""
+    w = Warehouse(spark, source_dir)
+    return sf.restatements(w.silver_sales, sf.clean_feed_rows(typed_rows(classify_lines(w.sales_feed())), w.load_ts))
+
+
 def late_sales_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file: lines that landed more than a week after their order date."""
     parsed = typed_rows(classify_lines(Warehouse(spark, source_dir).sales_feed()))

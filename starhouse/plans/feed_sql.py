@@ -69,3 +69,23 @@ SELECT file_name, landed_at, CAST(count(*) AS BIGINT) AS late_lines,
   min(order_date) AS earliest_order_date
 FROM late GROUP BY file_name, landed_at
 """
+SALES_RESTATEMENTS_SQL = FEED_CTES + """
+, fed AS (
+  SELECT DISTINCT sls_ord_num AS o FROM feed_clean WHERE sls_ord_num IS NOT NULL
+), both_lines AS (
+  SELECT sls_ord_num AS o, CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, sls_sales AS s, TRUE AS before FROM silver_sales
+  UNION ALL SELECT sls_ord_num, CAST(date_trunc('month', sls_order_dt) AS DATE), sls_sales, FALSE FROM delivered
+), marked AS (
+  SELECT *, o IS NOT NULL AND o IN (SELECT o FROM fed) AND o IN (SELECT sls_ord_num FROM silver_sales WHERE sls_ord_num IS NOT NULL) AS again
+  FROM both_lines
+), after_total AS (
+  SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, sum(sls_sales) AS s FROM merged_sales GROUP BY ALL
+)
+SELECT k.m AS order_month, CAST(coalesce(sum(k.s) FILTER (before), 0) AS BIGINT) AS sales_before,
+  CAST(coalesce(sum(k.s) FILTER (NOT before AND NOT again), 0) AS BIGINT) AS new_sales,
+  CAST(coalesce(sum(k.s) FILTER (NOT before AND again), 0) - coalesce(sum(k.s) FILTER (before AND again), 0) AS BIGINT) AS restated_change,
+  CAST(coalesce((SELECT any_value(t.s) FROM after_total t WHERE t.m IS NOT DISTINCT FROM k.m), 0) AS BIGINT) AS sales_after,
+  CAST(count(DISTINCT o) FILTER (NOT before AND NOT again) AS BIGINT) AS new_orders,
+  CAST(count(DISTINCT o) FILTER (again) AS BIGINT) AS restated_orders
+FROM marked k GROUP BY k.m
+"""
