@@ -21,6 +21,8 @@ PLAN_MODULES = [
     "starhouse.plans.reports",
     "starhouse.plans.quality",
     "starhouse.plans.feed",
+    "starhouse.plans.changes",
+    "starhouse.plans.outlook",
     "starhouse.plans.warehouse_jobs",
     "starhouse.streaming.ingest",
     "starhouse.streaming.daily",
