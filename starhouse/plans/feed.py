@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from starhouse.operators.deliveries import latest_deliveries_only
 from starhouse.plans.loads import new_run_id, reset_feeds
 from starhouse.plans.model import Warehouse
 from starhouse.session import saved
-from starhouse.sources.catalog import DELIVERY_COLUMNS, LayeredCatalog, Names, State, Stored, feed_root, read_if_written
+from starhouse.sources.catalog import DELIVERY_COLUMNS, MOST_FOLDERS, LayeredCatalog, Names, State, Stored, feed_root, read_if_written
 from starhouse.sources.feed import FEED_KEYS, classify_lines, per_file_counts, quarantined_lines, typed_rows
 from starhouse.sources.raw import read_sales_feed
 from starhouse.sources.schemas import CRM_SALES_FEED, RAW_TABLES
@@ -141,7 +142,7 @@ def merged_sales_versions(catalog: LayeredCatalog, state: State, feed: DataFrame
 
     The table is stored in buckets by order number, written when the first feed arrives.  Later feeds
     write anew only the buckets that hold an order delivered again; the lines of new orders are added
-    in folders of their own.  Files merged before are skipped; without new ones the result is empty.
+    in folders of their own, until a bucket has too many.  Files merged before are skipped; without new ones the result is empty.
     """
     spark = catalog.spark
     files = state.rows_of(*SALES_FILES, SALES_FILES_SCHEMA)
@@ -160,7 +161,8 @@ def merged_sales_versions(catalog: LayeredCatalog, state: State, feed: DataFrame
         nearby = [path for path in stored.paths if bucket[path] in reached]
         again = read(nearby).join(own, "sls_ord_num", "left_semi") if nearby else None
         restated = {row.bucket for row in again.select(bucket_of(F.col("sls_ord_num"), number).alias("bucket")).distinct().collect()} if nearby else set()
-        replaced = [path for path in stored.paths if bucket[path] in restated]
+        crowded = {name for name, folders in Counter(bucket.values()).items() if folders >= MOST_FOLDERS}
+        replaced = [path for path in stored.paths if bucket[path] in restated | crowded]
     else:
         number, replaced = max(8, min(4096, stored.rows // BUCKET_LINES)), list(stored.paths)
     before = read(replaced) if replaced else None
