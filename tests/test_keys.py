@@ -52,7 +52,7 @@ def test_fact_joins_shuffle_when_nothing_may_be_broadcast(spark, data_dir):
     try:
         df = star_queries.fact_sales(spark, source)
         got = sorted(map(str, df.collect()))
-        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in df._jdf.queryExecution().executedPlan().toString()
     finally:
         for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
