@@ -1,8 +1,7 @@
 """Customer and product reports, and summaries built on them.
 
-Each report aggregates the dated fact once per surrogate key (partial
-aggregation absorbs hot keys), then attaches the dimension's attributes to
-the aggregated rows.  Orphan sales collapse into one row of NULL attributes.
+Each report aggregates the dated fact once per surrogate key (see ``totals``),
+then attaches the dimension's attributes to the aggregated rows.  Orphan sales collapse into one row of NULL attributes.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.core import full_name, idiv, months_between_dates, years_between_dates
 from starhouse.operators.exploration import spend_segment
+from starhouse.operators.totals import totals_by
 
 REPORT_CUSTOMER_COLUMNS = [
     "customer_key", "customer_number", "customer_name", "age", "age_group", "customer_segment",
@@ -38,19 +38,23 @@ def age_group(age):
     )
 
 
-def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool = False) -> DataFrame:
+def report_customer(f: DataFrame, c: DataFrame, as_of: _dt.date, corrected: bool = False, tasks: int | None = None) -> DataFrame:
     """One row per customer with dated sales: orders, age band, segment, totals, recency, averages.
 
     ``avg_monthly_spend`` divides history by sales, as the published report
-    defines it; ``corrected=True`` divides sales by history instead.
+    defines it; ``corrected=True`` divides sales by history instead.  ``tasks`` is how many
+    tasks gather the lines.
     """
-    per_customer = f.where(F.col("order_date").isNotNull()).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
-        F.min("order_date").alias("_first"),
-        F.max("order_date").alias("_last"),
+    per_customer = totals_by(
+        f.where(F.col("order_date").isNotNull()), ["customer_key"],
+        {"order_number": "total_orders", "product_key": "total_products"},
+        {
+            "total_sales": (F.sum, F.col("sales_amount")),
+            "total_quantity": (F.sum, F.col("quantity")),
+            "_first": (F.min, F.col("order_date")),
+            "_last": (F.max, F.col("order_date")),
+        },
+        tasks,
     )
     attrs = c.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
     r = per_customer.join(attrs, "customer_key", "left")
@@ -81,26 +85,30 @@ def product_segment(sales):
     return F.when(sales > 50000, "High-performer").when(sales >= 10000, "Mid-Range").otherwise("Low-performer")
 
 
-def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date) -> DataFrame:
+def report_products(f: DataFrame, p: DataFrame, as_of: _dt.date, tasks: int | None = None) -> DataFrame:
     """One row per product with dated sales: recency, segment, customers, orders, averages.
 
     ``avg_selling_price`` is the mean of per-line ``sales / quantity``, snapped
     to 8 decimals (absorbing floating-point noise) and rounded half away from
-    zero to one decimal.
+    zero to one decimal.  ``tasks`` is how many tasks gather the lines.
     """
     unit = F.when(
         F.col("sales_amount").isNotNull() & (F.col("quantity") != 0),
         F.col("sales_amount") / F.col("quantity"),
     )
-    per_product = f.where(F.col("order_date").isNotNull()).groupBy("product_key").agg(
-        F.max("order_date").alias("last_sale_date"),
-        F.min("order_date").alias("_first"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.avg(unit).alias("_unit"),
-    )
+    per_product = totals_by(
+        f.where(F.col("order_date").isNotNull()), ["product_key"],
+        {"order_number": "total_orders", "customer_key": "total_customers"},
+        {
+            "last_sale_date": (F.max, F.col("order_date")),
+            "_first": (F.min, F.col("order_date")),
+            "total_sales": (F.sum, F.col("sales_amount")),
+            "total_quantity": (F.sum, F.col("quantity")),
+            "_units": (F.sum, unit),
+            "_priced": (F.sum, F.when(unit.isNotNull(), 1)),
+        },
+        tasks,
+    ).withColumn("_unit", F.col("_units") / F.col("_priced"))
     attrs = p.select("product_key", "product_name", "category", "sub_category", "cost")
     r = per_product.join(attrs, "product_key", "left")
     history = months_between_dates("_first", "last_sale_date")

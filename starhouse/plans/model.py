@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import silver as sv
 from starhouse.operators import star
+from starhouse.operators.totals import gathering_tasks
 from starhouse.sources.catalog import LayeredCatalog
 from starhouse.sources.raw import read_extract, read_sales_feed
 
@@ -36,6 +37,11 @@ class Warehouse:
     def sales_feed(self) -> DataFrame:
         return read_sales_feed(self.spark, self.source_dir)
 
+    @cached_property
+    def gathering_tasks(self) -> int:
+        """How many tasks gather the sales lines by key; Parquet files know their number of rows."""
+        return gathering_tasks(self.raw("crm_sales_details").count())
+
     # clean layer ---------------------------------------------------------
     @property
     def silver_customers(self) -> DataFrame:
@@ -115,6 +121,10 @@ class LoadedWarehouse(Warehouse):
     def silver(self, name: str) -> DataFrame:
         return self.state.table("silver", name)
 
+    @cached_property
+    def gathering_tasks(self) -> int:
+        return gathering_tasks(self.fact_sales.count())
+
     silver_customers = property(lambda self: self.silver("crm_cust_info"))
     silver_products = property(lambda self: self.silver("crm_prd_info"))
     silver_sales = property(lambda self: self.silver("crm_sales_details"))
