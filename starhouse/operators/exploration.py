@@ -25,6 +25,7 @@ from starhouse.functions.core import (
     share_decimal,
     years_between_dates,
 )
+from starhouse.operators.totals import dealt_out, totals_by
 
 #: English three-letter month names, January first.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -361,19 +362,19 @@ def top_customers(f: DataFrame, c: DataFrame, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
-def least_active_customers(f: DataFrame, c: DataFrame, n: int = 3) -> DataFrame:
+def least_active_customers(f: DataFrame, c: DataFrame, n: int = 3, tasks: int | None = None) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders, among those who ordered.
 
     Distinct (customer key, order) pairs are taken first (orphans keep their
-    NULL key), so repeated lines of an order collapse map-side before any join.
+    NULL key), so repeated lines of an order collapse before the join.  ``tasks``
+    is how many tasks gather the lines.
     """
-    pairs = f.select("customer_key", "order_number").distinct()
+    pairs = dealt_out(f.select("customer_key", "order_number"), tasks, "customer_key", "order_number").distinct()
     keyed = pairs.join(
         c.select("customer_key", "customer_id", "first_name", "last_name"), "customer_key", "left"
     )
     return (
-        keyed.groupBy("customer_id", "first_name", "last_name")
-        .agg(F.count_distinct("order_number").alias("total_orders"))
+        totals_by(keyed, ["customer_id", "first_name", "last_name"], {"order_number": "total_orders"}, {}, tasks)
         .select("customer_id", full_name("first_name", "last_name").alias("customer_name"), "total_orders")
         .orderBy(F.col("total_orders").asc(), F.col("customer_id").asc_nulls_first())
         .limit(n)

@@ -185,7 +185,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def least_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three customers with the fewest distinct orders."""
     w = _w(spark, source_dir)
-    return ex.least_active_customers(w.fact_sales, w.dim_customers, 3)
+    return ex.least_active_customers(w.fact_sales, w.dim_customers, 3, w.gathering_tasks)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
