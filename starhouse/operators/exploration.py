@@ -620,25 +620,26 @@ def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> Da
 
 # --- added analyses ----------------------------------------------------------
 
-def customer_cohort_retention(f: DataFrame) -> DataFrame:
+def customer_cohort_retention(f: DataFrame, tasks: int | None = None) -> DataFrame:
     """Customers grouped by the month of their first dated order, followed month by month.
 
     One row per (cohort_month, months_since_first): active customers, orders
     and sales in that month, and the cohort's size.  The first order month per
-    customer is an aggregate (map-side combined), joined back by key.
+    customer is an aggregate (map-side combined), joined back by key.  ``tasks`` is
+    how many tasks gather the lines.
     """
     from starhouse.functions.core import months_between_dates
 
     dated = _dated(f).where(F.col("customer_key").isNotNull())
     first = dated.groupBy("customer_key").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
-    # One row per customer: a shuffle join that adaptive execution may turn into a broadcast.
-    lines = dated.join(first, "customer_key")
-    grouped = lines.groupBy(
-        "cohort_month", months_between_dates("cohort_month", "order_date").alias("months_since_first")
-    ).agg(
-        F.count_distinct("customer_key").alias("active_customers"),
-        F.count_distinct("order_number").alias("orders"),
-        F.sum("sales_amount").alias("total_sales"),
+    # One row per customer, hashed, so that the lines need not be sorted.
+    lines = dated.join(first.hint("shuffle_hash"), "customer_key")
+    grouped = totals_by(
+        lines.withColumn("months_since_first", months_between_dates("cohort_month", "order_date")),
+        ["cohort_month", "months_since_first"],
+        {"customer_key": "active_customers", "order_number": "orders"},
+        {"total_sales": (F.sum, F.col("sales_amount"))},
+        tasks,
     )
     size = Window.partitionBy("cohort_month")
     return grouped.withColumn(

@@ -253,7 +253,8 @@ def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly activity of customers grouped by their first order month."""
-    return ex.customer_cohort_retention(_w(spark, source_dir).fact_sales)
+    w = _w(spark, source_dir)
+    return ex.customer_cohort_retention(w.fact_sales, w.gathering_tasks)
 
 
 def product_version_margin(spark: SparkSession, source_dir: str) -> DataFrame:
