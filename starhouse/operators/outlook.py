@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.totals import dealt_out, gathering_tasks
 from starhouse.session import saved
 
 #: Years of sales that give the shape of a year.
@@ -98,17 +99,19 @@ def habits(days: DataFrame, begins: Column) -> DataFrame:
     ).where("known").drop("known")
 
 
-def repurchase_probability(sales: DataFrame, customers: DataFrame, as_of: _dt.date) -> DataFrame:
+def repurchase_probability(sales: DataFrame, customers: DataFrame, as_of: _dt.date, tasks: int | None = None) -> DataFrame:
     """How likely each customer orders within 90 days of ``as_of``, and the same for the 90 days before it.
 
     The estimate is the share of customers who did so at the same time of earlier years, among those who had
-    ordered on as many days.  Later lines never change it.
+    ordered on as many days.  Later lines never change it.  ``tasks`` is how many tasks gather the lines.
     """
     known = customers.select(F.col("cst_id").alias("customer_id")).where("customer_id IS NOT NULL").distinct()
+    lines = sales.where("sls_order_dt IS NOT NULL").select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
     days = saved(
-        sales.where("sls_order_dt IS NOT NULL").select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
-        .distinct().join(known, "customer_id", "left_semi"), "order-days",
+        dealt_out(lines, tasks, "customer_id", "day").distinct().join(known.hint("shuffle_hash"), "customer_id", "left_semi"), "order-days"
     )
+    # A customer has no more rows than there are days, so customers may stay whole.
+    days = days.repartition(gathering_tasks(days.count()), "customer_id")
     periods = [as_of - _dt.timedelta(days=PERIOD_DAYS), as_of]
     earlier = {period: [period - _dt.timedelta(days=365 * year) for year in range(1, LEARNED_YEARS + 1)] for period in periods}
     wanted = habits(days, F.array(*map(F.lit, periods)))

@@ -20,4 +20,4 @@ def sales_forecast(spark: SparkSession, source_dir: str, as_of: _dt.date = sv.DE
 def repurchase_probability(spark: SparkSession, source_dir: str, as_of: _dt.date = sv.DEFAULT_AS_OF) -> DataFrame:
     """How likely every customer orders again within 90 days."""
     w = open_warehouse(spark, source_dir)
-    return outlook.repurchase_probability(w.silver_sales, w.raw("crm_cust_info"), as_of)
+    return outlook.repurchase_probability(w.silver_sales, w.raw("crm_cust_info"), as_of, w.gathering_tasks)
