@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starhouse.operators import sales_feed as sf
 from starhouse.operators import silver as sv
 from starhouse.operators.deliveries import latest_deliveries_only
+from starhouse.operators.totals import gathering_tasks
 from starhouse.plans.loads import new_run_id, reset_feeds
 from starhouse.plans.model import Warehouse
 from starhouse.session import saved
@@ -108,7 +109,8 @@ def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer lifetime over the extract and landed feed combined."""
     w = Warehouse(spark, source_dir)
-    return sf.customer_lifetime(merged_sales(w, w.load_ts), w.raw("crm_cust_info"))
+    tasks = gathering_tasks(w.raw("crm_sales_details").count() + w.sales_feed().count())
+    return sf.customer_lifetime(merged_sales(w, w.load_ts), w.raw("crm_cust_info"), tasks)
 
 
 def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
