@@ -104,7 +104,7 @@ class Warehouse:
 
     @property
     def fact_sales(self) -> DataFrame:
-        return star.fact_sales(self.silver_sales, self.dim_product, self.dim_customers)
+        return star.fact_sales(self.silver_sales, self.dim_product, self.dim_customers, self.dim_product.count())
 
 
 class LoadedWarehouse(Warehouse):

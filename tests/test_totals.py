@@ -41,3 +41,15 @@ def test_lookups_of_customers_are_neither_sorted_nor_held_whole(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "Broadcast" not in plan
     assert {(r.customer_id, r.gender, r.country) for r in rows.collect()} == {(1, "Male", None), (2, "N/A", "France")}
+
+
+def test_sales_are_moved_for_customers_but_not_for_a_few_products(spark):
+    sales = spark.createDataFrame([("o1", "P1 ", 1), ("o2", "p2", 1), ("o3", None, 7)], "sls_ord_num string, sls_prd_key string, sls_cust_id long").selectExpr(
+        "*", *(f"DATE'2024-01-01' AS {name}" for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")), *(f"1L AS {name}" for name in ("sls_sales", "sls_quantity", "sls_price")))
+    products = spark.createDataFrame([("P1", 1), ("P2", 2), ("P2", 3), (None, 4)], "product_number string, product_key long")
+    customers = spark.createDataFrame([(1, 10), (2, 20)], "customer_id long, customer_key long")
+    few, many = (star.fact_sales(sales, products, customers, number) for number in (4, 10**9))
+    exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (few, many)]
+    assert exchanges == [2, 4]
+    for df in (few, many):
+        assert sorted((r.order_number, r.product_key, r.customer_key) for r in df.collect()) == [("o1", 1, 10), ("o2", 2, 10), ("o2", 3, 10), ("o3", None, None)]
