@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators import star
+from starhouse.operators.deliveries import latest_deliveries_only
 from starhouse.operators.totals import gathering_tasks, totals_by
 
 
@@ -53,3 +54,17 @@ def test_sales_are_moved_for_customers_but_not_for_a_few_products(spark):
     assert exchanges == [2, 4]
     for df in (few, many):
         assert sorted((r.order_number, r.product_key, r.customer_key) for r in df.collect()) == [("o1", 1, 10), ("o2", 2, 10), ("o2", 3, 10), ("o3", None, None)]
+
+
+def test_merging_many_deliveries_sorts_no_lines(spark):
+    rows = spark.createDataFrame(
+        [("o1", None, None, 1), ("o1", "2025-01-01", "a", 2), ("o1", "2025-01-02", "a", 3), ("o1", "2025-01-02", "a", 3), ("o2", None, None, 4), (None, "2025-01-01", "a", 5)],
+        "o string, landed_at string, file_name string, v long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = latest_deliveries_only(rows, F.col("o"))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert sorted(r.v for r in merged.collect()) == [3, 3, 4, 5]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
